@@ -37,9 +37,9 @@ def round_half_even(x: Column | str, digits: int) -> Column:
 
 
 def round_half_up(x: Column | str, digits: int) -> Column:
-    """Round the exact binary value of ``x``; exact ties away from zero."""
+    """Round the exact binary value of ``x``; exact ties away from zero (up for positives)."""
     c = _col(x)
-    tie = (c * float(2 ** (digits + 1))) % 2.0 == 1.0
+    tie = (F.abs(c) * float(2 ** (digits + 1))) % 2.0 == 1.0
     return F.when(tie, F.round(c, digits)).otherwise(round_half_even(c, digits))
 
 

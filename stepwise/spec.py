@@ -50,6 +50,13 @@ class FunnelSpec:
                 out.extend(n for n in names if n not in out)
         return out
 
+    def step_names_of(self, step_no: int) -> list[str]:
+        """Exact event names of one step."""
+        for no, _, names in self.steps:
+            if no == step_no:
+                return list(names)
+        return []
+
     def step_no(self, name_col: str = "event_name", max_step: int | None = None) -> Column:
         """CASE on the exact event name -> step number, NULL outside the funnel."""
         expr = None
