@@ -696,3 +696,66 @@ def ingest_event_shards(spark: SparkSession, tables_dir: str, table_path: str |
     target = table_path or scratch_folder(spark, "ingest")
     ingest_shards(tables.app_events(spark, tables_dir), os.path.join(target, "events"), os.path.join(target, "quarantine"))
     return read_ingested(spark, os.path.join(target, "events"))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    import os
+
+    from stepwise.session import scratch_folder
+
+    root = scratch_folder(spark, purpose)
+    return os.path.join(root, "out"), os.path.join(root, "checkpoint")
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def parse_raw_hits_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw hits, quarantine invalid ones, load first deliveries; return the loaded events."""
+    from stepwise.streaming import hits
+
+    out, ck = _stream_dirs(spark, "hits")
+    _await(hits.start_hits_stream(spark, tables.table_path(tables_dir, "raw_hits"), out, ck))
+    return hits.final_valid_events(spark, out)
+
+
+def raw_hit_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid raw hits with the first reason each fails validation."""
+    from stepwise.streaming import hits
+
+    return hits.quarantine(hits.parse_hits(tables.raw_hits(spark, tables_dir)))
+
+
+def hit_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery delay of valid raw hits per stream."""
+    from stepwise.streaming import hits
+
+    return hits.delivery_latency(hits.parse_hits(tables.raw_hits(spark, tables_dir)))
+
+
+def stream_step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming events and devices per event day and step, with late rows admitted."""
+    from stepwise.streaming import counters
+
+    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    out, ck = _stream_dirs(spark, "step-counts")
+    stream = counters.event_stream(spark, tables.table_path(tables_dir, "app_events"))
+    _await(counters.start_step_counts(stream, c.spec, out, ck))
+    return counters.final_step_counts(spark, out, c.spec)
+
+
+def stream_exposure_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute tumbling windows of exposure events and devices, from a stream."""
+    from stepwise.streaming import counters
+
+    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    out, ck = _stream_dirs(spark, "exposure-windows")
+    stream = counters.event_stream(spark, tables.table_path(tables_dir, "app_events"))
+    _await(counters.start_exposure_windows(stream, c.spec, out, ck))
+    return counters.final_exposure_windows(spark, out)
