@@ -759,3 +759,54 @@ def stream_exposure_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = counters.event_stream(spark, tables.table_path(tables_dir, "app_events"))
     _await(counters.start_exposure_windows(stream, c.spec, out, ck))
     return counters.final_exposure_windows(spark, out)
+
+
+# ---------------------------------------------------------------- report
+
+
+def dashboard_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+    """The whole report as one JSON document (one row, column ``document``)."""
+    from stepwise.plans.report import build_report
+
+    c = context(spark, tables_dir, as_of)
+    return build_report(spark, c.events, c.spec, c.periods, c.as_of, run_ts or dt.datetime.now().replace(microsecond=0))
+
+
+def refresh_dashboard_report(spark: SparkSession, tables_dir: str, path: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Write the report snapshot to ``path`` (default: a new shared folder) and return it as read back."""
+    from stepwise.plans.report import read_snapshot, write_snapshot
+    from stepwise.session import scratch_folder
+
+    target = path or scratch_folder(spark, "report")
+    write_snapshot(dashboard_report(spark, tables_dir, as_of), target)
+    return read_snapshot(spark, target)
+
+
+def read_report_snapshot(spark: SparkSession, tables_dir: str, period: str | None = None, path: str | None = None) -> DataFrame:
+    """The funnel section of a snapshot as rows; without ``path`` the snapshot is refreshed first.
+
+    ``period`` selects one period; by default every period is returned.
+    """
+    from stepwise.plans.report import funnel_rows, read_snapshot
+
+    doc = read_snapshot(spark, path) if path else refresh_dashboard_report(spark, tables_dir)
+    return funnel_rows(doc, period)
+
+
+def kpi_history_backfill(
+    spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """The KPI summary for every report date from ``first`` to ``last`` (default: the last 7 report dates)."""
+    from stepwise.plans.backfill import history_periods, kpi_history
+
+    last = last or newest_shard(spark, tables_dir)
+    first = first or last - dt.timedelta(days=6)
+    spec = funnel_spec_from_roles(tables.event_roles(spark, tables_dir))
+    periods_df = tables.report_periods(spark, tables_dir)
+    base = resolve_periods(periods_df, last)
+    pairs = history_periods(
+        lambda day: [Period(p.name, p.n_days, day - dt.timedelta(days=p.n_days), day - dt.timedelta(days=1)) for p in base],
+        first,
+        last,
+    )
+    return kpi_history(spark, tables.app_events(spark, tables_dir), spec, pairs)
