@@ -81,8 +81,12 @@ def step_counts_by(
     )
     step_nos = F.array(*[F.lit(no) for no, _, _ in spec.steps])
     grid = counts.select("period", *by).distinct().select("period", *by, F.explode(step_nos).alias("step_no"))
-    out = grid.join(counts, ["period", *by, "step_no"], "left").fillna(0, subset=["events", "users"])
-    return out.withColumn("step", spec.step_label())
+    # Group columns may be NULL (a NULL country is a group), so they join null-safely.
+    keys = ["period", *by, "step_no"]
+    right = counts.select(*[F.col(k).alias(f"_{k}") for k in keys], "events", "users")
+    cond = [grid[k].eqNullSafe(right[f"_{k}"]) for k in keys]
+    out = grid.join(right, cond, "left").select(*[grid[k] for k in keys], "events", "users")
+    return out.fillna(0, subset=["events", "users"]).withColumn("step", spec.step_label())
 
 
 def user_step_activity(ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from stepwise.functions.dates import parse_day, shard_key
 from stepwise.spec import Period
 
-EVENTS = F.count(F.lit(1)).alias("events")
-USERS = F.count_distinct("user_pseudo_id").alias("users")
 
 
 def measures() -> list[Column]:
