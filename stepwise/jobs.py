@@ -10,6 +10,7 @@ intraday shard, so the report covers complete days only.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +39,64 @@ class Context:
         return tables.app_users(self.spark, self.tables_dir)
 
 
+def _stamp(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    """Identity of a table's current files, so cached lookups refresh when the table changes."""
+    path = tables.table_path(tables_dir, name)
+    try:
+        st = os.stat(path)
+        return (path, st.st_mtime_ns, st.st_size)
+    except OSError:
+        return (path, None, None)
+
+
+_LOOKUPS: dict[tuple, object] = {}
+
+
+def _cached(key: tuple, compute):
+    if key[-1][1] is None:
+        return compute()
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = compute()
+    return _LOOKUPS[key]
+
+
 def newest_shard(spark: SparkSession, tables_dir: str) -> dt.date:
     """The date of the newest well-formed shard key in the export."""
-    row = tables.app_events(spark, tables_dir).select(F.max(parse_day("shard_day")).alias("d")).first()
-    if row is None or row["d"] is None:
-        raise ValueError("the event export has no well-formed shard")
-    return row["d"]
+
+    def compute():
+        row = tables.app_events(spark, tables_dir).select(F.max(parse_day("shard_day")).alias("d")).first()
+        if row is None or row["d"] is None:
+            raise ValueError("the event export has no well-formed shard")
+        return row["d"]
+
+    return _cached(("newest", _stamp(spark, tables_dir, "app_events")), compute)
+
+
+def funnel_spec(spark: SparkSession, tables_dir: str) -> FunnelSpec:
+    return _cached(
+        ("spec", _stamp(spark, tables_dir, "event_roles")),
+        lambda: funnel_spec_from_roles(tables.event_roles(spark, tables_dir)),
+    )
+
+
+def report_periods(spark: SparkSession, tables_dir: str, as_of: dt.date) -> list[Period]:
+    return _cached(
+        ("periods", as_of, _stamp(spark, tables_dir, "report_periods")),
+        lambda: resolve_periods(tables.report_periods(spark, tables_dir), as_of),
+    )
 
 
 def context(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, with_periods: bool = True) -> Context:
-    as_of = as_of or newest_shard(spark, tables_dir)
-    spec = funnel_spec_from_roles(tables.event_roles(spark, tables_dir))
-    periods = resolve_periods(tables.report_periods(spark, tables_dir), as_of) if with_periods else []
-    return Context(spark, tables_dir, as_of, spec, periods)
+    """Report date, funnel definition and resolved periods for one job.
+
+    The configuration lookups are small collects; they are remembered per
+    table file (path, modification time and size) within the process.
+    """
+    if as_of is None and with_periods:
+        as_of = newest_shard(spark, tables_dir)
+    spec = funnel_spec(spark, tables_dir)
+    periods = report_periods(spark, tables_dir, as_of) if with_periods else []
+    return Context(spark, tables_dir, as_of or dt.date.min, spec, periods)
 
 
 # ---------------------------------------------------------------- funnel
@@ -160,7 +206,7 @@ def daily_funnel_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and users of every funnel step for every event day, zero-filled."""
     from stepwise.operators import trends
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     return trends.daily_step_counts(c.events, c.spec)
 
 
@@ -189,7 +235,7 @@ def rolling_7day_step_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct users of each step over the seven days ending on each day."""
     from stepwise.operators import trends
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     return trends.rolling_step_users(c.events, c.spec, 7)
 
 
@@ -197,7 +243,7 @@ def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and users per local weekday and hour for each funnel step."""
     from stepwise.operators import trends
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     return trends.hourly_profile(c.events, c.spec)
 
 
@@ -297,7 +343,7 @@ def event_param_values(spark: SparkSession, tables_dir: str, event_name: str | N
 
     name = event_name
     if name is None:
-        name = context(spark, tables_dir, with_periods=False, as_of=dt.date.min).spec.step_names_of(2)[0]
+        name = context(spark, tables_dir, with_periods=False).spec.step_names_of(2)[0]
     v = first_param(key)
     return tables.app_events(spark, tables_dir).where(F.col("event_name") == name).select(
         "shard_day",
@@ -481,7 +527,7 @@ def daily_trend(spark: SparkSession, tables_dir: str, as_of: dt.date | None = No
     """Daily users of the first four steps over the last 14 days, zero-filled per day."""
     from stepwise.operators import trends
 
-    c = context(spark, tables_dir, as_of, with_periods=False)
+    c = context(spark, tables_dir, as_of or newest_shard(spark, tables_dir), with_periods=False)
     return trends.trend(c.events, c.spec, c.as_of)
 
 
@@ -489,7 +535,7 @@ def daily_trend_wide(spark: SparkSession, tables_dir: str, as_of: dt.date | None
     """The 14-day trend with one users column per step."""
     from stepwise.operators import trends
 
-    c = context(spark, tables_dir, as_of, with_periods=False)
+    c = context(spark, tables_dir, as_of or newest_shard(spark, tables_dir), with_periods=False)
     return trends.trend_wide(trends.trend(c.events, c.spec, c.as_of), c.spec)
 
 
@@ -497,7 +543,7 @@ def trend_percent_of_exposure(spark: SparkSession, tables_dir: str, as_of: dt.da
     """Each step's daily users as a percentage of that day's exposure users."""
     from stepwise.operators import trends
 
-    c = context(spark, tables_dir, as_of, with_periods=False)
+    c = context(spark, tables_dir, as_of or newest_shard(spark, tables_dir), with_periods=False)
     return trends.trend_percent(trends.trend(c.events, c.spec, c.as_of), c.spec)
 
 
@@ -505,7 +551,7 @@ def exposure_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose exposure users lie over three deviations from the prior 14 days."""
     from stepwise.operators import trends
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     daily = trends.daily_step_counts(c.events, c.spec).where(F.col("step_no") == 1).select("event_day", "users")
     return trends.anomaly_days(daily)
 
@@ -514,7 +560,7 @@ def exposure_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices first exposed on a day that come back 1 and 7 days later."""
     from stepwise.operators import trends
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     return trends.exposure_retention(c.events, c.spec)
 
 
@@ -525,7 +571,7 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per client session with its span, size and deepest funnel step."""
     from stepwise.operators import sessions
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     return sessions.session_summary(c.events, c.spec)
 
 
@@ -547,7 +593,7 @@ def top_session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most common funnel step paths within a session."""
     from stepwise.operators import sessions
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     return sessions.top_paths(c.events, c.spec)
 
 
@@ -623,7 +669,7 @@ def event_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw event names with canonical form and whether they match tracked events."""
     from stepwise.operators import quality
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     return quality.name_variants(c.events, list(c.spec.tracked))
 
 
@@ -743,7 +789,7 @@ def stream_step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming events and devices per event day and step, with late rows admitted."""
     from stepwise.streaming import counters
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     out, ck = _stream_dirs(spark, "step-counts")
     stream = counters.event_stream(spark, tables.table_path(tables_dir, "app_events"))
     _await(counters.start_step_counts(stream, c.spec, out, ck))
@@ -754,7 +800,7 @@ def stream_exposure_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-minute tumbling windows of exposure events and devices, from a stream."""
     from stepwise.streaming import counters
 
-    c = context(spark, tables_dir, with_periods=False, as_of=dt.date.min)
+    c = context(spark, tables_dir, with_periods=False)
     out, ck = _stream_dirs(spark, "exposure-windows")
     stream = counters.event_stream(spark, tables.table_path(tables_dir, "app_events"))
     _await(counters.start_exposure_windows(stream, c.spec, out, ck))
@@ -801,9 +847,8 @@ def kpi_history_backfill(
 
     last = last or newest_shard(spark, tables_dir)
     first = first or last - dt.timedelta(days=6)
-    spec = funnel_spec_from_roles(tables.event_roles(spark, tables_dir))
-    periods_df = tables.report_periods(spark, tables_dir)
-    base = resolve_periods(periods_df, last)
+    spec = funnel_spec(spark, tables_dir)
+    base = report_periods(spark, tables_dir, last)
     pairs = history_periods(
         lambda day: [Period(p.name, p.n_days, day - dt.timedelta(days=p.n_days), day - dt.timedelta(days=1)) for p in base],
         first,
