@@ -1,9 +1,12 @@
 """Approximate variants for cheap, frequent refreshes.
 
 Distinct devices use HyperLogLog++ with a 0.5% target standard error, so
-an estimate is within 2% of the exact count with margin to spare; event
-counts stay exact. Quantiles use Spark's approximate percentile with rank
-error at most n / ``accuracy``.
+for a large group 2% is four standard errors. A small group can still be
+off by one device when two of its devices share a register, which is more
+than 2% below 50 devices; groups whose estimate is under ``EXACT_BELOW``
+are therefore counted exactly, which is cheap because they are small.
+Event counts stay exact. Quantiles use Spark's approximate percentile with
+rank error at most n / ``accuracy``.
 """
 
 from __future__ import annotations
@@ -16,12 +19,22 @@ from stepwise.operators.funnel import period_step_grid, step_rows, zero_fill
 from stepwise.spec import FunnelSpec, Period
 
 RSD = 0.005
+EXACT_BELOW = 5_000
 
 
-def approx_step_users(spark: SparkSession, ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:
-    counts = step_rows(ev, spec, periods).groupBy("period", "step_no").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_pseudo_id", RSD).alias("users")
+def approx_users(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: exact ``events`` and ``users`` estimated, exact for small groups."""
+    est = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_pseudo_id", RSD).alias("approx")
     )
+    small = est.where(F.col("approx") < EXACT_BELOW).select(*keys)
+    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("user_pseudo_id").alias("exact"))
+    out = est.join(exact, keys, "left")
+    return out.select(*keys, "events", F.coalesce("exact", "approx").alias("users"))
+
+
+def approx_step_users(spark: SparkSession, ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:
+    counts = approx_users(step_rows(ev, spec, periods), ["period", "step_no"])
     grid = period_step_grid(spark, spec, periods)
     return zero_fill(grid, counts, ["period", "step_no"], ["events", "users"]).select(
         "period", "step_no", "step", "events", "users"
@@ -30,9 +43,7 @@ def approx_step_users(spark: SparkSession, ev: DataFrame, spec: FunnelSpec, peri
 
 def approx_daily_event_users(ev: DataFrame) -> DataFrame:
     rows = ev.withColumn("event_day", parse_day("event_date")).where(F.col("event_day").isNotNull())
-    return rows.groupBy("event_day", "event_name").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_pseudo_id", RSD).alias("users")
-    )
+    return approx_users(rows, ["event_day", "event_name"])
 
 
 def approx_quantiles(per_device: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -17,3 +17,12 @@ def test_job_matches_reference_sql(spark, sf01, name):
     got = rows_of_spark(df)
     want = rows_of_duck(duck(sf01), ORACLES[name], df.columns)
     assert_same(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, odd)
+    got = rows_of_spark(df)
+    want = rows_of_duck(duck(odd), ORACLES[name], df.columns)
+    assert_same(got, want)
