@@ -42,6 +42,14 @@ def window_of(periods: list[Period]) -> tuple[dt.date, dt.date]:
     return min(p.lo for p in periods), max(p.hi for p in periods)
 
 
+# Up to this many periods, each row is tagged by inline CASE expressions;
+# beyond it (long backfills) by an equi-join with a day -> period map.
+INLINE_PERIODS = 16
+# The day -> period map has exactly sum(n_days) rows; it is broadcast only
+# while that bound is below this many rows, else joined with a shuffle.
+BROADCAST_DAY_ROWS = 1_000_000
+
+
 def in_periods(ev: DataFrame, periods: list[Period], names: list[str] | None = None) -> DataFrame:
     """Rows of the widest period window tagged with each period containing them.
 
@@ -55,5 +63,17 @@ def in_periods(ev: DataFrame, periods: list[Period], names: list[str] | None = N
     if names is not None:
         out = out.where(F.col("event_name").isin(list(names)))
     out = out.withColumn("shard_date", parse_day("shard_day"))
-    tags = F.array(*[F.when(F.col("shard_date").between(F.lit(p.lo), F.lit(p.hi)), F.lit(p.name)) for p in periods])
-    return out.withColumn("period", F.explode(tags)).where(F.col("period").isNotNull())
+    if len(periods) <= INLINE_PERIODS:
+        tags = F.array(*[F.when(F.col("shard_date").between(F.lit(p.lo), F.lit(p.hi)), F.lit(p.name)) for p in periods])
+        return out.withColumn("period", F.explode(tags)).where(F.col("period").isNotNull())
+    days = day_period_map(ev.sparkSession, periods)
+    n_rows = sum((p.hi - p.lo).days + 1 for p in periods)
+    if n_rows <= BROADCAST_DAY_ROWS:
+        days = F.broadcast(days)
+    return out.join(days, "shard_date")
+
+
+def day_period_map(spark, periods: list[Period]) -> DataFrame:
+    """One row per (shard_date, period) of every period, generated on executors."""
+    bounds = spark.createDataFrame([(p.name, p.lo, p.hi) for p in periods], "period string, lo date, hi date")
+    return bounds.select(F.explode(F.sequence("lo", "hi")).alias("shard_date"), "period")

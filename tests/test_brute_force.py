@@ -8,6 +8,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 
 from stepwise import jobs
 from stepwise.operators.quantiles import nearest_rank
@@ -194,12 +195,14 @@ def test_hit_delivery_latency(spark, sf01):
         assert math.isclose(r["p99_delay_s"], delays[math.ceil(0.99 * n) - 1], abs_tol=1e-6)
 
 
-def test_backfill_equals_single_runs(spark, sf001):
+@pytest.mark.parametrize("days", [3, 7])
+def test_backfill_equals_single_runs(spark, sf001, days):
+    """Three dates tag rows inline; seven (21 date-period pairs) go through the day map join."""
     last = dt.date(2027, 1, 10)
-    first = last - dt.timedelta(days=2)
+    first = last - dt.timedelta(days=days - 1)
     hist = {(r["as_of"], r["period"]): r.asDict() for r in jobs.kpi_history_backfill(spark, sf001, first, last).collect()}
-    assert len(hist) == 9
-    for k in range(3):
+    assert len(hist) == 3 * days
+    for k in range(days):
         day = first + dt.timedelta(days=k)
         for r in jobs.kpi_summary(spark, sf001, day).collect():
             h = dict(hist[(day, r["period"])])
