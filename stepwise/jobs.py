@@ -855,3 +855,10 @@ def kpi_history_backfill(
         last,
     )
     return kpi_history(spark, tables.app_events(spark, tables_dir), spec, pairs)
+
+
+def bot_device_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices whose event rate and regularity look automated, or that carry the debug flag."""
+    from stepwise.operators import sessions
+
+    return sessions.automated_devices(tables.app_events(spark, tables_dir))

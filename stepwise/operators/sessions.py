@@ -171,3 +171,68 @@ def first_exposure_to_save(ev: DataFrame, spec: FunnelSpec, periods: list[Period
     t1 = saves.join(t0, ["period", "user_pseudo_id"]).where(F.col("event_timestamp") >= F.col("t0"))
     t1 = t1.groupBy("period", "user_pseudo_id", "t0").agg(F.min("event_timestamp").alias("t1"))
     return t1.select("period", "user_pseudo_id", (micros_between("t0", "t1") / 1e6).alias("seconds"))
+
+
+def device_gaps(ev: DataFrame) -> DataFrame:
+    """Per device row: seconds since the device's previous row (NULL on its first row).
+
+    Same (device, day) split as the session starts, so no device's whole
+    history is ordered in one task.
+    """
+    rows = ev.where(F.col("user_pseudo_id").isNotNull()).select(
+        "user_pseudo_id", "event_timestamp", F.to_date("event_timestamp").alias("bucket")
+    )
+    by_device = Window.partitionBy("user_pseudo_id").orderBy("bucket")
+    buckets = rows.groupBy("user_pseudo_id", "bucket").agg(F.max("event_timestamp").alias("bucket_last"))
+    buckets = buckets.select("user_pseudo_id", "bucket", F.lag("bucket_last").over(by_device).alias("before_bucket"))
+    inside = Window.partitionBy("user_pseudo_id", "bucket").orderBy("event_timestamp")
+    prev = F.coalesce(F.lag("event_timestamp").over(inside), F.col("before_bucket"))
+    joined = rows.join(buckets, ["user_pseudo_id", "bucket"])
+    return joined.select("user_pseudo_id", "event_timestamp", (micros_between(prev, F.col("event_timestamp")) / 1e6).alias("gap_s"))
+
+
+def automated_devices(
+    ev: DataFrame,
+    min_events: int = 200,
+    min_rate_per_hour: float = 30.0,
+    max_gap_cv: float = 0.5,
+) -> DataFrame:
+    """Devices whose traffic looks automated: flagged by debug mode or by rate and regularity.
+
+    Per device: events, active hours (distinct clock hours with an event),
+    events per active hour, and the coefficient of variation of the gaps
+    between consecutive events (regular timers give a low value). A device
+    is ``automated`` when it carries ``debug_mode`` = 1, or when it has at
+    least ``min_events`` events, at least ``min_rate_per_hour`` per active
+    hour and a gap variation at most ``max_gap_cv``. Gap moments are summed
+    per device, so the statistics need no per-device sort.
+    """
+    gaps = device_gaps(ev).groupBy("user_pseudo_id").agg(
+        F.count("gap_s").alias("n_gaps"),
+        F.avg("gap_s").alias("mean_gap_s"),
+        F.stddev_pop("gap_s").alias("sd_gap_s"),
+    )
+    debug = F.exists("event_params", lambda p: (p["key"] == F.lit("debug_mode")) & (p["value"]["int_value"] == 1))
+    activity = ev.where(F.col("user_pseudo_id").isNotNull()).groupBy("user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(F.date_trunc("hour", "event_timestamp")).alias("active_hours"),
+        F.max(debug).alias("debug_mode"),
+    )
+    out = activity.join(gaps, "user_pseudo_id", "left")
+    rate = F.col("events") / F.col("active_hours")
+    cv = F.when(F.col("mean_gap_s") > 0, F.col("sd_gap_s") / F.col("mean_gap_s"))
+    out = out.withColumn("events_per_active_hour", rate).withColumn("gap_cv", cv)
+    looks_automated = (F.col("events") >= min_events) & (F.col("events_per_active_hour") >= min_rate_per_hour) & (
+        F.coalesce(F.col("gap_cv") <= max_gap_cv, F.lit(False))
+    )
+    flag = F.coalesce(F.col("debug_mode"), F.lit(False)) | looks_automated
+    return out.select(
+        "user_pseudo_id",
+        "events",
+        "active_hours",
+        "events_per_active_hour",
+        "mean_gap_s",
+        "gap_cv",
+        F.coalesce("debug_mode", F.lit(False)).alias("debug_mode"),
+        flag.alias("automated"),
+    )
