@@ -814,17 +814,33 @@ def dashboard_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None
     """The whole report as one JSON document (one row, column ``document``)."""
     from stepwise.plans.report import build_report
 
+    from stepwise.plans.report import report_input
+
     c = context(spark, tables_dir, as_of)
-    return build_report(spark, c.events, c.spec, c.periods, c.as_of, run_ts or dt.datetime.now().replace(microsecond=0))
+    rows = report_input(c.events, c.spec, c.periods, c.as_of)
+    return build_report(spark, rows, c.spec, c.periods, c.as_of, run_ts or dt.datetime.now().replace(microsecond=0))
 
 
 def refresh_dashboard_report(spark: SparkSession, tables_dir: str, path: str | None = None, as_of: dt.date | None = None) -> DataFrame:
-    """Write the report snapshot to ``path`` (default: a new shared folder) and return it as read back."""
-    from stepwise.plans.report import read_snapshot, write_snapshot
+    """Write the report snapshot to ``path`` (default: a new shared folder) and return it as read back.
+
+    The report's rows (tracked events of its shards, narrow columns) are
+    read from the export once and kept on the executors while the sections
+    are computed; a lost executor recomputes its part from the scan.
+    """
+    from pyspark import StorageLevel
+
+    from stepwise.plans.report import build_report, read_snapshot, report_input, write_snapshot
     from stepwise.session import scratch_folder
 
-    target = path or scratch_folder(spark, "report")
-    write_snapshot(dashboard_report(spark, tables_dir, as_of), target)
+    c = context(spark, tables_dir, as_of)
+    rows = report_input(c.events, c.spec, c.periods, c.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = build_report(spark, rows, c.spec, c.periods, c.as_of, dt.datetime.now().replace(microsecond=0))
+        target = path or scratch_folder(spark, "report")
+        write_snapshot(report, target)
+    finally:
+        rows.unpersist()
     return read_snapshot(spark, target)
 
 

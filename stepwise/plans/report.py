@@ -248,3 +248,27 @@ def funnel_rows(doc: DataFrame, period: str | None = None) -> DataFrame:
         periods = periods.where(F.col("period") == period)
     rows = periods.select("period", F.explode("events").alias("event_key", "m"))
     return rows.select("period", "event_key", F.col("m.count").alias("count"), F.col("m.users").alias("users"))
+
+
+REPORT_PARAMS = ("from", "description", "original_description")
+
+
+def report_input(ev: DataFrame, spec: FunnelSpec, periods: list[Period], as_of: dt.date, trend_days: int = 14) -> DataFrame:
+    """The rows and columns every section reads: tracked events of the report's shards.
+
+    Parameters are cut to the keys the report reads; filtering the array
+    keeps element order, so the first value of each key is unchanged.
+    """
+    from stepwise.operators.periods import shard_between
+
+    lo = min([p.lo for p in periods] + [as_of - dt.timedelta(days=trend_days)])
+    hi = max([p.hi for p in periods] + [as_of - dt.timedelta(days=1)])
+    keys = F.array(*[F.lit(k) for k in REPORT_PARAMS])
+    return ev.where(shard_between(lo, hi) & F.col("event_name").isin(list(spec.tracked))).select(
+        "shard_day",
+        "event_date",
+        "event_timestamp",
+        "event_name",
+        "user_pseudo_id",
+        F.filter("event_params", lambda p: F.array_contains(keys, p["key"])).alias("event_params"),
+    )
