@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import inspect
+import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,13 +24,17 @@ BATCH_JOBS = [
     and name not in {"context", "newest_shard", "funnel_spec", "report_periods", "test_devices", "ingest_event_shards",
                      "refresh_dashboard_report", "read_report_snapshot", "parse_raw_hits_stream", "stream_step_counts",
                      "stream_exposure_windows", "identity_components", "person_funnel_counts"}
-    and callable(getattr(jobs, name))
+    and inspect.isfunction(getattr(jobs, name))
     and getattr(getattr(jobs, name), "__module__", "") == "stepwise.jobs"
 ]
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``DataFrame.explain("formatted")`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
 
 
 def test_filters_reach_the_scan(spark, sf001):
@@ -46,7 +54,8 @@ def test_one_scan_whatever_the_number_of_periods(spark, sf001):
     one = [Period("d1", 1, dt.date(2027, 1, 9), dt.date(2027, 1, 9))]
     many = one + [Period(f"p{k}", k, dt.date(2027, 1, 10) - dt.timedelta(days=k), dt.date(2027, 1, 9)) for k in range(2, 40)]
     for periods in (one, c.periods, many):
-        assert plan(step_counts(spark, c.events, c.spec, periods)).count("FileScan parquet") == 1
+        scans = re.findall(r"^\(\d+\) Scan parquet", plan(step_counts(spark, c.events, c.spec, periods)), re.M)
+        assert len(scans) == 1
 
 
 def test_display_helpers(spark):
