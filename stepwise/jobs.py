@@ -878,3 +878,16 @@ def bot_device_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stepwise.operators import sessions
 
     return sessions.automated_devices(tables.app_events(spark, tables_dir))
+
+
+def daily_save_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, horizon: int = 7) -> DataFrame:
+    """Save-step users forecast for the next seven days from the daily series.
+
+    Days from ``as_of`` on are forecast; the report date's own day is still
+    being exported, so training stops the day before.
+    """
+    from stepwise.operators import forecast, trends
+
+    c = context(spark, tables_dir, as_of or newest_shard(spark, tables_dir), with_periods=False)
+    daily = trends.daily_step_counts(c.events, c.spec).where(F.col("step_no") == 4).select("event_day", "users")
+    return forecast.weekly_trend_forecast(daily, c.as_of, horizon)
