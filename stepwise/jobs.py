@@ -891,3 +891,19 @@ def daily_save_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date | N
     c = context(spark, tables_dir, as_of or newest_shard(spark, tables_dir), with_periods=False)
     daily = trends.daily_step_counts(c.events, c.spec).where(F.col("step_no") == 4).select("event_day", "users")
     return forecast.weekly_trend_forecast(daily, c.as_of, horizon)
+
+
+def upgrade_propensity_model(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Recent upgrade clickers scored by their chance of paying within 7 days, learned from older clicks."""
+    from stepwise.operators import models
+
+    c = context(spark, tables_dir, as_of or newest_shard(spark, tables_dir), with_periods=False)
+    return models.upgrade_propensity(c.events, c.spec, c.as_of)
+
+
+def churn_risk_scores(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Devices active in the last 7 days scored by risk of no activity in the next 7."""
+    from stepwise.operators import models
+
+    c = context(spark, tables_dir, as_of or newest_shard(spark, tables_dir), with_periods=False)
+    return models.churn_risk(c.events, c.users, c.spec, c.as_of)
