@@ -601,8 +601,10 @@ def ordered_session_funnel(spark: SparkSession, tables_dir: str, as_of: dt.date
     """Sessions passing the steps in order, and their devices, per period."""
     from stepwise.operators import sessions
 
+    from stepwise.session import reliable_checkpoint
+
     c = context(spark, tables_dir, as_of)
-    counts = sessions.ordered_session_funnel(c.events, c.spec, c.periods)
+    counts = sessions.ordered_session_funnel(c.events, c.spec, c.periods, lambda df: reliable_checkpoint(spark, df))
     grid = fn.period_step_grid(spark, c.spec, c.periods).select("period", "step_no")
     return fn.zero_fill(grid, counts, ["period", "step_no"], ["sessions", "users"])
 
@@ -611,8 +613,10 @@ def ordered_funnel_24h(spark: SparkSession, tables_dir: str, as_of: dt.date | No
     """Devices completing the steps in order within 24 hours of their first exposure."""
     from stepwise.operators import sessions
 
+    from stepwise.session import reliable_checkpoint
+
     c = context(spark, tables_dir, as_of)
-    counts = sessions.ordered_device_funnel(c.events, c.spec, c.periods)
+    counts = sessions.ordered_device_funnel(c.events, c.spec, c.periods, materialize=lambda df: reliable_checkpoint(spark, df))
     grid = fn.period_step_grid(spark, c.spec, c.periods).select("period", "step_no")
     return fn.zero_fill(grid, counts, ["period", "step_no"], ["users"])
 
@@ -622,8 +626,11 @@ def time_to_first_save(spark: SparkSession, tables_dir: str, as_of: dt.date | No
     from stepwise.operators import quantiles, sessions
     from stepwise.spec import period_frame
 
+    from stepwise.session import reliable_checkpoint
+
     c = context(spark, tables_dir, as_of)
-    per_device = sessions.first_exposure_to_save(c.events, c.spec, c.periods)
+    # One row per (period, device); stored once because the exact ranking reads it several times.
+    per_device = reliable_checkpoint(spark, sessions.first_exposure_to_save(c.events, c.spec, c.periods))
     q = quantiles.nearest_rank(per_device, ["period"], "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9})
     grid = period_frame(spark, c.periods).select("period")
     out = grid.join(q, "period", "left").fillna(0, subset=["n"])
@@ -780,9 +787,11 @@ def raw_hit_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hit_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery delay of valid raw hits per stream."""
+    from stepwise.session import reliable_checkpoint
     from stepwise.streaming import hits
 
-    return hits.delivery_latency(hits.parse_hits(tables.raw_hits(spark, tables_dir)))
+    valid = reliable_checkpoint(spark, hits.valid_hits(hits.parse_hits(tables.raw_hits(spark, tables_dir))))
+    return hits.delivery_latency(valid)
 
 
 def stream_step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,26 +38,22 @@ def nearest_rank(
         F.count(value).alias("n"),
         F.percentile_approx(value, brackets, accuracy).alias("bracket"),
     )
-    vals = df.where(F.col(value).isNotNull()).join(stats, keys)
-    tagged = []
-    for i, name in enumerate(names):
-        p = probs[name]
-        whole = F.col("n") < small
-        lo, hi = F.col("bracket")[2 * i], F.col("bracket")[2 * i + 1]
-        t = vals.select(
-            *keys,
-            F.lit(name).alias("q"),
-            F.col(value).alias("v"),
-            F.ceil(F.lit(p) * F.col("n")).cast("long").alias("k"),
-            (~whole & (F.col(value) < lo)).alias("below"),
-            (whole | F.col(value).between(lo, hi)).alias("inside"),
-        )
-        tagged.append(t)
-    allq = tagged[0]
-    for t in tagged[1:]:
-        allq = allq.unionByName(t)
-    below = allq.groupBy(*keys, "q").agg(F.count_if("below").alias("below_n"))
-    inside = allq.where("inside").join(below, [*keys, "q"])
+    wanted = F.array(*[F.struct(F.lit(n).alias("q"), F.lit(probs[n]).alias("p"), F.lit(i).alias("i")) for i, n in enumerate(names)])
+    vals = df.where(F.col(value).isNotNull()).join(stats, keys).select(
+        *keys, F.col(value).alias("v"), "n", "bracket", F.explode(wanted).alias("w")
+    )
+    whole = F.col("n") < small
+    lo, hi = F.col("bracket")[F.col("w.i") * 2], F.col("bracket")[F.col("w.i") * 2 + 1]
+    tagged = vals.select(
+        *keys,
+        F.col("w.q").alias("q"),
+        "v",
+        F.ceil(F.col("w.p") * F.col("n")).cast("long").alias("k"),
+        (~whole & (F.col("v") < lo)).alias("below"),
+        (whole | F.col("v").between(lo, hi)).alias("inside"),
+    ).where(F.col("below") | F.col("inside"))
+    below = tagged.groupBy(*keys, "q").agg(F.count_if("below").alias("below_n"))
+    inside = tagged.where("inside").join(below, [*keys, "q"])
     w = Window.partitionBy(*keys, "q").orderBy("v")
     picked = inside.withColumn("r", F.row_number().over(w)).where(F.col("r") == F.col("k") - F.col("below_n"))
     wide = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == n, F.col("v"))).alias(n) for n in names])

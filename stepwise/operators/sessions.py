@@ -13,6 +13,8 @@ bridged through a small per-(device, day) summary.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,69 +107,89 @@ def top_paths(ev: DataFrame, spec: FunnelSpec, k: int = 20) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("rank", "path", "sessions")
 
 
-def ordered_progress(rows: DataFrame, keys: list[str], n_steps: int, within_micros: int | None = None) -> DataFrame:
-    """Depth reached per key when steps 1..n must occur in order at non-decreasing times.
-
-    ``rows`` carry ``keys``, ``step_no`` and ``event_timestamp``. Step 1
-    starts at the key's earliest step-1 event; step k is the earliest step-k
-    event not before step k-1's match (and, with ``within_micros``, not later
-    than that after the start). Each step is one equi-join of the keys still
-    advancing with that step's rows, followed by a minimum.
+def ordered_reach(
+    rows_of_step: Callable[[int], DataFrame],
+    keys: list[str],
+    n_steps: int,
+    within_micros: int | None = None,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> list[DataFrame]:
+    """Keys reaching each step when steps 1..n must occur in order at non-decreasing times.
+
+    ``rows_of_step(k)`` gives step k's rows with ``keys`` and
+    ``event_timestamp``. Step 1 starts at the key's earliest step-1 event;
+    step k is the earliest step-k event not before step k-1's match (and,
+    with ``within_micros``, not later than that after the start). Element
+    k-1 of the result holds the keys reaching step k with their match time
+    ``t`` and ``start``. Each step is one equi-join of the previous step's
+    keys with that step's rows followed by a minimum. ``materialize`` (a
+    reliable checkpoint) stores each step's keys, one row per key, so every
+    step reads only its own events once and the lineage stays short.
     """
+    keep = materialize or (lambda df: df)
     ts = F.col("event_timestamp")
-    state = rows.where(F.col("step_no") == 1).groupBy(*keys).agg(F.min(ts).alias("t"))
-    state = state.withColumn("start", F.col("t")).withColumn("depth", F.lit(1))
+    first = rows_of_step(1).groupBy(*keys).agg(F.min(ts).alias("t"))
+    reached = [keep(first.withColumn("start", F.col("t")))]
     for k in range(2, n_steps + 1):
-        alive = state.where(F.col("depth") == k - 1).select(*keys, F.col("t").alias("prev_t"), "start")
-        cand = rows.where(F.col("step_no") == k).select(*keys, "event_timestamp").join(alive, keys)
+        prev = reached[-1].select(*keys, F.col("t").alias("prev_t"), "start")
+        cand = rows_of_step(k).select(*keys, "event_timestamp").join(prev, keys)
         cond = ts >= F.col("prev_t")
         if within_micros is not None:
             cond = cond & (micros_between(F.col("start"), ts) <= within_micros)
-        nxt = cand.where(cond).groupBy(*keys).agg(F.min(ts).alias("t_next"))
-        state = state.join(nxt, keys, "left").select(
-            *keys,
-            "start",
-            F.coalesce("t_next", "t").alias("t"),
-            F.when(F.col("t_next").isNotNull(), F.lit(k)).otherwise(F.col("depth")).alias("depth"),
-        )
-    return state
-
-
-def reached_counts(state: DataFrame, n_steps: int, count_keys: bool) -> DataFrame:
-    """Per period and step: keys whose depth reaches it, and their distinct devices."""
-    steps = F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("step_no")
-    per_step = state.select("period", "user_pseudo_id", steps)
-    if count_keys:
-        per_device = per_step.groupBy("period", "user_pseudo_id", "step_no").agg(F.count(F.lit(1)).alias("sessions"))
-        return per_device.groupBy("period", "step_no").agg(
-            F.sum("sessions").cast("long").alias("sessions"), F.count(F.lit(1)).alias("users")
-        )
-    return per_step.groupBy("period", "step_no").agg(F.count(F.lit(1)).alias("users"))
-
-
-def ordered_session_funnel(ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:
-    rows = session_rows(in_periods(ev, periods, spec.step_names())).withColumn("step_no", spec.step_no())
-    n = len(spec.steps)
-    state = ordered_progress(rows, ["period", "user_pseudo_id", "ga_session_id"], n)
-    return reached_counts(state, n, count_keys=True)
-
-
-def ordered_device_funnel(ev: DataFrame, spec: FunnelSpec, periods: list[Period], within_hours: int = 24) -> DataFrame:
-    rows = in_periods(ev, periods, spec.step_names()).where(F.col("user_pseudo_id").isNotNull())
-    rows = rows.withColumn("step_no", spec.step_no())
-    n = len(spec.steps)
-    state = ordered_progress(rows, ["period", "user_pseudo_id"], n, within_micros=within_hours * 3600 * 1_000_000)
-    return reached_counts(state, n, count_keys=False)
+        reached.append(keep(cand.where(cond).groupBy(*keys, "start").agg(F.min(ts).alias("t"))))
+    return reached
+
+
+def reached_counts(reached: list[DataFrame], count_keys: bool) -> DataFrame:
+    """Per period and step: keys reaching it (``sessions``) and their distinct devices (``users``)."""
+    parts = []
+    for k, df in enumerate(reached, start=1):
+        if count_keys:
+            agg = df.groupBy("period").agg(
+                F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_pseudo_id").alias("users")
+            )
+        else:
+            agg = df.groupBy("period").agg(F.count(F.lit(1)).alias("users"))
+        parts.append(agg.withColumn("step_no", F.lit(k)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def ordered_session_funnel(
+    ev: DataFrame, spec: FunnelSpec, periods: list[Period], materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    def rows_of_step(k: int) -> DataFrame:
+        return session_rows(in_periods(ev, periods, spec.step_names_of(k)))
+
+    reached = ordered_reach(rows_of_step, ["period", "user_pseudo_id", "ga_session_id"], len(spec.steps), materialize=materialize)
+    return reached_counts(reached, count_keys=True)
+
+
+def ordered_device_funnel(
+    ev: DataFrame,
+    spec: FunnelSpec,
+    periods: list[Period],
+    within_hours: int = 24,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    def rows_of_step(k: int) -> DataFrame:
+        return in_periods(ev, periods, spec.step_names_of(k)).where(F.col("user_pseudo_id").isNotNull())
+
+    within = within_hours * 3600 * 1_000_000
+    reached = ordered_reach(rows_of_step, ["period", "user_pseudo_id"], len(spec.steps), within, materialize)
+    return reached_counts(reached, count_keys=False)
 
 
 def first_exposure_to_save(ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:
     """Per period and device: seconds from its first exposure to its first save at or after it."""
-    expo, save = spec.step_names_of(1), spec.step_names_of(4)
-    rows = in_periods(ev, periods, expo + save).where(F.col("user_pseudo_id").isNotNull())
-    t0 = rows.where(F.col("event_name").isin(expo)).groupBy("period", "user_pseudo_id").agg(
-        F.min("event_timestamp").alias("t0")
-    )
-    saves = rows.where(F.col("event_name").isin(save)).select("period", "user_pseudo_id", "event_timestamp")
+
+    def known(names: list[str]) -> DataFrame:
+        return in_periods(ev, periods, names).where(F.col("user_pseudo_id").isNotNull())
+
+    t0 = known(spec.step_names_of(1)).groupBy("period", "user_pseudo_id").agg(F.min("event_timestamp").alias("t0"))
+    saves = known(spec.step_names_of(4)).select("period", "user_pseudo_id", "event_timestamp")
     t1 = saves.join(t0, ["period", "user_pseudo_id"]).where(F.col("event_timestamp") >= F.col("t0"))
     t1 = t1.groupBy("period", "user_pseudo_id", "t0").agg(F.min("event_timestamp").alias("t1"))
     return t1.select("period", "user_pseudo_id", (micros_between("t0", "t1") / 1e6).alias("seconds"))

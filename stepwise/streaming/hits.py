@@ -139,12 +139,12 @@ def final_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "quarantine")).select("hit_id", "received_ts", "stream_id", "reason")
 
 
-def delivery_latency(parsed: DataFrame, late_seconds: int = 3600) -> DataFrame:
-    """Per stream: valid hits, redeliveries, nearest-rank p50/p99 of delay and late hits."""
+def delivery_latency(valid: DataFrame, late_seconds: int = 3600) -> DataFrame:
+    """Per stream, from the valid hits: hits, redeliveries, nearest-rank p50/p99 of delay and late hits."""
     from stepwise.operators.quantiles import nearest_rank
     from stepwise.operators.sessions import micros_between
 
-    valid = valid_hits(parsed).withColumn("delay", micros_between("event_ts", "received_ts") / 1e6)
+    valid = valid.withColumn("delay", micros_between("event_ts", "received_ts") / 1e6)
     counts = valid.groupBy("stream_id").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("delay") > late_seconds).alias("late_hits"),
