@@ -87,12 +87,16 @@ ROWS = [
 ]
 
 
-def write_edge_tables(spark, folder: str) -> str:
-    """Write the edge log and its configuration tables as ``<name>.parquet`` under ``folder``."""
+def write_edge_tables(spark, folder: str, log=None) -> str:
+    """Write a log (default: the edge log) and the configuration tables as ``<name>.parquet`` under ``folder``.
+
+    A log row is (day, device, event, params) or (shard day, event day, device, event, params).
+    """
     rows = []
-    for i, (day, device, name, params) in enumerate(ROWS):
-        ts = dt.datetime.strptime(day, "%Y%m%d") + dt.timedelta(hours=1, seconds=i)
-        rows.append((day, day, ts, name, device, None, "IOS", "5.0", "US", params, None))
+    for i, row in enumerate(log if log is not None else ROWS):
+        shard, event_day, device, name, params = row if len(row) == 5 else (row[0], row[0], *row[1:])
+        ts = dt.datetime.strptime(event_day, "%Y%m%d") + dt.timedelta(hours=1, seconds=i)
+        rows.append((shard, event_day, ts, name, device, None, "IOS", "5.0", "US", params, None))
     spark.createDataFrame(rows, APP_EVENTS).coalesce(1).write.parquet(os.path.join(folder, "app_events.parquet"))
     spark.createDataFrame(ROLES, EVENT_ROLES).coalesce(1).write.parquet(os.path.join(folder, "event_roles.parquet"))
     spark.createDataFrame(PERIODS, REPORT_PERIODS).coalesce(1).write.parquet(os.path.join(folder, "report_periods.parquet"))
