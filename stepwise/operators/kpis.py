@@ -9,11 +9,12 @@ per-device aggregation (see ``flags``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepwise.functions.params import first_param, param_string
 from stepwise.functions.rates import pct_even
-from stepwise.operators.flags import device_flags, flag_totals
+from stepwise.operators.flags import device_flags
 from stepwise.operators.periods import in_periods
 from stepwise.spec import FunnelSpec, Period, period_frame
 
@@ -152,8 +153,6 @@ def paid_revenue(ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> Data
     period, the earliest by event time is kept (a struct minimum, so further
     ties resolve deterministically on the remaining fields).
     """
-    from stepwise.functions.params import first_param, param_string
-
     rows = in_periods(ev, periods, spec.names("paid")).withColumn("transaction_id", param_string("transaction_id"))
     rows = rows.where(F.col("transaction_id").isNotNull())
     first = F.min(
@@ -171,6 +170,3 @@ def paid_revenue(ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> Data
         F.sum("t.usd").alias("usd_sum"),
     )
 
-
-def role_condition(spec: FunnelSpec, role: str) -> Column:
-    return F.col("event_name").isin(spec.names(role))

@@ -24,10 +24,6 @@ def measures() -> list[Column]:
     return [F.count(F.lit(1)).alias("events"), F.count_distinct("user_pseudo_id").alias("users")]
 
 
-def period_bounds(periods: list[Period]) -> list[tuple]:
-    return [(p.name, p.n_days, p.lo, p.hi) for p in periods]
-
-
 def shard_between(lo: dt.date, hi: dt.date, col: str = "shard_day") -> Column:
     """Shard key within ``lo .. hi``.
 
