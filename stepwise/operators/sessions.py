@@ -7,8 +7,9 @@ is matched at the earliest event not before the previous match.
 
 Per-device ordering is never done over a device's whole history in one
 window: a single test device can send a large share of all rows. Gaps are
-computed inside (device, day) partitions, and the boundary between days is
-bridged through a small per-(device, day) summary.
+computed inside (device, hour) partitions, and the boundary between hours
+is bridged through a small per-(device, hour) summary, so the largest
+window partition is one device-hour.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", s, e)
 
 
+def bucket_of(ts: str) -> Column:
+    """The clock hour of a timestamp: the unit in which per-device rows are ordered."""
+    return F.date_trunc("hour", F.col(ts))
+
+
 def session_rows(ev: DataFrame) -> DataFrame:
     """Rows with a device and a client session id, with ``ga_session_id`` as a column."""
     rows = ev.where(F.col("user_pseudo_id").isNotNull()).withColumn("ga_session_id", param_int("ga_session_id"))
@@ -48,7 +54,7 @@ def session_summary(ev: DataFrame, spec: FunnelSpec) -> DataFrame:
 def with_session_starts(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Device rows flagged ``start`` where the gap to the device's previous row exceeds the limit."""
     rows = ev.where(F.col("user_pseudo_id").isNotNull()).select(
-        "user_pseudo_id", "event_timestamp", F.to_date("event_timestamp").alias("bucket")
+        "user_pseudo_id", "event_timestamp", bucket_of("event_timestamp").alias("bucket")
     )
     by_device = Window.partitionBy("user_pseudo_id").orderBy("bucket")
     buckets = rows.groupBy("user_pseudo_id", "bucket").agg(F.max("event_timestamp").alias("bucket_last"))
@@ -80,10 +86,22 @@ def inactivity_sessions(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def next_event_transitions(ev: DataFrame) -> DataFrame:
-    """Counts of (event, next event) pairs within client sessions."""
-    rows = session_rows(ev)
-    w = Window.partitionBy("user_pseudo_id", "ga_session_id").orderBy("event_timestamp", "event_name")
-    pairs = rows.withColumn("next_event_name", F.lead("event_name").over(w)).where(F.col("next_event_name").isNotNull())
+    """Counts of (event, next event) pairs within client sessions.
+
+    Rows are ordered by time, ties by name, inside (session, hour)
+    partitions; the last row of an hour takes the first row of the
+    session's next non-empty hour, found through a per-(session, hour)
+    summary. A session holding a large share of all rows is thus ordered in
+    pieces.
+    """
+    rows = session_rows(ev).select("user_pseudo_id", "ga_session_id", "event_timestamp", "event_name", bucket_of("event_timestamp").alias("bucket"))
+    keys = ["user_pseudo_id", "ga_session_id"]
+    firsts = rows.groupBy(*keys, "bucket").agg(F.min(F.struct("event_timestamp", "event_name")).alias("first"))
+    by_session = Window.partitionBy(*keys).orderBy("bucket")
+    firsts = firsts.select(*keys, "bucket", F.lead("first.event_name").over(by_session).alias("after_bucket"))
+    inside = Window.partitionBy(*keys, "bucket").orderBy("event_timestamp", "event_name")
+    nxt = F.coalesce(F.lead("event_name").over(inside), F.col("after_bucket"))
+    pairs = rows.join(firsts, [*keys, "bucket"]).withColumn("next_event_name", nxt).where(F.col("next_event_name").isNotNull())
     return pairs.groupBy("event_name", "next_event_name").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("user_pseudo_id", "ga_session_id").alias("sessions"),
@@ -91,14 +109,27 @@ def next_event_transitions(ev: DataFrame) -> DataFrame:
 
 
 def session_paths(ev: DataFrame, spec: FunnelSpec) -> DataFrame:
-    """Per session, its funnel steps in time order with consecutive repeats merged."""
-    rows = session_rows(ev.where(F.col("event_name").isin(spec.step_names()))).withColumn("step_no", spec.step_no())
-    w = Window.partitionBy("user_pseudo_id", "ga_session_id").orderBy("event_timestamp", "step_no")
-    rows = rows.withColumn("prev_step", F.lag("step_no").over(w)).withColumn("seq", F.row_number().over(w))
-    changes = rows.where(F.col("prev_step").isNull() | (F.col("prev_step") != F.col("step_no")))
+    """Per session, its funnel steps in time order with consecutive repeats merged.
+
+    Step changes are found inside (session, hour) partitions, bridging to
+    the previous hour's last step through a per-(session, hour) summary;
+    only the changes are gathered per session, in (time, step) order.
+    """
+    rows = session_rows(ev.where(F.col("event_name").isin(spec.step_names()))).select(
+        "user_pseudo_id", "ga_session_id", "event_timestamp", spec.step_no().alias("step_no"), bucket_of("event_timestamp").alias("bucket")
+    )
+    keys = ["user_pseudo_id", "ga_session_id"]
+    lasts = rows.groupBy(*keys, "bucket").agg(F.max(F.struct("event_timestamp", "step_no")).alias("last"))
+    by_session = Window.partitionBy(*keys).orderBy("bucket")
+    lasts = lasts.select(*keys, "bucket", F.lag("last.step_no").over(by_session).alias("before_bucket"))
+    inside = Window.partitionBy(*keys, "bucket").orderBy("event_timestamp", "step_no")
+    prev = F.coalesce(F.lag("step_no").over(inside), F.col("before_bucket"))
+    flagged = rows.join(lasts, [*keys, "bucket"]).withColumn("prev_step", prev)
+    changes = flagged.where(F.col("prev_step").isNull() | (F.col("prev_step") != F.col("step_no")))
     changes = changes.withColumn("step", spec.step_label())
-    path = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "step"))), lambda x: x["step"]), ">")
-    return changes.groupBy("user_pseudo_id", "ga_session_id").agg(path.alias("path"))
+    ordered = F.array_sort(F.collect_list(F.struct("event_timestamp", "step_no", "step")))
+    path = F.array_join(F.transform(ordered, lambda x: x["step"]), ">")
+    return changes.groupBy(*keys).agg(path.alias("path"))
 
 
 def top_paths(ev: DataFrame, spec: FunnelSpec, k: int = 20) -> DataFrame:
@@ -198,11 +229,11 @@ def first_exposure_to_save(ev: DataFrame, spec: FunnelSpec, periods: list[Period
 def device_gaps(ev: DataFrame) -> DataFrame:
     """Per device row: seconds since the device's previous row (NULL on its first row).
 
-    Same (device, day) split as the session starts, so no device's whole
+    Same (device, hour) split as the session starts, so no device's whole
     history is ordered in one task.
     """
     rows = ev.where(F.col("user_pseudo_id").isNotNull()).select(
-        "user_pseudo_id", "event_timestamp", F.to_date("event_timestamp").alias("bucket")
+        "user_pseudo_id", "event_timestamp", bucket_of("event_timestamp").alias("bucket")
     )
     by_device = Window.partitionBy("user_pseudo_id").orderBy("bucket")
     buckets = rows.groupBy("user_pseudo_id", "bucket").agg(F.max("event_timestamp").alias("bucket_last"))
