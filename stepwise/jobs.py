@@ -138,9 +138,9 @@ def sampled_funnel_estimate(spark: SparkSession, tables_dir: str, as_of: dt.date
 
 
 def funnel_by_platform(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The funnel with conversion rates, separately for each platform."""
+    """The funnel with conversion rates, separately for each platform with any event in the period."""
     c = context(spark, tables_dir, as_of)
-    steps = fn.step_counts_by(spark, c.events, c.spec, c.periods, ["platform"])
+    steps = fn.step_counts_by(spark, c.events, c.spec, c.periods, ["platform"], any_event=True)
     return fn.with_conversion(steps, by=["platform"]).select(
         "period", "platform", "step_no", "step", "events", "users", "step_rate", "overall_rate"
     )

@@ -68,19 +68,22 @@ def step_counts_by(
     periods: list[Period],
     by: list[str],
     users_col: str = "user_pseudo_id",
+    any_event: bool = False,
 ) -> DataFrame:
     """Step counts split by extra columns; every step of a present group, zero-filled.
 
     A group is present in a period when it has at least one funnel event
-    there. Its missing steps are generated from the literal step list, so no
-    join against the step table is needed.
+    there, or with ``any_event`` at least one event of any name. Its missing
+    steps are generated from the literal step list, so no join against the
+    step table is needed.
     """
     rows = step_rows(ev, spec, periods)
     counts = rows.groupBy("period", *by, "step_no").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct(users_col).alias("users")
     )
     step_nos = F.array(*[F.lit(no) for no, _, _ in spec.steps])
-    grid = counts.select("period", *by).distinct().select("period", *by, F.explode(step_nos).alias("step_no"))
+    present = in_periods(ev, periods) if any_event else counts
+    grid = present.select("period", *by).distinct().select("period", *by, F.explode(step_nos).alias("step_no"))
     # Group columns may be NULL (a NULL country is a group), so they join null-safely.
     keys = ["period", *by, "step_no"]
     right = counts.select(*[F.col(k).alias(f"_{k}") for k in keys], "events", "users")

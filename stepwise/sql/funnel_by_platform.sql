@@ -2,7 +2,7 @@
     SELECT period, platform, r.step_no, count(*) AS events, count(DISTINCT user_pseudo_id) AS users
     FROM pev JOIN roles r USING (event_name) WHERE r.step_no IS NOT NULL GROUP BY 1, 2, 3
 ),
-groups AS (SELECT DISTINCT period, platform FROM counts),
+groups AS (SELECT DISTINCT period, platform FROM pev),
 filled AS (
     SELECT g.period, g.platform, s.step_no, s.step, coalesce(c.events, 0) AS events, coalesce(c.users, 0) AS users
     FROM groups g CROSS JOIN steps s

@@ -14,7 +14,7 @@ from __future__ import annotations
 import glob
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.functions.dates import instant_to_ntz, ntz_to_instant, parse_day
@@ -51,9 +51,11 @@ def _run(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool):
 
 
 def _latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The last emitted value of each key (update mode re-emits a key whenever it changes)."""
     staged = spark.read.parquet(out_dir)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return staged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    rest = [c for c in staged.columns if c not in keys and c != "batch_id"]
+    last = F.max(F.struct("batch_id", *rest)).alias("u")
+    return staged.groupBy(*keys).agg(last).select(*keys, *[F.col(f"u.{c}").alias(c) for c in rest])
 
 
 def start_step_counts(

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.functions.dates import micros_to_ntz
@@ -95,9 +95,16 @@ def parse_hits(hits: DataFrame) -> DataFrame:
 
 
 def earliest_per_event(valid: DataFrame) -> DataFrame:
-    """One hit per ``client_event_id``: earliest received, ties by smallest hit id."""
-    w = Window.partitionBy("client_event_id").orderBy("received_ts", "hit_id")
-    return valid.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """One hit per ``client_event_id``: earliest received, ties by smallest hit id.
+
+    A struct minimum led by (received_ts, hit_id) is combined map-side, so
+    an event redelivered very many times is reduced before any shuffle.
+    """
+    rest = [c for c in valid.columns if c not in ("client_event_id", "received_ts", "hit_id")]
+    first = F.min(F.struct("received_ts", "hit_id", *rest)).alias("h")
+    return valid.groupBy("client_event_id").agg(first).select(
+        "client_event_id", "h.received_ts", "h.hit_id", *[F.col(f"h.{c}").alias(c) for c in rest]
+    )
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
