@@ -73,3 +73,16 @@ def day_period_map(spark, periods: list[Period]) -> DataFrame:
     """One row per (shard_date, period) of every period, generated on executors."""
     bounds = spark.createDataFrame([(p.name, p.lo, p.hi) for p in periods], "period string, lo date, hi date")
     return bounds.select(F.explode(F.sequence("lo", "hi")).alias("shard_date"), "period")
+
+
+def filter_event_array(ev: DataFrame, names: list[str]) -> DataFrame:
+    """Rows whose exact event name is in ``names``, as a parameterised SQL query.
+
+    The list is bound as an array parameter and the DataFrame is passed by
+    reference, so no temporary view or SQL text built from data is needed.
+    """
+    return ev.sparkSession.sql(
+        "SELECT * FROM {ev} WHERE array_contains(:names, event_name)",
+        args={"names": F.array(*[F.lit(n) for n in names])},
+        ev=ev,
+    )

@@ -67,3 +67,12 @@ def test_display_helpers(spark):
         format_day_key(F.lit(dt.date(2027, 1, 9))).alias("d"),
     ).first()
     assert tuple(row) == ("1,234,567", "12.3%", 3, 0, "20270109")
+
+
+def test_bound_array_filter_matches_isin(spark, sf001):
+    from stepwise.operators.periods import filter_event_array
+    from stepwise.sources import tables
+
+    ev = tables.app_events(spark, sf001)
+    names = ["clone_page_view", "clone_back", "no_such_event"]
+    assert filter_event_array(ev, names).count() == ev.where(F.col("event_name").isin(names)).count() > 0
