@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import os
 
 import numpy as np
 import pytest
 
+from tests.conftest import data_root
+
 from stepwise import jobs
 from stepwise.operators.quantiles import nearest_rank
 from tests.compare import duck
@@ -55,7 +58,9 @@ def union_find_persons(con):
     return out
 
 
-def test_identity_components(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_identity_components(spark, folder):
+    sf01 = os.path.join(data_root(), folder)
     want = union_find_persons(duck(sf01))
     got = {r["user_pseudo_id"]: (r["person_id"], r["devices"], r["accounts"]) for r in jobs.identity_components(spark, sf01).collect()}
     assert got == want
@@ -167,7 +172,9 @@ def python_hits(con):
     return valid, bad
 
 
-def test_hit_validation_and_redelivery(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hit_validation_and_redelivery(spark, folder):
+    sf01 = os.path.join(data_root(), folder)
     valid, bad = python_hits(duck(sf01))
     got_bad = {r["hit_id"]: r["reason"] for r in jobs.raw_hit_quarantine(spark, sf01).collect()}
     assert got_bad == bad
@@ -178,7 +185,9 @@ def test_hit_validation_and_redelivery(spark, sf01):
     assert got == first
 
 
-def test_hit_delivery_latency(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hit_delivery_latency(spark, folder):
+    sf01 = os.path.join(data_root(), folder)
     valid, _ = python_hits(duck(sf01))
     per_stream = {}
     for cid, _, _, event_ts, _, _, _, received, stream in valid:
@@ -207,3 +216,16 @@ def test_backfill_equals_single_runs(spark, sf001, days):
             h = dict(hist[(day, r["period"])])
             h.pop("as_of")
             assert h == r.asDict()
+
+
+def test_sampled_funnel_estimate(spark, sf01):
+    exact = {(r["period"], r["step_no"]): r["users"] for r in jobs.funnel_step_counts(spark, sf01).collect()}
+    first = {(r["period"], r["step_no"]): tuple(r) for r in jobs.sampled_funnel_estimate(spark, sf01).collect()}
+    again = {(r["period"], r["step_no"]): tuple(r) for r in jobs.sampled_funnel_estimate(spark, sf01).collect()}
+    assert first == again and len(first) == 15
+    for key, (_, _, _, sampled, est_users, _) in first.items():
+        assert sampled <= exact[key]
+        assert est_users == round(sampled * 10)
+    # With about a tenth of the devices the estimate lands near the exact value for the larger steps.
+    big = [k for k, v in exact.items() if v >= 300]
+    assert all(abs(first[k][4] - exact[k]) <= 0.35 * exact[k] for k in big)
