@@ -118,3 +118,22 @@ def test_step_count_stream_equals_batch(spark, sf001, scratch):
     got = counters.final_step_counts(spark, out, spec)
     want = jobs.daily_funnel_series(spark, sf001).where("events > 0")
     assert rows_of_spark(got.select("event_day", "step_no", "step", "events", "users")) == rows_of_spark(want)
+
+
+def test_partitioned_export_is_pruned_and_equal(spark, sf01, scratch):
+    """The export laid out as shard_day=YYYYMMDD folders: shards are pruned, results unchanged."""
+    import contextlib
+    import io
+    import shutil
+
+    raw = tables.app_events(spark, sf01)
+    raw.write.partitionBy("shard_day").parquet(os.path.join(scratch, "app_events.parquet"))
+    for name in ("event_roles", "report_periods"):
+        shutil.copy(tables.table_path(sf01, name), os.path.join(scratch, f"{name}.parquet"))
+    as_of = dt.date(2027, 1, 10)
+    df = jobs.funnel_conversion(spark, scratch, as_of)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    assert "PartitionFilters: [isnotnull(shard_day" in buf.getvalue()
+    assert rows_of_spark(df) == rows_of_spark(jobs.funnel_conversion(spark, sf01, as_of))
