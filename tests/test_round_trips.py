@@ -137,3 +137,9 @@ def test_partitioned_export_is_pruned_and_equal(spark, sf01, scratch):
         df.explain("formatted")
     assert "PartitionFilters: [isnotnull(shard_day" in buf.getvalue()
     assert rows_of_spark(df) == rows_of_spark(jobs.funnel_conversion(spark, sf01, as_of))
+
+
+def test_report_date_from_partition_folders(spark, sf001, scratch):
+    raw = tables.app_events(spark, sf001)
+    raw.write.partitionBy("shard_day").parquet(os.path.join(scratch, "app_events.parquet"))
+    assert jobs.newest_shard(spark, scratch) == jobs.newest_shard(spark, sf001) == dt.date(2027, 1, 10)
