@@ -741,9 +741,14 @@ def person_funnel_counts(spark: SparkSession, tables_dir: str, as_of: dt.date |
 
     c = context(spark, tables_dir, as_of)
     persons = identity.components(spark, c.events, c.users).select("user_pseudo_id", "person_id")
-    rows = fn.step_rows(c.events, c.spec, c.periods).join(persons, "user_pseudo_id", "left")
+    # One row per (period, step, device) before the join, so a device sending
+    # a large share of events is one join row per step, not millions.
+    per_device = fn.step_rows(c.events, c.spec, c.periods).groupBy("period", "step_no", "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    rows = per_device.join(persons, "user_pseudo_id", "left")
     counts = rows.groupBy("period", "step_no").agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("person_id").alias("persons")
+        F.sum("events").cast("long").alias("events"), F.count_distinct("person_id").alias("persons")
     )
     grid = fn.period_step_grid(spark, c.spec, c.periods).select("period", "step_no")
     return fn.zero_fill(grid, counts, ["period", "step_no"], ["events", "persons"])
