@@ -133,9 +133,16 @@ def session_paths(ev: DataFrame, spec: FunnelSpec) -> DataFrame:
 
 
 def top_paths(ev: DataFrame, spec: FunnelSpec, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent session paths, ranked by sessions then path.
+
+    Each partition keeps its own ``k`` best before they are merged, so only
+    ``k`` rows per partition ever meet in one task, however many distinct
+    paths there are.
+    """
     counts = session_paths(ev, spec).groupBy("path").agg(F.count(F.lit(1)).alias("sessions"))
+    top = counts.orderBy(F.desc("sessions"), F.asc("path")).limit(k)
     w = Window.orderBy(F.desc("sessions"), F.asc("path"))
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("rank", "path", "sessions")
+    return top.withColumn("rank", F.row_number().over(w)).select("rank", "path", "sessions")
 
 
 def ordered_reach(
