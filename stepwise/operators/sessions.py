@@ -51,37 +51,43 @@ def session_summary(ev: DataFrame, spec: FunnelSpec) -> DataFrame:
     )
 
 
-def with_session_starts(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Device rows flagged ``start`` where the gap to the device's previous row exceeds the limit."""
+def inactivity_sessions(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions split at gaps over ``gap_minutes``, numbered per device in time order.
+
+    Rows are ordered only inside (device, hour) partitions, where gaps over
+    the limit cut each hour into pieces. A piece is one row per (device,
+    hour, cut), and a gap over 30 minutes fits at most once in an hour, so a
+    device has at most about two pieces per active hour however many rows it
+    sends. The pieces are then ordered per device: a piece opens a session
+    when the gap from the previous piece's last row exceeds the limit. The
+    final per-session aggregate reuses that per-device partitioning.
+    """
+    limit = gap_minutes * 60 * 1_000_000
     rows = ev.where(F.col("user_pseudo_id").isNotNull()).select(
         "user_pseudo_id", "event_timestamp", bucket_of("event_timestamp").alias("bucket")
     )
-    by_device = Window.partitionBy("user_pseudo_id").orderBy("bucket")
-    buckets = rows.groupBy("user_pseudo_id", "bucket").agg(F.max("event_timestamp").alias("bucket_last"))
-    buckets = buckets.select("user_pseudo_id", "bucket", F.lag("bucket_last").over(by_device).alias("before_bucket"))
     inside = Window.partitionBy("user_pseudo_id", "bucket").orderBy("event_timestamp")
-    prev = F.coalesce(F.lag("event_timestamp").over(inside), F.col("before_bucket"))
-    limit = gap_minutes * 60 * 1_000_000
-    start = prev.isNull() | (micros_between(prev, F.col("event_timestamp")) > limit)
-    return rows.join(buckets, ["user_pseudo_id", "bucket"]).withColumn("start", start)
-
-
-def inactivity_sessions(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions split at gaps over ``gap_minutes``, numbered per device in time order."""
-    flagged = with_session_starts(ev, gap_minutes)
-    inside = Window.partitionBy("user_pseudo_id", "bucket").orderBy("event_timestamp").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    prev = F.lag("event_timestamp").over(inside)
+    cut = F.coalesce(micros_between(prev, F.col("event_timestamp")) > limit, F.lit(False))
+    cuts = rows.withColumn("cut", cut.cast("int"))
+    cuts = cuts.withColumn("piece", F.sum("cut").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = cuts.groupBy("user_pseudo_id", "bucket", "piece").agg(
+        F.min("event_timestamp").alias("first_ts"),
+        F.max("event_timestamp").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    by_device = Window.partitionBy("user_pseudo_id").orderBy("bucket", "piece")
+    before = F.lag("last_ts").over(by_device)
+    opens = (before.isNull() | (micros_between(before, F.col("first_ts")) > limit)).cast("int")
+    pieces = pieces.withColumn("opens", opens)
+    numbered = pieces.withColumn(
+        "session_no",
+        F.sum("opens").over(by_device.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
     )
-    flagged = flagged.withColumn("local_no", F.sum(F.col("start").cast("int")).over(inside))
-    per_bucket = flagged.groupBy("user_pseudo_id", "bucket").agg(F.count_if("start").alias("starts"))
-    earlier = Window.partitionBy("user_pseudo_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("offset", F.coalesce(F.sum("starts").over(earlier), F.lit(0)))
-    numbered = flagged.join(per_bucket.select("user_pseudo_id", "bucket", "offset"), ["user_pseudo_id", "bucket"])
-    numbered = numbered.withColumn("session_no", (F.col("offset") + F.col("local_no")).cast("int"))
     return numbered.groupBy("user_pseudo_id", "session_no").agg(
-        F.min("event_timestamp").alias("start_ts"),
-        F.max("event_timestamp").alias("end_ts"),
-        F.count(F.lit(1)).alias("events"),
+        F.min("first_ts").alias("start_ts"),
+        F.max("last_ts").alias("end_ts"),
+        F.sum("events").cast("long").alias("events"),
     )
 
 

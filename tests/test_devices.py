@@ -41,3 +41,41 @@ def test_regular_fast_devices_are_flagged(spark):
     debug = [("debug", start, [("debug_mode", (None, 1, None))])]
     flags = {r["user_pseudo_id"]: r["automated"] for r in automated_devices(log(spark, timer + person + debug)).collect()}
     assert flags == {"timer": True, "person": False, "debug": True}
+
+
+def brute_force_sessions(rows, gap_minutes=30):
+    """Per device, sort all rows and cut where the gap exceeds the limit."""
+    by_device = {}
+    for dev, ts, _ in rows:
+        if dev is not None:
+            by_device.setdefault(dev, []).append(ts)
+    out = []
+    limit = dt.timedelta(minutes=gap_minutes)
+    for dev, stamps in by_device.items():
+        stamps.sort()
+        no, first, last, n = 1, stamps[0], stamps[0], 1
+        for ts in stamps[1:]:
+            if ts - last > limit:
+                out.append((dev, no, first, last, n))
+                no, first, n = no + 1, ts, 0
+            last, n = ts, n + 1
+        out.append((dev, no, first, last, n))
+    return sorted(out)
+
+
+def test_sessions_match_brute_force_on_a_hot_device_and_edge_gaps(spark):
+    t = dt.datetime(2027, 1, 1, 9, 10)
+    rows = [
+        ("edge", t, []),
+        ("edge", t + dt.timedelta(minutes=30), []),  # exactly the limit: same session
+        ("edge", t + dt.timedelta(minutes=60, microseconds=1), []),  # just over: new session, next hour
+        ("edge", t + dt.timedelta(minutes=60, microseconds=1), []),
+        ("edge", t + dt.timedelta(minutes=95), []),  # 35 minutes: new session within the hour
+        ("edge", t + dt.timedelta(hours=5), []),  # several empty hours between
+    ]
+    # A made-up chatty device: most of all rows, bursts every few minutes with a long pause.
+    hot = [("hot", t + dt.timedelta(seconds=97 * i + (2400 if i > 300 else 0)), []) for i in range(900)]
+    rows += hot + [("lone", t, []), (None, t, [])]
+    got = sorted(tuple(r) for r in inactivity_sessions(log(spark, rows)).collect())
+    assert got == brute_force_sessions(rows)
+    assert [r[1] for r in got if r[0] == "edge"] == [1, 2, 3, 4]
