@@ -242,19 +242,28 @@ def first_exposure_to_save(ev: DataFrame, spec: FunnelSpec, periods: list[Period
 def device_gaps(ev: DataFrame) -> DataFrame:
     """Per device row: seconds since the device's previous row (NULL on its first row).
 
-    Same (device, hour) split as the session starts, so no device's whole
-    history is ordered in one task.
+    Rows are ordered only inside (device, hour) partitions, so no device's
+    whole history is ordered in one task. Every row but an hour's first takes
+    its gap there; each hour's first row takes its gap from a per-device
+    window over one summary row per active hour, and the two parts are
+    unioned, with no join back to the rows.
     """
     rows = ev.where(F.col("user_pseudo_id").isNotNull()).select(
         "user_pseudo_id", "event_timestamp", bucket_of("event_timestamp").alias("bucket")
     )
-    by_device = Window.partitionBy("user_pseudo_id").orderBy("bucket")
-    buckets = rows.groupBy("user_pseudo_id", "bucket").agg(F.max("event_timestamp").alias("bucket_last"))
-    buckets = buckets.select("user_pseudo_id", "bucket", F.lag("bucket_last").over(by_device).alias("before_bucket"))
     inside = Window.partitionBy("user_pseudo_id", "bucket").orderBy("event_timestamp")
-    prev = F.coalesce(F.lag("event_timestamp").over(inside), F.col("before_bucket"))
-    joined = rows.join(buckets, ["user_pseudo_id", "bucket"])
-    return joined.select("user_pseudo_id", "event_timestamp", (micros_between(prev, F.col("event_timestamp")) / 1e6).alias("gap_s"))
+    ordered = rows.withColumn("prev", F.lag("event_timestamp").over(inside))
+    within = ordered.where(F.col("prev").isNotNull()).select(
+        "user_pseudo_id", "event_timestamp", (micros_between("prev", "event_timestamp") / 1e6).alias("gap_s")
+    )
+    hours = ordered.groupBy("user_pseudo_id", "bucket").agg(
+        F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts")
+    )
+    before = F.lag("last_ts").over(Window.partitionBy("user_pseudo_id").orderBy("bucket"))
+    firsts = hours.select(
+        "user_pseudo_id", F.col("first_ts").alias("event_timestamp"), (micros_between(before, F.col("first_ts")) / 1e6).alias("gap_s")
+    )
+    return within.unionByName(firsts)
 
 
 def automated_devices(

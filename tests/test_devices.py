@@ -79,3 +79,17 @@ def test_sessions_match_brute_force_on_a_hot_device_and_edge_gaps(spark):
     got = sorted(tuple(r) for r in inactivity_sessions(log(spark, rows)).collect())
     assert got == brute_force_sessions(rows)
     assert [r[1] for r in got if r[0] == "edge"] == [1, 2, 3, 4]
+
+
+def test_gaps_match_brute_force_with_one_row_per_input_row(spark):
+    t = dt.datetime(2027, 1, 1, 9, 59, 59)
+    # Made-up traffic crossing hour boundaries, with repeated timestamps and idle hours.
+    rows = [("hot", t + dt.timedelta(seconds=41 * i + (7200 if i > 150 else 0)), []) for i in range(400)]
+    rows += [("hot", t, []), ("pair", t, []), ("pair", t + dt.timedelta(hours=3), []), (None, t, [])]
+    want = []
+    for dev in ("hot", "pair"):
+        stamps = sorted(ts for d, ts, _ in rows if d == dev)
+        want += [(dev, None)] + [(dev, (b - a).total_seconds()) for a, b in zip(stamps, stamps[1:])]
+    got = [(r["user_pseudo_id"], r["gap_s"]) for r in device_gaps(log(spark, rows)).collect()]
+    key = lambda x: (x[0], -1.0 if x[1] is None else x[1])
+    assert sorted(got, key=key) == sorted(want, key=key)
