@@ -95,19 +95,25 @@ def next_event_transitions(ev: DataFrame) -> DataFrame:
     """Counts of (event, next event) pairs within client sessions.
 
     Rows are ordered by time, ties by name, inside (session, hour)
-    partitions; the last row of an hour takes the first row of the
-    session's next non-empty hour, found through a per-(session, hour)
-    summary. A session holding a large share of all rows is thus ordered in
-    pieces.
+    partitions, which give every pair but those across an hour boundary.
+    Those come from one summary row per (session, hour): its last row meets
+    the first row of the session's next non-empty hour. The two sets of
+    pairs are unioned, so a session holding a large share of all rows is
+    ordered in pieces and nothing is joined back to the rows.
     """
     rows = session_rows(ev).select("user_pseudo_id", "ga_session_id", "event_timestamp", "event_name", bucket_of("event_timestamp").alias("bucket"))
     keys = ["user_pseudo_id", "ga_session_id"]
-    firsts = rows.groupBy(*keys, "bucket").agg(F.min(F.struct("event_timestamp", "event_name")).alias("first"))
-    by_session = Window.partitionBy(*keys).orderBy("bucket")
-    firsts = firsts.select(*keys, "bucket", F.lead("first.event_name").over(by_session).alias("after_bucket"))
     inside = Window.partitionBy(*keys, "bucket").orderBy("event_timestamp", "event_name")
-    nxt = F.coalesce(F.lead("event_name").over(inside), F.col("after_bucket"))
-    pairs = rows.join(firsts, [*keys, "bucket"]).withColumn("next_event_name", nxt).where(F.col("next_event_name").isNotNull())
+    within = rows.select(*keys, "event_name", F.lead("event_name").over(inside).alias("next_event_name"))
+    hours = rows.groupBy(*keys, "bucket").agg(
+        F.min(F.struct("event_timestamp", "event_name")).alias("first"),
+        F.max(F.struct("event_timestamp", "event_name")).alias("last"),
+    )
+    by_session = Window.partitionBy(*keys).orderBy("bucket")
+    across = hours.select(
+        *keys, F.col("last.event_name").alias("event_name"), F.lead("first.event_name").over(by_session).alias("next_event_name")
+    )
+    pairs = within.unionByName(across).where(F.col("next_event_name").isNotNull())
     return pairs.groupBy("event_name", "next_event_name").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("user_pseudo_id", "ga_session_id").alias("sessions"),
@@ -117,21 +123,28 @@ def next_event_transitions(ev: DataFrame) -> DataFrame:
 def session_paths(ev: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Per session, its funnel steps in time order with consecutive repeats merged.
 
-    Step changes are found inside (session, hour) partitions, bridging to
-    the previous hour's last step through a per-(session, hour) summary;
-    only the changes are gathered per session, in (time, step) order.
+    Step changes are found inside (session, hour) partitions; an hour's
+    first row is compared with the previous hour's last step through one
+    summary row per (session, hour), and the two sets of changes are
+    unioned. Only the changes are gathered per session, in (time, step)
+    order.
     """
     rows = session_rows(ev.where(F.col("event_name").isin(spec.step_names()))).select(
         "user_pseudo_id", "ga_session_id", "event_timestamp", spec.step_no().alias("step_no"), bucket_of("event_timestamp").alias("bucket")
     )
     keys = ["user_pseudo_id", "ga_session_id"]
-    lasts = rows.groupBy(*keys, "bucket").agg(F.max(F.struct("event_timestamp", "step_no")).alias("last"))
-    by_session = Window.partitionBy(*keys).orderBy("bucket")
-    lasts = lasts.select(*keys, "bucket", F.lag("last.step_no").over(by_session).alias("before_bucket"))
     inside = Window.partitionBy(*keys, "bucket").orderBy("event_timestamp", "step_no")
-    prev = F.coalesce(F.lag("step_no").over(inside), F.col("before_bucket"))
-    flagged = rows.join(lasts, [*keys, "bucket"]).withColumn("prev_step", prev)
-    changes = flagged.where(F.col("prev_step").isNull() | (F.col("prev_step") != F.col("step_no")))
+    prev = F.lag("step_no").over(inside)
+    within = rows.withColumn("prev_step", prev).where(F.col("prev_step").isNotNull() & (F.col("prev_step") != F.col("step_no")))
+    hours = rows.groupBy(*keys, "bucket").agg(
+        F.min(F.struct("event_timestamp", "step_no")).alias("first"),
+        F.max(F.struct("event_timestamp", "step_no")).alias("last"),
+    )
+    by_session = Window.partitionBy(*keys).orderBy("bucket")
+    firsts = hours.select(
+        *keys, "first.event_timestamp", "first.step_no", F.lag("last.step_no").over(by_session).alias("prev_step")
+    ).where(F.col("prev_step").isNull() | (F.col("prev_step") != F.col("step_no")))
+    changes = within.select(*keys, "event_timestamp", "step_no").unionByName(firsts.select(*keys, "event_timestamp", "step_no"))
     changes = changes.withColumn("step", spec.step_label())
     ordered = F.array_sort(F.collect_list(F.struct("event_timestamp", "step_no", "step")))
     path = F.array_join(F.transform(ordered, lambda x: x["step"]), ">")

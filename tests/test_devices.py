@@ -93,3 +93,20 @@ def test_gaps_match_brute_force_with_one_row_per_input_row(spark):
     got = [(r["user_pseudo_id"], r["gap_s"]) for r in device_gaps(log(spark, rows)).collect()]
     key = lambda x: (x[0], -1.0 if x[1] is None else x[1])
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_transitions_across_hours_match_brute_force(spark):
+    from collections import Counter
+
+    from stepwise.operators.sessions import next_event_transitions
+
+    t = dt.datetime(2027, 1, 1, 10, 58)
+    names = ["screen_view", "save", "open", "save"]
+    sess = [("debug_mode", (None, 0, None)), ("ga_session_id", (None, 7, None))]
+    rows = [("s", t + dt.timedelta(seconds=50 * i), names[i % 4], sess) for i in range(300)]
+    rows += [("s", t, "open", sess), ("s", t + dt.timedelta(hours=4), "save", sess)]  # a tie and an idle gap
+    full = [("20270101", "20270101", ts, name, dev, None, "IOS", "5.0", "US", params, None) for dev, ts, name, params in rows]
+    got = {(r["event_name"], r["next_event_name"]): r["transitions"] for r in next_event_transitions(spark.createDataFrame(full, APP_EVENTS)).collect()}
+    ordered = sorted((ts, name) for _, ts, name, _ in rows)
+    want = Counter((a[1], b[1]) for a, b in zip(ordered, ordered[1:]))
+    assert got == dict(want)
