@@ -8,8 +8,9 @@ is matched at the earliest event not before the previous match.
 Per-device ordering is never done over a device's whole history in one
 window: a single test device can send a large share of all rows. Gaps are
 computed inside (device, hour) partitions, and the boundary between hours
-is bridged through a small per-(device, hour) summary, so the largest
-window partition is one device-hour.
+is bridged through one summary row per (device, hour), so the largest
+window partition is one device-hour. Results at hour boundaries are unioned
+with those inside the hours instead of joined back to the rows.
 """
 
 from __future__ import annotations
