@@ -188,8 +188,18 @@ def test_devices(ev: DataFrame) -> DataFrame:
 def funnel_without_test_devices(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The flagship funnel after removing every row of automated test devices."""
     c = context(spark, tables_dir, as_of)
-    clean = c.events.join(test_devices(c.events), "user_pseudo_id", "left_anti")
-    return fn.conversion(spark, clean, c.spec, c.periods)
+    # One row per (period, step, device) meets the anti-join, so a test device
+    # sending a large share of all rows is one join row per step.
+    per_device = fn.step_rows(c.events, c.spec, c.periods).groupBy("period", "step_no", "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    clean = per_device.join(test_devices(c.events), "user_pseudo_id", "left_anti")
+    counts = clean.groupBy("period", "step_no").agg(
+        F.sum("events").cast("long").alias("events"), F.count("user_pseudo_id").alias("users")
+    )
+    grid = fn.period_step_grid(spark, c.spec, c.periods)
+    steps = fn.zero_fill(grid, counts, ["period", "step_no"], ["events", "users"])
+    return fn.with_conversion(steps.select("period", "step_no", "step", "events", "users"))
 
 
 def funnel_new_vs_returning(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
