@@ -241,15 +241,38 @@ def ordered_device_funnel(
 
 
 def first_exposure_to_save(ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:
-    """Per period and device: seconds from its first exposure to its first save at or after it."""
+    """Per period and device: seconds from its first exposure to its first save at or after it.
 
-    def known(names: list[str]) -> DataFrame:
-        return in_periods(ev, periods, names).where(F.col("user_pseudo_id").isNotNull())
-
-    t0 = known(spec.step_names_of(1)).groupBy("period", "user_pseudo_id").agg(F.min("event_timestamp").alias("t0"))
-    saves = known(spec.step_names_of(4)).select("period", "user_pseudo_id", "event_timestamp")
-    t1 = saves.join(t0, ["period", "user_pseudo_id"]).where(F.col("event_timestamp") >= F.col("t0"))
-    t1 = t1.groupBy("period", "user_pseudo_id", "t0").agg(F.min("event_timestamp").alias("t1"))
+    The first save at or after the first exposure ``t0`` is either a save in
+    ``t0``'s hour at or after that hour's first exposure, or the earliest save
+    of a later hour. Both come from one summary row per (period, device,
+    hour), so rows are only grouped inside a device-hour and no row is joined
+    to a per-device table; the per-device step runs over hour summaries.
+    """
+    exposure_names, save_names = spec.step_names_of(1), spec.step_names_of(4)
+    names = list(dict.fromkeys([*exposure_names, *save_names]))
+    ts = F.col("event_timestamp")
+    rows = in_periods(ev, periods, names).where(F.col("user_pseudo_id").isNotNull()).select(
+        "period",
+        "user_pseudo_id",
+        "event_timestamp",
+        F.col("event_name").isin(exposure_names).alias("exposure"),
+        F.col("event_name").isin(save_names).alias("save"),
+        bucket_of("event_timestamp").alias("bucket"),
+    )
+    in_hour = Window.partitionBy("period", "user_pseudo_id", "bucket")
+    rows = rows.withColumn("hour_t0", F.min(F.when(F.col("exposure"), ts)).over(in_hour))
+    hours = rows.groupBy("period", "user_pseudo_id", "bucket").agg(
+        F.min("hour_t0").alias("hour_t0"),
+        F.min(F.when(F.col("save"), ts)).alias("first_save"),
+        F.min(F.when(F.col("save") & (ts >= F.col("hour_t0")), ts)).alias("save_after_t0"),
+    )
+    t0 = F.min("hour_t0").over(Window.partitionBy("period", "user_pseudo_id"))
+    hours = hours.withColumn("t0", t0)
+    t0_hour = F.date_trunc("hour", F.col("t0"))
+    candidate = F.when(F.col("bucket") == t0_hour, F.col("save_after_t0")).when(F.col("bucket") > t0_hour, F.col("first_save"))
+    t1 = hours.groupBy("period", "user_pseudo_id").agg(F.min("t0").alias("t0"), F.min(candidate).alias("t1"))
+    t1 = t1.where(F.col("t1").isNotNull())
     return t1.select("period", "user_pseudo_id", (micros_between("t0", "t1") / 1e6).alias("seconds"))
 
 
