@@ -110,3 +110,33 @@ def test_transitions_across_hours_match_brute_force(spark):
     ordered = sorted((ts, name) for _, ts, name, _ in rows)
     want = Counter((a[1], b[1]) for a, b in zip(ordered, ordered[1:]))
     assert got == dict(want)
+
+
+def test_first_save_after_exposure_matches_brute_force(spark):
+    from stepwise.operators.sessions import first_exposure_to_save
+    from stepwise.spec import FunnelSpec, Period
+
+    spec = FunnelSpec(roles={}, steps=((1, "shown", ("shown",)), (2, "b", ("b",)), (3, "c", ("c",)), (4, "saved", ("saved",))))
+    day = dt.date(2027, 1, 1)
+    h = lambda hh, mm, ss=0: dt.datetime(2027, 1, 1, hh, mm, ss)
+    events = [
+        ("a", h(10, 5), "saved"), ("a", h(10, 20), "shown"), ("a", h(10, 40), "saved"),
+        ("b", h(10, 10), "saved"), ("b", h(10, 50), "shown"), ("b", h(11, 0), "shown"), ("b", h(12, 30), "saved"),
+        ("c", h(9, 0), "shown"), ("c", h(8, 59), "saved"),  # saved only before the exposure
+        ("d", h(14, 0), "shown"), ("d", h(14, 0), "saved"),  # same instant
+        ("e", h(15, 59, 59), "shown"), ("e", h(16, 0), "saved"), ("e", h(16, 0), "saved"),
+        (None, h(10, 0), "shown"), (None, h(10, 1), "saved"),
+    ]
+    # A made-up chatty device: exposures and saves interleaved over several hours.
+    events += [("hot", h(6, 0) + dt.timedelta(seconds=37 * i), "saved" if i % 5 == 0 else "shown") for i in range(1, 700)]
+    full = [("20270101", "20270101", ts, name, dev, None, "IOS", "5.0", "US", [], None) for dev, ts, name in events]
+    df = spark.createDataFrame(full, APP_EVENTS)
+    got = {r["user_pseudo_id"]: r["seconds"] for r in first_exposure_to_save(df, spec, [Period("1d", 1, day, day)]).collect()}
+    want = {}
+    for dev in {d for d, _, _ in events if d is not None}:
+        t0 = min(ts for d, ts, n in events if d == dev and n == "shown")
+        later = [ts for d, ts, n in events if d == dev and n == "saved" and ts >= t0]
+        if later:
+            want[dev] = (min(later) - t0).total_seconds()
+    assert got == want
+    assert got["a"] == 1200.0 and got["b"] == 6000.0 and got["d"] == 0.0 and got["e"] == 1.0 and "c" not in got
