@@ -109,7 +109,7 @@ class LanguageModel:
 
 
 def learn_languages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 3000, terms: int = 40_000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 1500, terms: int = 40_000
 ) -> LanguageModel:
     """From about ``rows_per_language`` documents of each language, chosen by a hash of the id.
 

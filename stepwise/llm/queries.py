@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from stepwise.llm.exact_dedup import mark_exact_duplicates
 from stepwise.llm.language import identify_languages, learn_languages
 from stepwise.llm.mixing import mix_shares
+from stepwise.llm.personal_data import KINDS, find_personal_data
+from stepwise.llm.pieces import PieceModel, default_model, encode_pieces
 from stepwise.llm.quality import score_quality
+from stepwise.llm.vector_search import top_k
+from stepwise.llm.warc import read_records, write_archives
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +47,38 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 3, 1, 2 in turn."""
     return mix_shares(_table(spark, tables_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as a WARC record, written to archives and read back from them."""
+    found = read_records(write_archives(_table(spark, tables_dir, "pages")))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document, with a check that they decode to its text."""
+    return encode_pieces(_table(spark, tables_dir, "documents"), PieceModel.load(default_model()))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the four kinds found by form, and all spans."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    names = F.array(*[F.lit(k) for k in KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(seeds, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    seeds = F.filter("spans", lambda s: s["seed"])
+    counts = [count(kind) for kind in range(len(KINDS))]
+    return found.select("doc_id", *counts, F.sha2(listed(seeds), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector, in whole 256ths."""
+    rows = _table(spark, tables_dir, "embeddings")
+    scaled = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256).cast("double")))
+    found = top_k(rows.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
