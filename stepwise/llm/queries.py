@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stepwise.llm.exact_dedup import mark_exact_duplicates
 from stepwise.llm.language import identify_languages, learn_languages
+from stepwise.llm.language_model import score_texts
 from stepwise.llm.mixing import mix_shares
+from stepwise.llm.ngram_join import near_duplicates
 from stepwise.llm.personal_data import KINDS, find_personal_data
 from stepwise.llm.pieces import PieceModel, default_model, encode_pieces
 from stepwise.llm.quality import score_quality
@@ -49,6 +51,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_shares(_table(spark, tables_dir, "documents"))
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learnt from nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = score_texts(docs, ~held_out(10, 0))
+    return scored.withColumn("held_out", held_out(10, 0))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing three quarters of their five-word shingles."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as a WARC record, written to archives and read back from them."""
     found = read_records(write_archives(_table(spark, tables_dir, "pages")))
