@@ -5,17 +5,19 @@ Two documents of n and m tokens that reach the threshold share at least
 threshold * max(n, m) of them. Two prefixes use that:
 
 * In order of their hashes, the first tokens of a document (all that may be
-  unshared, and some more) must hold several tokens that its partner's prefix
-  holds too. These prefixes alone are counted over the corpus.
-* Inside that prefix, tokens are ordered from rare to frequent. A rare token is
-  indexed by itself. Frequent tokens fall into classes, and the prefix is
-  extended by one token for each class, so that partners that share no rare
-  token share two tokens of one class: only such pairs are indexed.
+  unshared, and some more) must hold several tokens that other documents have
+  too. Documents without them have no partner and are done.
+* For the rest, all tokens are ordered from rare to frequent. Those in the prefix
+  that may be unshared are indexed: a rare token by itself. Frequent tokens fall
+  into classes, and the prefix is extended by one token for each class, so that
+  partners that share no rare token share two tokens of one class: only such
+  pairs are indexed.
 
 Documents with equal token sets are one node. Nodes that share an index key are
-compared with one node of that key, drawn anew in each round, and those linked
+compared with some nodes of that key, drawn anew in each round, and those linked
 then count as one; whatever is left of a key in different components is compared
-exhaustively. Every link is verified on whole token sets.
+exhaustively, but for pairs that the parities of their token groups rule out.
+Every link is verified on whole token sets.
 
 Defined cases: A-Z count as lower case; a text with fewer than ``size`` words is
 one shingle; NULL texts and texts without words have none and are linked with
@@ -25,7 +27,7 @@ NULL; rows that repeat an id each get a row; extra columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,10 @@ FREQUENT = 64
 #: Tokens of the documents that ask for counts together.
 BLOCK_TOKENS = 1_000_000
 ROUNDS = 3
+#: Documents of each key that the others are compared with in a round.
+PARTNERS = 4
+#: Rows of the table that tells which texts are read again, 16 bytes each.
+SLOTS = 1 << 17
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -85,22 +91,19 @@ class Prefixes:
     def classes(self, n: int) -> list[tuple[int, int]]:
         """(level, classes of frequent tokens) for partners of the document's own level and of the one below."""
         own = int(np.searchsorted(self.levels, n, side="right")) - 1
-        return [(k, max(1, self.common(self.levels[k]) - 1)) for k in (own, own - 1) if k >= 0]
+        return [(k, max(1, min(self.overlap(self.levels[k]) - 1, self.levels[k] // 4))) for k in (own, own - 1) if k >= 0]
 
 
 def index_keys(tokens: np.ndarray, counts: np.ndarray, n: int, rules: Prefixes) -> np.ndarray:
-    """Keys of a document from the tokens of its first prefix that other documents have too."""
-    common = rules.common(n)
-    spare = len(tokens) - common  # of those tokens so many may be unshared
+    """Keys of a document of n tokens from those of them that other documents have too."""
+    spare = len(tokens) - rules.overlap(n)  # so many of them may be unshared with a partner
     if n < 2 or spare < 0:
         return np.zeros(0, np.uint64)
-    order = np.lexsort((tokens, np.minimum(counts, FREQUENT)))
+    order = np.lexsort((tokens, counts))
     tokens, frequent = tokens[order], counts[order] >= FREQUENT
     keys = [tokens[: spare + 1][~frequent[: spare + 1]]]
     for level, classes in rules.classes(n):
         often = tokens[: spare + classes + 1][frequent[: spare + classes + 1]]
-        if len(often) < 2:
-            continue
         kind = mixed(often + np.uint64(level)) % np.uint64(classes)
         order = np.lexsort((often, kind))
         often, kind = often[order], kind[order]
@@ -112,9 +115,8 @@ def index_keys(tokens: np.ndarray, counts: np.ndarray, n: int, rules: Prefixes)
     return np.unique(np.concatenate(keys))
 
 
-def _token_sets(docs: DataFrame, id_col: str, text_col: str, size: int, rules: Prefixes) -> DataFrame:
-    """(row, block, id, n, prefix, digest, tokens) of every document, tokens in order of their hashes."""
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
+def _token_sets(rows: DataFrame, size: int, rules: Prefixes, whole: bool) -> DataFrame:
+    """(row, block, id, n, digest, tokens) of every row (id, text): the whole set or its first prefix, in order of the hashes."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, block, held = WordHashes(), 0, 0
@@ -134,24 +136,26 @@ def _token_sets(docs: DataFrame, id_col: str, text_col: str, size: int, rules: P
                         part.column(0),
                         pa.array(blocks, pa.int64()),
                         pa.array([len(s) for s in sets], pa.int32()),
-                        pa.array([rules.length(len(s)) for s in sets], pa.int32()),
                         pa.array([int(a).to_bytes(8, "little") + int(b).to_bytes(8, "little") for a, b in zip(digests[::2], digests[1::2], strict=True)], pa.binary()),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                        pa.array([(s if whole else s[: rules.length(len(s))]).tobytes() for s in sets], pa.binary()),
                     ],
-                    ["id", "block", "n", "prefix", "digest", "tokens"],
+                    ["id", "block", "n", "digest", "tokens"],
                 )
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(read, f"id {kind}, block long, n int, prefix int, digest binary, tokens binary")
+    found = rows.mapInArrow(read, f"id {kind}, block long, n int, digest binary, tokens binary")
     block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")
     return found.withColumns({"block": block, "row": F.monotonically_increasing_id()})
 
 
-def _index(sets: DataFrame, rules: Prefixes) -> DataFrame:
-    """(key, row, n) of all documents that may have a partner."""
-    total = sets.agg(F.sum("prefix")).first()[0] or 0
-    parts = parts_for(total)
-    prefixes = sets.where("n > 1").select("block", "row", "n", F.expr("substring(tokens, 1, 8 * prefix)").alias("tokens"))
+def _shared_tokens(sets: DataFrame, use: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """(key, row, n): what ``use`` makes of each document of ``sets`` (block, row, n, tokens).
+
+    It gets n, those tokens that other documents have too, and in how many
+    documents each of them is.
+    """
+    total = sets.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
+    parts = parts_for(total // 8)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def request(block: int, held: list[bytes]) -> pa.RecordBatch:
@@ -169,10 +173,10 @@ def _index(sets: DataFrame, rules: Prefixes) -> DataFrame:
         if held:
             yield request(now, held)
 
-    asked = prefixes.select("block", "tokens").mapInArrow(ask, "block long, terms binary, counts binary")
+    asked = sets.select("block", "tokens").mapInArrow(ask, "block long, terms binary, counts binary")
     answers = corpus_counts(asked, parts, least=2, fold=True).where("block >= 0")
 
-    def keys(table: pa.Table, answered: pa.Table) -> pa.Table:
+    def answer(table: pa.Table, answered: pa.Table) -> pa.Table:
         out, rows, sizes = [], [], []
         terms, totals = joined_counts(answered)
         if len(terms):
@@ -180,7 +184,7 @@ def _index(sets: DataFrame, rules: Prefixes) -> DataFrame:
                 own = folded(np.frombuffer(tokens, np.uint64), parts)
                 place = np.minimum(np.searchsorted(terms, own), len(terms) - 1)
                 shared = terms[place] == own
-                found = index_keys(own[shared], totals[place[shared]], n, rules)
+                found = use(n, own[shared], totals[place[shared]])
                 out.append(found)
                 rows.append((row, n))
                 sizes.append(len(found))
@@ -188,11 +192,32 @@ def _index(sets: DataFrame, rules: Prefixes) -> DataFrame:
         keys = np.concatenate([np.zeros(0, np.uint64), *out]).view(np.int64)
         return pa.table({"key": keys, "row": rows[:, 0], "n": rows[:, 1]})
 
-    return prefixes.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(keys, "key long, row long, n long")
+    held = sets.select("block", "row", "n", "tokens").groupBy("block")
+    return held.cogroup(answers.groupBy("block")).applyInArrow(answer, "key long, row long, n long")
+
+
+def _whole_sets(rows: DataFrame, nodes: DataFrame, size: int, rules: Prefixes) -> DataFrame:
+    """(block, row, n, tokens) of ``nodes`` (node, id, digest, n), read again from their texts.
+
+    A table of at most ``SLOTS`` rows with a bit for each id first passes over most
+    other texts where they are read.
+    """
+    h = F.xxhash64("id")
+    slot, bit = F.pmod(h, F.lit(SLOTS)).cast("int"), F.expr(f"shiftleft(1L, cast(pmod(shiftright(xxhash64(id), 40), 64) AS int))")
+    bits = nodes.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    few = rows.withColumn("slot", slot).join(F.broadcast(bits), "slot").where(F.col("bits").bitwiseAND(bit) != 0)
+    sets = _token_sets(few.select("id", "text"), size, rules, whole=True).select("digest", "n", "tokens")
+    found = sets.join(nodes.select(F.col("node").alias("row"), "digest", "n"), ["digest", "n"]).select("row", "n", "tokens")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = found.repartition(parts, "row").groupBy("row").agg(F.any_value("n").alias("n"), F.any_value("tokens").alias("tokens"))
+    return found.withColumn("block", F.spark_partition_id().cast("long"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole token sets reach the threshold."""
+    """Those of ``pairs`` (a, b) whose whole token sets reach the threshold.
+
+    ``sets`` stay where they are; only the sets of the pairs move.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,26 +229,46 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ones, others = (sets.select(F.col("row").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab")
+    others = others.join(pairs.select("b").distinct(), "b")
     return pairs.join(ones, "a").join(others, "b").select("a", "b", "a_tokens", "b_tokens").mapInArrow(compare, "a long, b long")
 
 
+def _parities(sets: DataFrame) -> DataFrame:
+    """(row, p0 ... p7): for each of 512 groups of tokens, whether the document has an odd number of them."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odd = np.zeros((len(batch), 512), np.uint8)
+            for i, tokens in enumerate(batch.column(1)):
+                odd[i] = np.bincount((np.frombuffer(tokens.as_py(), np.uint64) & np.uint64(511)).astype(np.int64), minlength=512) & 1
+            packed = np.packbits(odd, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(packed[:, i]) for i in range(8))], ["row", *(f"p{i}" for i in range(8))])
+
+    return sets.select("row", "tokens").mapInArrow(read, "row long, " + ", ".join(f"p{i} long" for i in range(8)))
+
+
 def _links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) over all links between the rows of ``keys`` (key, row, n)."""
     spark = keys.sparkSession
     open_keys = keys.withColumn("component", F.col("row"))
     links = groups = None
     for turn in range(ROUNDS + 1):
-        several = open_keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("row", F.lit(turn)), "row", "component", "n")).alias("lead"), F.min("component").alias("c1"), F.max("component").alias("c2"))
-        several = several.where("c1 <> c2").select("key", "lead")
+        drawn = [F.min(F.struct(F.xxhash64("row", F.lit(PARTNERS * turn + i)), "row", "component", "n")) for i in range(PARTNERS)]
+        several = open_keys.groupBy("key").agg(F.array(*drawn).alias("drawn"), F.min("component").alias("c1"), F.max("component").alias("c2"))
+        several = several.where("c1 <> c2").select("key", "drawn")
         open_keys = reliable_checkpoint(spark, open_keys.join(several, "key"))
         fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
         if turn < ROUNDS:
-            met = open_keys.select("row", "n", "component", F.col("lead.row").alias("other"), F.col("lead.n").alias("m"), F.col("lead.component").alias("its"))
-            met = met.where(f"component <> its AND {fits}").groupBy("row", "other").count()
-            pairs = met.groupBy("row").agg(F.max_by("other", F.struct("count", "other")).alias("b")).withColumnRenamed("row", "a")
+            met = open_keys.select("row", "n", "component", F.explode(F.array_distinct("drawn")).alias("its"))
+            met = met.select("row", "n", "component", F.col("its.row").alias("other"), F.col("its.n").alias("m"), F.col("its.component").alias("its"))
+            pairs = met.where(f"component <> its AND {fits}").select(F.col("row").alias("a"), F.col("other").alias("b")).distinct()
         else:
-            others = open_keys.select("key", F.col("row").alias("b"), F.col("n").alias("m"), F.col("component").alias("its"))
-            pairs = open_keys.join(others, "key").where(f"row < b AND component <> its AND {fits}").select(F.col("row").alias("a"), "b").distinct()
+            marked = reliable_checkpoint(spark, open_keys.select("key", "row", "n", "component").join(_parities(sets), "row"))
+            others = marked.toDF(*(c if c == "key" else f"{c}_2" for c in marked.columns))
+            apart = " + ".join(f"bit_count(p{i} ^ p{i}_2)" for i in range(8))  # unshared tokens at least
+            may = f"{100 + percent} * (n + n_2 - ({apart})) >= {2 * percent} * (n + n_2)"
+            met = marked.join(others, (marked["key"] == others["key"]) & F.expr(f"row < row_2 AND component <> component_2 AND {may}"))
+            pairs = met.select(F.col("row").alias("a"), F.col("row_2").alias("b")).distinct()
         found = reliable_checkpoint(spark, _linked(pairs, sets, percent))
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
@@ -236,12 +281,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per input row: id, n_shingles and component_id, the smallest id that links lead to."""
     spark = docs.sparkSession
     rules = Prefixes(percent)
-    sets = reliable_checkpoint(spark, _token_sets(docs, id_col, text_col, size, rules))
-    rows = sets.select("row", "id", "n", "digest")
-    nodes = rows.where("n > 0").groupBy("digest", "n").agg(F.min("row").alias("node"), F.min("id").alias("least"))
-    nodes = reliable_checkpoint(spark, nodes)
-    keys = _index(sets, rules).join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    groups = _links(reliable_checkpoint(spark, keys), sets, percent)
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
+    prefixes = reliable_checkpoint(spark, _token_sets(texts, size, rules, whole=False))
+    rows = prefixes.select("row", "id", "n", "digest")
+    nodes = rows.where("n > 0").groupBy("digest", "n").agg(F.min(F.struct("row", "id")).alias("first"), F.min("id").alias("least"))
+    nodes = reliable_checkpoint(spark, nodes.select("digest", "n", "first.*", "least").withColumnRenamed("row", "node"))
+
+    def partnered(n: int, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.zeros(int(len(tokens) >= rules.common(n)), np.uint64)
+
+    def keys(n: int, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return index_keys(tokens, counts, n, rules)
+
+    left = _shared_tokens(prefixes.where("n > 1"), partnered).select(F.col("row").alias("node"))
+    left = reliable_checkpoint(spark, nodes.join(left, "node", "left_semi"))
+    sets = reliable_checkpoint(spark, _whole_sets(texts, left, size, rules))
+    groups = _links(reliable_checkpoint(spark, _shared_tokens(sets, keys)), sets, percent)
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     named = named.select("digest", "n", "component").join(least, "component").select("digest", "n", "component_id")
