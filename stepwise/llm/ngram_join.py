@@ -39,7 +39,7 @@ from stepwise.operators.components import connected_components
 from stepwise.session import reliable_checkpoint
 
 #: Share of a document's tokens by which the first prefix is extended.
-EXTENSION = 0.1
+EXTENSION = 0.05
 #: Documents from which a token counts as frequent.
 FREQUENT = 64
 #: Tokens of the documents that ask for counts together.
@@ -250,16 +250,15 @@ def _parities(sets: DataFrame) -> DataFrame:
 def _links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) over all links between the rows of ``keys`` (key, row, n)."""
     spark = keys.sparkSession
-    open_keys = keys.withColumn("component", F.col("row"))
-    links = groups = None
+    open_keys, links, groups = keys.withColumn("component", F.col("row")), None, None
     for turn in range(ROUNDS + 1):
-        drawn = [F.min(F.struct(F.xxhash64("row", F.lit(PARTNERS * turn + i)), "row", "component", "n")) for i in range(PARTNERS)]
-        several = open_keys.groupBy("key").agg(F.array(*drawn).alias("drawn"), F.min("component").alias("c1"), F.max("component").alias("c2"))
-        several = several.where("c1 <> c2").select("key", "drawn")
-        open_keys = reliable_checkpoint(spark, open_keys.join(several, "key"))
+        ends = open_keys.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2")
+        open_keys = reliable_checkpoint(spark, open_keys.join(ends.select("key"), "key"))
         fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
         if turn < ROUNDS:
-            met = open_keys.select("row", "n", "component", F.explode(F.array_distinct("drawn")).alias("its"))
+            drawn = [F.min(F.struct(F.xxhash64("row", F.lit(PARTNERS * turn + i)), "row", "component", "n")) for i in range(PARTNERS)]
+            drawn = open_keys.groupBy("key").agg(F.array(*drawn).alias("drawn"))
+            met = open_keys.join(drawn, "key").select("row", "n", "component", F.explode(F.array_distinct("drawn")).alias("its"))
             met = met.select("row", "n", "component", F.col("its.row").alias("other"), F.col("its.n").alias("m"), F.col("its.component").alias("its"))
             pairs = met.where(f"component <> its AND {fits}").select(F.col("row").alias("a"), F.col("other").alias("b")).distinct()
         else:
@@ -269,7 +268,7 @@ def _links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             may = f"{100 + percent} * (n + n_2 - ({apart})) >= {2 * percent} * (n + n_2)"
             met = marked.join(others, (marked["key"] == others["key"]) & F.expr(f"row < row_2 AND component <> component_2 AND {may}"))
             pairs = met.select(F.col("row").alias("a"), F.col("row_2").alias("b")).distinct()
-        found = reliable_checkpoint(spark, _linked(pairs, sets, percent))
+        found = reliable_checkpoint(spark, _linked(reliable_checkpoint(spark, pairs), sets, percent))
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
         open_keys = open_keys.select("key", "row", "n").join(groups.withColumnRenamed("node", "row"), "row", "left")
