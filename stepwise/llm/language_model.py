@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stepwise.llm.words import WordHashes, corpus_counts, joined_counts, mixed, parts_for, split_words
-from stepwise.session import reliable_checkpoint
+from stepwise.session import reliable_checkpoint, stored_table
 
 CLASSES = 256
 #: Words that are classes of their own; class 0 is the end of a text.
@@ -251,10 +251,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     id_type = to_arrow_type(rows.schema["id"].dataType)
     kind = rows.schema["id"].dataType.simpleString()
     held = rows.mapInArrow(read, f"block long, id {kind}, score double, words binary, counts binary")
-    held = reliable_checkpoint(spark, held.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")))
+    held = stored_table(spark, held.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")), "words")
     asked = held.where("counts IS NOT NULL").select("block", F.col("words").alias("terms"), "counts")
     size = asked.agg(F.sum(F.octet_length("counts") / 4)).first()[0] or 0
-    answers = reliable_checkpoint(spark, corpus_counts(asked, parts_for(int(size))))
+    answers = stored_table(spark, corpus_counts(asked, parts_for(int(size))), "counts")
     distinct = sum((np.frombuffer(r.totals, np.int64) for r in answers.where("block < 0").toLocalIterator()), np.zeros(CLASSES, np.int64))
     total = int(seen.sum())
     whole = np.log10(total + SMOOTH * (distinct.sum() + 1))
