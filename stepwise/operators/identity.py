@@ -1,11 +1,7 @@
 """Identity stitching: devices linked through shared signed-in accounts.
 
-Devices and accounts form a bipartite graph. Components are found by
-min-label propagation: every device starts labelled with itself; each round
-gives every account the smallest label among its devices, then every device
-the smallest label among its accounts. Rounds repeat until no label changes,
-which takes about the graph's diameter. Each round's labels are checkpointed
-to cut the lineage, so a lost executor recomputes one round, not all.
+Each account links its devices to the smallest of them; connected components of
+these links are the persons, however long a chain of shared accounts is.
 """
 
 from __future__ import annotations
@@ -13,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepwise.operators.components import connected_components
 from stepwise.session import reliable_checkpoint
 
 
@@ -23,7 +20,7 @@ def device_account_edges(ev: DataFrame, users: DataFrame) -> DataFrame:
     return a.unionByName(b).distinct()
 
 
-def components(spark: SparkSession, ev: DataFrame, users: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(spark: SparkSession, ev: DataFrame, users: DataFrame) -> DataFrame:
     """(user_pseudo_id, person_id, devices, accounts) for every known device."""
     edges = reliable_checkpoint(spark, device_account_edges(ev, users))
     nodes = (
@@ -31,22 +28,10 @@ def components(spark: SparkSession, ev: DataFrame, users: DataFrame, max_rounds:
         .unionByName(users.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id"))
         .distinct()
     )
-    labels = reliable_checkpoint(spark, nodes.withColumn("label", F.col("user_pseudo_id")))
-    for _ in range(max_rounds):
-        account_label = edges.join(labels, "user_pseudo_id").groupBy("user_id").agg(F.min("label").alias("acct"))
-        offered = edges.join(account_label, "user_id").groupBy("user_pseudo_id").agg(F.min("acct").alias("offer"))
-        nxt = labels.join(offered, "user_pseudo_id", "left").select(
-            "user_pseudo_id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("moved"),
-        )
-        nxt = reliable_checkpoint(spark, nxt)
-        moved = nxt.where("moved").limit(1).count()
-        labels = nxt.select("user_pseudo_id", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
+    first = edges.groupBy("user_id").agg(F.min("user_pseudo_id").alias("b"))
+    groups = connected_components(edges.join(first, "user_id").select(F.col("user_pseudo_id").alias("a"), "b"))
+    labels = nodes.join(groups.toDF("user_pseudo_id", "label"), "user_pseudo_id", "left")
+    labels = reliable_checkpoint(spark, labels.withColumn("label", F.coalesce("label", "user_pseudo_id")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("devices"))
     accounts = edges.join(labels, "user_pseudo_id").groupBy("label").agg(F.count_distinct("user_id").alias("accounts"))
     out = labels.join(sizes, "label").join(accounts, "label", "left").fillna(0, subset=["accounts"])

@@ -26,6 +26,7 @@ Layout (``M`` is ``{count, users}``)::
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -231,22 +232,28 @@ def build_report(
 
 
 def write_snapshot(report: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the document as one UTF-8 JSON text file."""
-    report.coalesce(1).write.mode("overwrite").text(path)
+    """Add the document to ``path`` as one UTF-8 JSON text file in a folder of its own.
+
+    Readers take the newest complete one, so a failed run leaves the last good
+    report in place.
+    """
+    report.coalesce(1).write.text(f"{path}/run={time.time_ns()}")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The document with its declared schema; a malformed document raises."""
-    return spark.read.schema(DOCUMENT).option("mode", "FAILFAST").json(path)
+    """The newest document with its declared schema; none at all or a malformed one raises."""
+    docs = spark.read.schema(DOCUMENT).option("mode", "FAILFAST").json(path)
+    newest = docs.agg(F.max_by(F.struct(*docs.columns), F.col("_metadata.file_path")).alias("d"))
+    return newest.select(F.when(F.col("d").isNull(), F.raise_error(F.lit("no snapshot document"))).otherwise(F.col("d")).alias("d")).select("d.*")
 
 
 def funnel_rows(doc: DataFrame, period: str | None = None) -> DataFrame:
-    """The funnel section as rows (period, event_key, count, users); a missing section raises."""
+    """The funnel section as rows (period, event_key, count, users); a missing section or period raises."""
     funnel = F.when(F.col("funnel").isNull(), F.raise_error(F.lit("snapshot has no funnel section"))).otherwise(F.col("funnel"))
-    periods = doc.select(F.explode(funnel).alias("period", "events"))
     if period is not None:
-        periods = periods.where(F.col("period") == period)
-    rows = periods.select("period", F.explode("events").alias("event_key", "m"))
+        missing = F.raise_error(F.lit(f"snapshot has no period {period}"))
+        funnel = F.when(~F.map_contains_key(funnel, period), missing).otherwise(F.map_filter(funnel, lambda k, _: k == period))
+    rows = doc.select(F.explode(funnel).alias("period", "events")).select("period", F.explode("events").alias("event_key", "m"))
     return rows.select("period", "event_key", F.col("m.count").alias("count"), F.col("m.users").alias("users"))
 
 

@@ -37,3 +37,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for this run's outputs."""
     root = checkpoint_root(spark)
     return os.path.join(root, "stepwise", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored_table(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a compressed table under the shared checkpoint root and read it back."""
+    path = scratch_folder(spark, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

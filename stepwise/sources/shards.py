@@ -3,21 +3,23 @@
 ``scan_shards`` reads a range of shards as one table and exposes the shard
 as a date; the range is pushed down as literal string bounds.
 
-``ingest_shards`` loads the raw export into a Parquet table partitioned by
-``shard_date``. Writes use dynamic partition overwrite, so loading a shard
-again replaces exactly that partition and never appends; Spark's commit
-protocol stages files and moves whole partitions only when the job
-commits, so a stopped load leaves no partial partition behind. Rows whose
-shard or event day is not a valid ``YYYYMMDD`` date go to a quarantine
-table, partitioned by the raw shard key, instead.
+``ingest_shards`` loads the raw export into a Parquet table partitioned by load
+and ``shard_date``. Nothing is overwritten: a load writes its rows, then the list
+of shards it covered, and readers take each shard from the last load that lists
+it. So a shard loaded again replaces what it held before, in the table and in
+the quarantine, even if none of its rows is valid now; a load that stops half-way
+is never seen. Rows whose shard or event day is not a valid ``YYYYMMDD`` date go
+to the quarantine table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stepwise.functions.dates import parse_day
 from stepwise.operators.periods import shard_between
@@ -38,32 +40,36 @@ def typed_events(ev: DataFrame) -> DataFrame:
 
 
 def ingest_shards(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write valid rows partitioned by shard date and malformed ones to quarantine.
+    """Write valid rows and malformed ones of every shard in ``raw``.
 
-    Only the partitions present in ``raw`` are replaced, both in the table
-    and in the quarantine.
+    A shard is written by as many tasks as its size asks for.
     """
+    load = f"load={time.time_ns()}"
     typed = typed_events(raw)
-    valid = typed.where(F.col("shard_date").isNotNull() & F.col("event_day").isNotNull())
-    (
-        valid.select(*TYPED_COLUMNS)
-        .repartition("shard_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard_date")
-        .parquet(table_path)
-    )
-    bad = typed.where(F.col("shard_date").isNull() | F.col("event_day").isNull())
+    good = F.col("shard_date").isNotNull() & F.col("event_day").isNotNull()
+    valid = typed.where(good).select(*TYPED_COLUMNS).hint("rebalance", "shard_date")
+    valid.write.partitionBy("shard_date").parquet(f"{table_path}/{load}")
     reason = F.when(F.col("shard_date").isNull(), F.lit("bad_shard_day")).otherwise(F.lit("bad_event_date"))
-    (
-        bad.select(*raw.columns, reason.alias("reason"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard_day")
-        .parquet(quarantine_path)
-    )
+    typed.where(~good).select(*raw.columns, reason.alias("reason")).write.parquet(f"{quarantine_path}/{load}")
+    raw.select("shard_day").distinct().write.parquet(f"{table_path}_loads/{load}")
+
+
+def _current(spark: SparkSession, table_path: str) -> DataFrame:
+    """(shard_day, load): the last load of each shard."""
+    loads = spark.read.schema("shard_day string, load long").parquet(f"{table_path}_loads")
+    return loads.groupBy("shard_day").agg(F.max("load").alias("load"))
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The ingested table with the declared column order."""
-    return spark.read.parquet(table_path).select(*TYPED_COLUMNS)
+    kinds = {f.name: f.dataType.simpleString() for f in APP_EVENTS.fields} | {"shard_date": "date", "event_day": "date"}
+    rows = spark.read.schema(", ".join(f"{c} {kinds[c]}" for c in TYPED_COLUMNS) + ", load long").parquet(table_path)
+    current = _current(spark, table_path).select(parse_day("shard_day").alias("shard_date"), "load")
+    return rows.join(current, ["shard_date", "load"], "left_semi").select(*TYPED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
+    """The malformed rows of the last load of each shard, with the reason."""
+    rows = spark.read.schema(T.StructType([*APP_EVENTS.fields, T.StructField("reason", T.StringType()), T.StructField("load", T.LongType())])).parquet(quarantine_path)
+    current = _current(spark, table_path).withColumnsRenamed({"shard_day": "day", "load": "last"})
+    return rows.join(current, rows["shard_day"].eqNullSafe(current["day"]) & (rows["load"] == current["last"]), "left_semi").drop("load")

@@ -1,12 +1,10 @@
 """Live funnel counters over the event export read as a stream.
 
-Distinct devices cannot be counted by a streaming aggregate directly, so
-the stateful aggregation keeps one row per (time bucket, key, device) with
-its event count, under an event-time watermark. In update mode every
-micro-batch emits the rows it changed; each batch lands in its own folder
-and the final reader keeps the latest value per key and counts devices.
-The watermark bounds the state: rows later than the allowed lateness are
-dropped by Spark, and the state of closed buckets is evicted.
+Every micro-batch is reduced to one row per (time bucket, key, device) and lands
+in a folder of its own; the final reader adds up events and counts devices over
+all of them. There is no watermark and no state: rows count however late they
+arrive and in whatever order shards land, and a batch that runs again replaces
+its own folder.
 """
 
 from __future__ import annotations
@@ -39,71 +37,50 @@ def file_stream(spark: SparkSession, schema, source: str, files_per_batch: int)
     return reader.parquet(source)
 
 
-def _run(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool):
+def _run(rows: DataFrame, out_dir: str, checkpoint: str, available_now: bool):
+    """Lands the number of equal ``rows`` of each micro-batch as ``events``."""
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch_id={batch_id}")
-        )
+        counts = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("events"))
+        counts.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.outputMode("append").foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The last emitted value of each key (update mode re-emits a key whenever it changes)."""
-    staged = spark.read.parquet(out_dir)
-    rest = [c for c in staged.columns if c not in keys and c != "batch_id"]
-    last = F.max(F.struct("batch_id", *rest)).alias("u")
-    return staged.groupBy(*keys).agg(last).select(*keys, *[F.col(f"u.{c}").alias(c) for c in rest])
+def _totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """Events and distinct devices of each key over all batches."""
+    devices = spark.read.parquet(out_dir).groupBy(*keys, "user_pseudo_id").agg(F.sum("events").alias("events"))
+    return devices.groupBy(*keys).agg(
+        F.sum("events").cast("long").alias("events"),
+        F.count_if(F.col("user_pseudo_id").isNotNull()).alias("users"),
+    )
 
 
-def start_step_counts(
-    stream: DataFrame, spec: FunnelSpec, out_dir: str, checkpoint: str, lateness: str = "3 days", available_now: bool = True
-):
-    """Per event day, step and device: events so far; rows up to ``lateness`` late are admitted."""
+def start_step_counts(stream: DataFrame, spec: FunnelSpec, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Events per event day, step and device."""
     rows = stream.where(F.col("event_name").isin(spec.step_names())).select(
-        ntz_to_instant(parse_day("event_date").cast("timestamp_ntz")).alias("day_ts"),
-        spec.step_no().alias("step_no"),
-        "user_pseudo_id",
+        parse_day("event_date").alias("event_day"), spec.step_no().alias("step_no"), "user_pseudo_id"
     )
-    agg = rows.withWatermark("day_ts", lateness).groupBy("day_ts", "step_no", "user_pseudo_id").agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    return _run(agg, out_dir, checkpoint, available_now)
+    return _run(rows, out_dir, checkpoint, available_now)
 
 
 def final_step_counts(spark: SparkSession, out_dir: str, spec: FunnelSpec) -> DataFrame:
-    latest = _latest(spark, out_dir, ["day_ts", "step_no", "user_pseudo_id"])
-    counts = latest.groupBy("day_ts", "step_no").agg(
-        F.sum("events").cast("long").alias("events"),
-        F.count_if(F.col("user_pseudo_id").isNotNull()).alias("users"),
-    )
-    return counts.select(
-        F.to_date(instant_to_ntz("day_ts")).alias("event_day"), "step_no", spec.step_label().alias("step"), "events", "users"
-    )
+    counts = _totals(spark, out_dir, ["event_day", "step_no"]).where(F.col("event_day").isNotNull())
+    return counts.select("event_day", "step_no", spec.step_label().alias("step"), "events", "users")
 
 
-def start_exposure_windows(
-    stream: DataFrame, spec: FunnelSpec, out_dir: str, checkpoint: str, lateness: str = "3 days", available_now: bool = True
-):
-    """Per 10-minute window of event time and device: exposure events so far."""
+def start_exposure_windows(stream: DataFrame, spec: FunnelSpec, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Exposure events per 10-minute window of event time and device."""
     rows = stream.where(F.col("event_name").isin(spec.step_names_of(1))).select(
-        ntz_to_instant("event_timestamp").alias("ts"), "user_pseudo_id"
-    )
-    agg = rows.withWatermark("ts", lateness).groupBy(F.window("ts", "10 minutes"), "user_pseudo_id").agg(
-        F.count(F.lit(1)).alias("events")
+        F.window(ntz_to_instant("event_timestamp"), "10 minutes").alias("w"), "user_pseudo_id"
     )
-    agg = agg.select(F.col("window.start").alias("w_start"), F.col("window.end").alias("w_end"), "user_pseudo_id", "events")
-    return _run(agg, out_dir, checkpoint, available_now)
+    rows = rows.select(F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"), "user_pseudo_id")
+    return _run(rows, out_dir, checkpoint, available_now)
 
 
 def final_exposure_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = _latest(spark, out_dir, ["w_start", "user_pseudo_id"])
-    counts = latest.groupBy("w_start", "w_end").agg(
-        F.sum("events").cast("long").alias("events"),
-        F.count_if(F.col("user_pseudo_id").isNotNull()).alias("users"),
-    )
-    return counts.select(
+    return _totals(spark, out_dir, ["w_start", "w_end"]).select(
         instant_to_ntz("w_start").alias("window_start"), instant_to_ntz("w_end").alias("window_end"), "events", "users"
     )

@@ -60,17 +60,18 @@ def _non_empty_string(v: Column, path: str) -> Column:
 def parse_hits(hits: DataFrame) -> DataFrame:
     """Hits with ``reason`` (NULL when valid) and the parsed event fields."""
     body = F.col("body")
-    v = F.try_parse_json(body)
-    kind = F.schema_of_variant(v)
-    is_object = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
-    # The variant parser stops after the first complete value; anything after
-    # an object's closing brace makes the body invalid JSON.
-    trailing = is_object & ~F.rtrim(body).endswith("}")
+    # The parser stops after the first complete value; as the first of exactly two
+    # elements, the body must be one whole value.
+    hits.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == "end") & _field(pair, "$[2]").isNull()
+    v = F.when(whole, _field(pair, "$[0]"))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     ts_kind = _kind(v, "$.event_timestamp_us")
     ts_us = F.try_variant_get(v, "$.event_timestamp_us", "bigint")
     good_ts = F.coalesce(_is_integer(ts_kind) & (ts_us >= MIN_EVENT_MICROS), F.lit(False))
     reason = (
-        F.when(v.isNull() | trailing, F.lit("not_json"))
+        F.when(v.isNull(), F.lit("not_json"))
         .when(~is_object, F.lit("not_object"))
         .when(~_non_empty_string(v, "$.client_event_id"), F.lit("no_client_event_id"))
         .when(~_non_empty_string(v, "$.event_name"), F.lit("no_event_name"))

@@ -71,7 +71,7 @@ def test_step_counts_ignore_row_order_and_partitioning(spark, sf001, parts, seed
 
 
 def test_sharded_stream_admits_late_rows(spark, sf001, scratch):
-    """One shard per file, four files per micro-batch, in shard order: late rows still count."""
+    """One shard per file and micro-batch, in a shuffled order: rows count however late they come."""
     from stepwise.streaming import counters
 
     src = os.path.join(scratch, "shards")
@@ -80,13 +80,13 @@ def test_sharded_stream_admits_late_rows(spark, sf001, scratch):
     staged = os.path.join(scratch, "staged")
     raw.repartition(1, "shard_day").write.partitionBy("shard_day").parquet(staged)
     os.makedirs(src)
-    for i, day in enumerate(days):
+    for i, day in enumerate(sorted(days, key=lambda d: d[::-1])):
         (f,) = [x for x in os.listdir(os.path.join(staged, f"shard_day={day}")) if x.endswith(".parquet")]
         target = os.path.join(src, f"{i:03d}.parquet")
         os.link(os.path.join(staged, f"shard_day={day}", f), target)
         os.utime(target, ns=(1_700_000_000_000_000_000 + i * 10**9,) * 2)
     spec = jobs.funnel_spec(spark, sf001)
-    stream = counters.file_stream(spark, raw.drop("shard_day").schema, src, 4)
+    stream = counters.file_stream(spark, raw.drop("shard_day").schema, src, 1)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     counters.start_step_counts(stream.withColumn("shard_day", F.lit("x")), spec, out, ck).awaitTermination()
     got = counters.final_step_counts(spark, out, spec)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stepwise import jobs
 from stepwise.plans.report import funnel_rows, read_snapshot, write_snapshot
 from stepwise.sources import tables
-from stepwise.sources.shards import ingest_shards, read_ingested
+from stepwise.sources.shards import ingest_shards, read_ingested, read_quarantine
 from stepwise.streaming import counters, hits
 from tests.compare import rows_of_spark
 
@@ -50,6 +50,45 @@ def test_ingest_quarantines_bad_dates(spark, sf001, scratch):
     assert reasons == {"bad_shard_day": 5, "bad_event_date": 5}
 
 
+def test_shards_loaded_again_replace_rows_and_quarantine(spark, sf001, scratch):
+    """One shard comes back with bad rows only, one (bad before) comes back clean; the bad dates are made up."""
+    raw = tables.app_events(spark, sf001)
+    one, two = (raw.where(F.col("shard_day") == d).limit(4) for d in ("20270101", "20270102"))
+    target, quarantine = os.path.join(scratch, "events"), os.path.join(scratch, "quarantine")
+    ingest_shards(one.unionByName(two.withColumn("event_date", F.lit("x"))), target, quarantine)
+    ingest_shards(one.withColumn("event_date", F.lit("x")).unionByName(two), target, quarantine)
+    assert {r.shard_date for r in read_ingested(spark, target).collect()} == {dt.date(2027, 1, 2)}
+    assert [r.shard_day for r in read_quarantine(spark, target, quarantine).collect()] == ["20270101"] * 4
+
+
+def test_failed_refresh_keeps_the_last_report(spark, sf001, scratch):
+    path = os.path.join(scratch, "report")
+    write_snapshot(spark.createDataFrame([('{"update_time": "old", "funnel": {"d1": {}}}',)], "document string"), path)
+    with pytest.raises(Exception):
+        write_snapshot(spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("string").alias("document")), path)
+    assert read_snapshot(spark, path).first().update_time == "old"
+    write_snapshot(spark.createDataFrame([('{"update_time": "new", "funnel": {"d1": {}}}',)], "document string"), path)
+    assert read_snapshot(spark, path).first().update_time == "new"
+    with pytest.raises(Exception, match="no period d9"):
+        funnel_rows(read_snapshot(spark, path), "d9").collect()
+    nothing = os.path.join(scratch, "nothing")
+    os.makedirs(nothing)
+    open(os.path.join(nothing, "part-0.json"), "w").close()
+    with pytest.raises(Exception, match="no snapshot"):
+        read_snapshot(spark, nothing).collect()
+
+
+def test_hit_bodies_are_one_whole_object(spark):
+    """All bodies are made up for the test."""
+    good = '{"client_event_id":"a","event_name":"n","event_timestamp_us":1800000000000000}'
+    bodies = {good: None, good + "\n": None, "\t" + good + " \t": None, good[:-1] + ',"platform":"x","platform":"y"}': None}
+    bodies |= {good + good: "not_json", good + " }": "not_json", "[1] x": "not_json", good + ",1": "not_json", good + ',"end"': "not_json", "": "not_json"}
+    bodies |= {"null": "not_object", "[]": "not_object", "{}": "no_client_event_id", good[:-1]: "not_json"}
+    rows = spark.createDataFrame([(i, None, "s", b) for i, b in enumerate(bodies)], "hit_id long, received_ts timestamp_ntz, stream_id string, body string")
+    got = {r.hit_id: r.reason for r in hits.parse_hits(rows).collect()}
+    assert got == dict(enumerate(bodies.values()))
+
+
 def test_snapshot_round_trip(spark, sf001, scratch):
     path = os.path.join(scratch, "report")
     write_snapshot(jobs.dashboard_report(spark, sf001), path)
