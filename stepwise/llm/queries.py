@@ -65,7 +65,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as a WARC record, written to archives and read back from them."""
-    found = read_records(write_archives(_table(spark, tables_dir, "pages")))
+    found = read_records(write_archives(_table(spark, tables_dir, "pages")), payloads=False)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwise.session import reliable_checkpoint, scratch_folder
+from stepwise.session import reliable_checkpoint, scratch_folder, stored_table
 
 #: Numbers of the seekable format: the skippable frame that holds the table, and the mark at its end.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -141,6 +141,7 @@ def write_archives(
     rows = pages.select(pages[id_col].cast("long").alias("id"), pages[url_col].cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload").cast("long")})
     groups = rows.where(F.col("size") >= revisit_from).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    groups = stored_table(spark, groups.select("digest", "first"), "repeated-payloads")  # its size tells Spark whether payloads must be shuffled
     groups = groups.select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     rows = rows.withColumn("salt", F.pmod(F.xxhash64("id", "url"), F.lit(SALTS)).cast("int")).join(groups, ["digest", "salt"], "left")
     refers = F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
@@ -168,11 +169,12 @@ def write_archives(
     return reliable_checkpoint(spark, chosen.mapInArrow(write, _INDEX))
 
 
-def read_records(index: DataFrame) -> DataFrame:
+def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     """The records that ``index`` names: page_id, record_type, payload_digest, payload_bytes, refers_to, payload.
 
     Each frame is read and unpacked once while its records stand together. The
-    digest of a response is computed from the payload that was read.
+    digest of a response is computed from the payload that was read. Without
+    ``payloads`` that column is NULL, and contents stay in the reading task.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +195,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 refers = int(fields["WARC-Refers-To"].strip("<>").rpartition(":")[2]) if revisit else None
                 size = int(found["http"]["Content-Length"]) if revisit else len(found["payload"])
                 name = fields["WARC-Record-ID"].strip("<>").rpartition(":")[2]
-                out.append((int(name) if name else None, fields["WARC-Type"], digest, size, refers, None if revisit else found["payload"]))
+                out.append((int(name) if name else None, fields["WARC-Type"], digest, size, refers, found["payload"] if payloads and not revisit else None))
                 if len(out) == 500:
                     yield _batch(out)
                     out = []
