@@ -7,10 +7,9 @@ rank is found in two passes instead:
 
 1. one aggregation gives n and approximate quantiles just below and above p
    (rank error at most n / ``accuracy``, far inside the bracket ``eps``);
-2. values below the lower bracket are counted, and only the values inside
-   the bracket (about ``2 * eps * n``) are ranked exactly.
-
-Groups smaller than ``small`` values are ranked whole.
+2. values below the lower bracket are counted together, values inside it
+   (about ``2 * eps * n``) once for each distinct value, and the running sum
+   of these counts gives the value at the rank. Ties therefore cost nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ def nearest_rank(
     probs: dict[str, float],
     eps: float = 0.002,
     accuracy: int = 100_000,
-    small: int = 2_000,
 ) -> DataFrame:
     """Per group: ``n`` and one column per name in ``probs`` with the exact nearest-rank value."""
     names = list(probs)
@@ -42,19 +40,14 @@ def nearest_rank(
     vals = df.where(F.col(value).isNotNull()).join(stats, keys).select(
         *keys, F.col(value).alias("v"), "n", "bracket", F.explode(wanted).alias("w")
     )
-    whole = F.col("n") < small
     lo, hi = F.col("bracket")[F.col("w.i") * 2], F.col("bracket")[F.col("w.i") * 2 + 1]
-    tagged = vals.select(
+    counts = vals.where(F.col("v") <= hi).groupBy(
         *keys,
         F.col("w.q").alias("q"),
-        "v",
         F.ceil(F.col("w.p") * F.col("n")).cast("long").alias("k"),
-        (~whole & (F.col("v") < lo)).alias("below"),
-        (whole | F.col("v").between(lo, hi)).alias("inside"),
-    ).where(F.col("below") | F.col("inside"))
-    below = tagged.groupBy(*keys, "q").agg(F.count_if("below").alias("below_n"))
-    inside = tagged.where("inside").join(below, [*keys, "q"])
-    w = Window.partitionBy(*keys, "q").orderBy("v")
-    picked = inside.withColumn("r", F.row_number().over(w)).where(F.col("r") == F.col("k") - F.col("below_n"))
-    wide = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == n, F.col("v"))).alias(n) for n in names])
+        F.when(F.col("v") >= lo, F.col("v")).alias("v"),  # NULL stands for all values below
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    w = Window.partitionBy(*keys, "q").orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = counts.withColumn("upto", F.sum("copies").over(w)).where(F.col("upto") >= F.col("k"))
+    wide = picked.groupBy(*keys).agg(*[F.min(F.when(F.col("q") == n, F.col("v"))).alias(n) for n in names])
     return stats.select(*keys, "n").join(wide, keys, "left")

@@ -15,6 +15,7 @@ with those inside the hours instead of joined back to the rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,33 +56,25 @@ def session_summary(ev: DataFrame, spec: FunnelSpec) -> DataFrame:
 def inactivity_sessions(ev: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions split at gaps over ``gap_minutes``, numbered per device in time order.
 
-    Rows are ordered only inside (device, hour) partitions, where gaps over
-    the limit cut each hour into pieces. A piece is one row per (device,
-    hour, cut), and a gap over 30 minutes fits at most once in an hour, so a
-    device has at most about two pieces per active hour however many rows it
-    sends. The pieces are then ordered per device: a piece opens a session
-    when the gap from the previous piece's last row exceeds the limit. The
-    final per-session aggregate reuses that per-device partitioning.
+    Rows are first summed up in clock slots as long as the limit: no gap over
+    the limit fits between two rows of one slot, so rows are never ordered and
+    a busy device is combined before the shuffle. The slots are then ordered
+    per device: one opens a session when the gap from the previous slot's last
+    row exceeds the limit. The final per-session aggregate reuses that
+    per-device partitioning.
     """
     limit = gap_minutes * 60 * 1_000_000
-    rows = ev.where(F.col("user_pseudo_id").isNotNull()).select(
-        "user_pseudo_id", "event_timestamp", bucket_of("event_timestamp").alias("bucket")
-    )
-    inside = Window.partitionBy("user_pseudo_id", "bucket").orderBy("event_timestamp")
-    prev = F.lag("event_timestamp").over(inside)
-    cut = F.coalesce(micros_between(prev, F.col("event_timestamp")) > limit, F.lit(False))
-    cuts = rows.withColumn("cut", cut.cast("int"))
-    cuts = cuts.withColumn("piece", F.sum("cut").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = cuts.groupBy("user_pseudo_id", "bucket", "piece").agg(
+    micros = micros_between(F.lit(dt.datetime(1970, 1, 1)), "event_timestamp")
+    slots = ev.where(F.col("user_pseudo_id").isNotNull()).groupBy("user_pseudo_id", (micros - F.pmod(micros, F.lit(limit))).alias("slot")).agg(
         F.min("event_timestamp").alias("first_ts"),
         F.max("event_timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("events"),
     )
-    by_device = Window.partitionBy("user_pseudo_id").orderBy("bucket", "piece")
+    by_device = Window.partitionBy("user_pseudo_id").orderBy("slot")
     before = F.lag("last_ts").over(by_device)
     opens = (before.isNull() | (micros_between(before, F.col("first_ts")) > limit)).cast("int")
-    pieces = pieces.withColumn("opens", opens)
-    numbered = pieces.withColumn(
+    slots = slots.withColumn("opens", opens)
+    numbered = slots.withColumn(
         "session_no",
         F.sum("opens").over(by_device.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
     )
@@ -243,37 +236,31 @@ def ordered_device_funnel(
 def first_exposure_to_save(ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:
     """Per period and device: seconds from its first exposure to its first save at or after it.
 
-    The first save at or after the first exposure ``t0`` is either a save in
-    ``t0``'s hour at or after that hour's first exposure, or the earliest save
-    of a later hour. Both come from one summary row per (period, device,
-    hour), so rows are only grouped inside a device-hour and no row is joined
-    to a per-device table; the per-device step runs over hour summaries.
+    Each device's hours are summed up as their first exposure and first save.
+    The answer is the earliest first save of an hour at or after the first
+    exposure ``t0``, unless ``t0``'s own hour also has a save before ``t0``: only
+    then are single saves looked at, those of that one hour.
     """
     exposure_names, save_names = spec.step_names_of(1), spec.step_names_of(4)
     names = list(dict.fromkeys([*exposure_names, *save_names]))
     ts = F.col("event_timestamp")
-    rows = in_periods(ev, periods, names).where(F.col("user_pseudo_id").isNotNull()).select(
-        "period",
-        "user_pseudo_id",
-        "event_timestamp",
-        F.col("event_name").isin(exposure_names).alias("exposure"),
-        F.col("event_name").isin(save_names).alias("save"),
-        bucket_of("event_timestamp").alias("bucket"),
-    )
-    in_hour = Window.partitionBy("period", "user_pseudo_id", "bucket")
-    rows = rows.withColumn("hour_t0", F.min(F.when(F.col("exposure"), ts)).over(in_hour))
-    hours = rows.groupBy("period", "user_pseudo_id", "bucket").agg(
-        F.min("hour_t0").alias("hour_t0"),
-        F.min(F.when(F.col("save"), ts)).alias("first_save"),
-        F.min(F.when(F.col("save") & (ts >= F.col("hour_t0")), ts)).alias("save_after_t0"),
+    keys = ["period", "user_pseudo_id"]
+
+    def first_of(events: list[str]) -> Column:
+        return F.min(F.when(F.col("event_name").isin(events), ts))
+
+    rows = in_periods(ev, periods, names).where(F.col("user_pseudo_id").isNotNull())
+    hours = rows.groupBy(*keys, bucket_of("event_timestamp").alias("bucket")).agg(
+        first_of(exposure_names).alias("exposed"), first_of(save_names).alias("saved")
     )
-    t0 = F.min("hour_t0").over(Window.partitionBy("period", "user_pseudo_id"))
-    hours = hours.withColumn("t0", t0)
-    t0_hour = F.date_trunc("hour", F.col("t0"))
-    candidate = F.when(F.col("bucket") == t0_hour, F.col("save_after_t0")).when(F.col("bucket") > t0_hour, F.col("first_save"))
-    t1 = hours.groupBy("period", "user_pseudo_id").agg(F.min("t0").alias("t0"), F.min(candidate).alias("t1"))
-    t1 = t1.where(F.col("t1").isNotNull())
-    return t1.select("period", "user_pseudo_id", (micros_between("t0", "t1") / 1e6).alias("seconds"))
+    t0 = F.min("exposed").over(Window.partitionBy(*keys))
+    hours = hours.withColumn("t0", t0).where(F.col("saved").isNotNull() & (F.col("bucket") >= F.date_trunc("hour", "t0")))
+    plain = hours.where(F.col("saved") >= F.col("t0")).select(*keys, "t0", F.col("saved").alias("t1"))
+    split = hours.where(F.col("saved") < F.col("t0")).select(*keys, "bucket", "t0")
+    saves = in_periods(ev, periods, save_names).select(*keys, bucket_of("event_timestamp").alias("bucket"), "event_timestamp")
+    inside = saves.join(split, [*keys, "bucket"]).where(ts >= F.col("t0")).select(*keys, "t0", ts.alias("t1"))
+    first = plain.unionByName(inside).groupBy(*keys).agg(F.min("t0").alias("t0"), F.min("t1").alias("t1"))
+    return first.select(*keys, (micros_between("t0", "t1") / 1e6).alias("seconds"))
 
 
 def device_gaps(ev: DataFrame) -> DataFrame:

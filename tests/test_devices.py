@@ -140,3 +140,14 @@ def test_first_save_after_exposure_matches_brute_force(spark):
             want[dev] = (min(later) - t0).total_seconds()
     assert got == want
     assert got["a"] == 1200.0 and got["b"] == 6000.0 and got["d"] == 0.0 and got["e"] == 1.0 and "c" not in got
+
+
+def test_percentiles_of_heavily_tied_and_small_groups(spark):
+    """Made-up values: a third of a large group is one value, and groups of one to three values."""
+    from stepwise.operators.quantiles import nearest_rank
+
+    groups = {"tied": [7.0] * 3000 + [float(k % 900) for k in range(6000)], "one": [4.0], "three": [3.0, 1.0, 2.0]}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    for r in nearest_rank(rows, ["g"], "v", {"p50": 0.5, "p90": 0.9}).collect():
+        values = sorted(groups[r["g"]])
+        assert (r["n"], r["p50"], r["p90"]) == (len(values), *(values[-(-len(values) * p // 10) - 1] for p in (5, 9)))
