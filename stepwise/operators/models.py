@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwise.functions.dates import parse_day
+from stepwise.functions.dates import parse_day, shard_key
 from stepwise.spec import FunnelSpec
 
 FEATURE_ROLES = ("exposure", "add", "preview", "save", "use", "back", "manual_select", "save_description", "upgrade_click", "paid")
@@ -84,16 +84,27 @@ def fit_and_score(train: DataFrame, score: DataFrame, label: str = "label") -> D
 
 
 def upgrade_examples(ev: DataFrame, spec: FunnelSpec, horizon_days: int = 7) -> DataFrame:
-    """One example per device and day with an upgrade click; label = paid within ``horizon_days``."""
+    """One example per device and day with an upgrade click; label = paid within ``horizon_days``.
+
+    Payments are reduced to the first and last of each device and day, and each
+    click meets the days of its outcome window. Only the ends of that window cut
+    a day, so the first and last payment of a day decide for all of it.
+    """
     known = ev.where(F.col("user_pseudo_id").isNotNull())
     clicks = known.where(F.col("event_name").isin(spec.names("upgrade_click"))).groupBy(
         "user_pseudo_id", parse_day("event_date").alias("ref_day")
     ).agg(F.min("event_timestamp").alias("click_ts"))
     clicks = clicks.where(F.col("ref_day").isNotNull())
-    paid = known.where(F.col("event_name").isin(spec.names("paid"))).select("user_pseudo_id", F.col("event_timestamp").alias("paid_ts"))
-    within = (F.col("paid_ts") >= F.col("click_ts")) & (F.col("paid_ts") <= F.col("click_ts") + F.expr(f"INTERVAL {horizon_days} DAYS"))
-    paid_after = clicks.join(paid, "user_pseudo_id").where(within).select("user_pseudo_id", "ref_day").distinct()
-    return clicks.join(paid_after.withColumn("paid", F.lit(1.0)), ["user_pseudo_id", "ref_day"], "left").fillna(0.0, subset=["paid"])
+    paid = known.where(F.col("event_name").isin(spec.names("paid"))).groupBy(
+        "user_pseudo_id", F.to_date("event_timestamp").alias("day")
+    ).agg(F.min("event_timestamp").alias("first_paid"), F.max("event_timestamp").alias("last_paid"))
+    first_day = F.to_date("click_ts")
+    spread = clicks.select("*", F.explode_outer(F.sequence(first_day, F.date_add(first_day, horizon_days))).alias("day"))
+    until = F.col("click_ts") + F.expr(f"INTERVAL {horizon_days} DAYS")
+    within = (F.col("last_paid") >= F.col("click_ts")) & (F.col("first_paid") <= until)
+    return spread.join(paid, ["user_pseudo_id", "day"], "left").groupBy("user_pseudo_id", "ref_day", "click_ts").agg(
+        F.max(F.when(within, 1.0).otherwise(0.0)).alias("paid")
+    )
 
 
 def upgrade_propensity(ev: DataFrame, spec: FunnelSpec, as_of: dt.date, horizon_days: int = 7, back_days: int = 7) -> DataFrame:
@@ -128,9 +139,10 @@ def churn_risk(ev: DataFrame, users: DataFrame, spec: FunnelSpec, as_of: dt.date
     were inactive in the last ``days`` days. Features are the window's
     activity plus the device's age since first touch.
     """
+    train_start = as_of - dt.timedelta(days=2 * days)
+    ev = ev.where(F.col("shard_day") >= shard_key(train_start))  # late rows sit in later shards, never in earlier ones
     rows = ev.where(F.col("user_pseudo_id").isNotNull()).withColumn("day", parse_day("event_date"))
     dd = device_days(ev, spec)
-    train_start = as_of - dt.timedelta(days=2 * days)
     score_start = as_of - dt.timedelta(days=days)
     later = rows.where(F.col("day").between(F.lit(score_start), F.lit(as_of - dt.timedelta(days=1)))).select("user_pseudo_id").distinct()
     train = churn_examples(ev, train_start, days).join(later.withColumn("back", F.lit(1.0)), "user_pseudo_id", "left")

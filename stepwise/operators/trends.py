@@ -50,6 +50,13 @@ def trend_percent(trend_rows: DataFrame, spec: FunnelSpec) -> DataFrame:
     return trend_rows.withColumn("pct", pct_up("users", F.coalesce(base, F.lit(0)), 2))
 
 
+def daily_users_of_step(ev: DataFrame, spec: FunnelSpec, step_no: int) -> DataFrame:
+    """(event_day, users) of one step for every event day with a funnel event, from one scan."""
+    rows = ev.where(F.col("event_name").isin(spec.step_names())).withColumn("event_day", parse_day("event_date"))
+    device = F.when(F.col("event_name").isin(spec.step_names_of(step_no)), F.col("user_pseudo_id"))
+    return rows.where(F.col("event_day").isNotNull()).groupBy("event_day").agg(F.count_distinct(device).alias("users"))
+
+
 def daily_step_counts(ev: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Events and users of every step for every event day with a funnel event, zero-filled."""
     rows = ev.where(F.col("event_name").isin(spec.step_names())).withColumn("event_day", parse_day("event_date"))
