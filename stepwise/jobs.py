@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +50,6 @@ def _stamp(spark: SparkSession, tables_dir: str, name: str) -> tuple:
 
 
 _LOOKUPS: dict[tuple, object] = {}
-_SHARD_DIR = re.compile(r"/shard_day=([0-9]{8})/")
-
-
-def _parse_key(key: str) -> dt.date | None:
-    try:
-        return dt.datetime.strptime(key, "%Y%m%d").date()
-    except ValueError:
-        return None
 
 
 def _cached(key: tuple, compute):
@@ -73,15 +64,7 @@ def newest_shard(spark: SparkSession, tables_dir: str) -> dt.date:
     """The date of the newest well-formed shard key in the export."""
 
     def compute():
-        ev = tables.app_events(spark, tables_dir)
-        # A shard_day=YYYYMMDD layout names every shard in its file paths,
-        # which Spark lists anyway; no file needs to be opened.
-        keys = [m.group(1) for m in (_SHARD_DIR.search(f) for f in ev.inputFiles()) if m]
-        if keys:
-            days = [d for d in (_parse_key(k) for k in keys) if d is not None]
-            if days:
-                return max(days)
-        row = ev.select(F.max(parse_day("shard_day")).alias("d")).first()
+        row = tables.app_events(spark, tables_dir).select(F.max(parse_day("shard_day")).alias("d")).first()
         if row is None or row["d"] is None:
             raise ValueError("the event export has no well-formed shard")
         return row["d"]
@@ -930,7 +913,7 @@ def daily_save_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date | N
     from stepwise.operators import forecast, trends
 
     c = context(spark, tables_dir, as_of or newest_shard(spark, tables_dir), with_periods=False)
-    daily = trends.daily_step_counts(c.events, c.spec).where(F.col("step_no") == 4).select("event_day", "users")
+    daily = trends.daily_users_of_step(c.events, c.spec, 4)
     return forecast.weekly_trend_forecast(daily, c.as_of, horizon)
 
 

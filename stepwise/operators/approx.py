@@ -1,10 +1,8 @@
 """Approximate variants for cheap, frequent refreshes.
 
-Distinct devices use HyperLogLog++ with a 0.5% target standard error, so
-for a large group 2% is four standard errors. A small group can still be
-off by one device when two of its devices share a register, which is more
-than 2% below 50 devices; groups whose estimate is under ``EXACT_BELOW``
-are therefore counted exactly, which is cheap because they are small.
+Distinct devices use one theta sketch for each group. It keeps up to 65,536
+hashes, so a group with fewer devices is counted exactly and a larger one with
+a standard error of 0.4%.
 Event counts stay exact. Quantiles use Spark's approximate percentile with
 rank error at most n / ``accuracy``.
 """
@@ -18,19 +16,13 @@ from stepwise.functions.dates import parse_day
 from stepwise.operators.funnel import period_step_grid, step_rows, zero_fill
 from stepwise.spec import FunnelSpec, Period
 
-RSD = 0.005
-EXACT_BELOW = 5_000
+SKETCH_SIZE = 16  # log2 of the hashes kept for a group
 
 
 def approx_users(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group: exact ``events`` and ``users`` estimated, exact for small groups."""
-    est = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_pseudo_id", RSD).alias("approx")
-    )
-    small = est.where(F.col("approx") < EXACT_BELOW).select(*keys)
-    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("user_pseudo_id").alias("exact"))
-    out = est.join(exact, keys, "left")
-    return out.select(*keys, "events", F.coalesce("exact", "approx").alias("users"))
+    """Per group: exact ``events`` and estimated ``users``."""
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_pseudo_id", SKETCH_SIZE))
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("events"), F.coalesce(users, F.lit(0)).cast("long").alias("users"))
 
 
 def approx_step_users(spark: SparkSession, ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:

@@ -2,14 +2,16 @@
 
 Periods overlap (yesterday lies in every trailing period), so instead of one
 scan per period the export is scanned once over the widest window and each
-row is tagged with every period containing its shard. The tag is a Generate
-over a literal array of CASE expressions: no join, no shuffle, no broadcast,
-and the shard bounds are literals that Parquet filter pushdown can use.
+row is tagged with every period containing its shard. A literal array holds
+the names of the periods of each day of the window, and a row looks up its
+own day there: no join, no shuffle, the same cost for two periods or
+thousands, and shard bounds that Parquet filter pushdown can use.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +40,6 @@ def window_of(periods: list[Period]) -> tuple[dt.date, dt.date]:
     return min(p.lo for p in periods), max(p.hi for p in periods)
 
 
-# Up to this many periods, each row is tagged by inline CASE expressions;
-# beyond it (long backfills) by an equi-join with a day -> period map.
-INLINE_PERIODS = 16
-# The day -> period map has exactly sum(n_days) rows; it is broadcast only
-# while that bound is below this many rows, else joined with a shuffle.
-BROADCAST_DAY_ROWS = 1_000_000
-
-
 def in_periods(ev: DataFrame, periods: list[Period], names: list[str] | None = None) -> DataFrame:
     """Rows of the widest period window tagged with each period containing them.
 
@@ -58,21 +52,12 @@ def in_periods(ev: DataFrame, periods: list[Period], names: list[str] | None = N
     out = ev.where(shard_between(lo, hi))
     if names is not None:
         out = out.where(F.col("event_name").isin(list(names)))
+    day_names = [
+        [p.name for p in periods if p.lo <= day <= p.hi] for day in (lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1))
+    ]
+    tags = F.from_json(F.lit(json.dumps(day_names)), "array<array<string>>")  # folded into one literal
     out = out.withColumn("shard_date", parse_day("shard_day"))
-    if len(periods) <= INLINE_PERIODS:
-        tags = F.array(*[F.when(F.col("shard_date").between(F.lit(p.lo), F.lit(p.hi)), F.lit(p.name)) for p in periods])
-        return out.withColumn("period", F.explode(tags)).where(F.col("period").isNotNull())
-    days = day_period_map(ev.sparkSession, periods)
-    n_rows = sum((p.hi - p.lo).days + 1 for p in periods)
-    if n_rows <= BROADCAST_DAY_ROWS:
-        days = F.broadcast(days)
-    return out.join(days, "shard_date")
-
-
-def day_period_map(spark, periods: list[Period]) -> DataFrame:
-    """One row per (shard_date, period) of every period, generated on executors."""
-    bounds = spark.createDataFrame([(p.name, p.lo, p.hi) for p in periods], "period string, lo date, hi date")
-    return bounds.select(F.explode(F.sequence("lo", "hi")).alias("shard_date"), "period")
+    return out.withColumn("period", F.explode(F.get(tags, F.datediff("shard_date", F.lit(lo)))))
 
 
 def filter_event_array(ev: DataFrame, names: list[str]) -> DataFrame:
