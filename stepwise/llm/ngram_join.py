@@ -44,6 +44,8 @@ EXTENSION = 0.05
 FREQUENT = 64
 #: Tokens of the documents that ask for counts together.
 BLOCK_TOKENS = 1_000_000
+#: log2 of the whole token sets that do so.
+BLOCK_BITS = 11
 ROUNDS = 3
 #: Documents of each key that the others are compared with in a round.
 PARTNERS = 4
@@ -207,10 +209,10 @@ def _whole_sets(rows: DataFrame, nodes: DataFrame, size: int, rules: Prefixes) -
     bits = nodes.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
     few = rows.withColumn("slot", slot).join(F.broadcast(bits), "slot").where(F.col("bits").bitwiseAND(bit) != 0)
     sets = _token_sets(few.select("id", "text"), size, rules, whole=True).select("digest", "n", "tokens")
-    found = sets.join(nodes.select(F.col("node").alias("row"), "digest", "n"), ["digest", "n"]).select("row", "n", "tokens")
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = found.repartition(parts, "row").groupBy("row").agg(F.any_value("n").alias("n"), F.any_value("tokens").alias("tokens"))
-    return found.withColumn("block", F.spark_partition_id().cast("long"))
+    found = sets.join(nodes.select(F.col("node").alias("row"), "digest", "n"), ["digest", "n"])
+    # Nodes are unique by digest and n, so this grouping reuses the join's partitioning and token sets move once.
+    found = found.groupBy("digest", "n").agg(F.any_value("row").alias("row"), F.any_value("tokens").alias("tokens"))
+    return found.select("row", "n", "tokens", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
