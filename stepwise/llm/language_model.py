@@ -5,10 +5,14 @@ of the word within the class. The commonest words are classes of their own, all
 others are classed by their ending. The class softmax has features for the last
 word's class, for the one before it with the last skipped, and for both, hashed
 into a fixed table; it is trained by gradient steps that Spark sums over
-everything learnt from. Words within a class have their smoothed frequencies.
+everything learnt from. A word within its class has the same three features of
+the real words before it, hashed into a table that grows with the corpus: its
+smoothed frequency is mixed with how often it followed the skipped word, the last
+one, and both, among the words of its class. How much these count is what
+predicts every learnt word best from all others.
 
-Word counts come from the whole corpus. Texts are held in blocks; each block asks
-for the counts of its own words only, so no task holds the whole vocabulary.
+Counts come from the whole corpus. Texts are held in blocks; each block asks for
+the counts of its own words and features only, so no task holds the whole table.
 
 Defined cases: NULL and empty texts consist of the end token; words never learnt
 share one outcome of their class; without anything to learn from, all counts are
@@ -23,11 +27,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stepwise.llm.words import WordHashes, corpus_counts, joined_counts, mixed, parts_for, split_words
+from stepwise.llm.words import WordHashes, corpus_counts, folded, joined_counts, mixed, parts_for, split_words
 from stepwise.session import reliable_checkpoint, stored_table
 
 CLASSES = 256
@@ -37,6 +42,8 @@ NAMED = 127
 PAIRS = 4096
 BLOCK_TOKENS = 1_000_000
 SMOOTH = 0.1
+#: Weights tried for each feature of real words; 0 leaves a word its frequency in the class.
+SHARES = (0.0, 0.05, 0.15, 0.3, 0.5, 0.7)
 END = b"\n"
 
 
@@ -212,6 +219,43 @@ def train_classes(texts: DataFrame, classes: Classes, steps: int = 25, rate: flo
     return model, totals
 
 
+def word_features(tokens: np.ndarray, starts: np.ndarray, terms: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that share their class with other words, and the table keys of their features.
+
+    ``terms`` has the hash of each word with its class in the lowest byte, that of
+    the end first. Keys are one row for each of the skipped word, the last one and
+    both, with the token's word, then three rows with its class alone.
+    """
+    own = terms[tokens]
+    last, skipped = np.roll(own, 1), np.roll(own, 2)
+    last[starts] = skipped[starts] = terms[0]
+    skipped[np.minimum(starts + 1, len(own) - 1)] = terms[0]
+    at = np.flatnonzero((own & np.uint64(255)) > NAMED)
+    own, last, skipped = own[at], last[at], skipped[at]
+    before = [mixed(skipped + np.uint64(1)), mixed(last + np.uint64(2)), mixed(mixed(skipped + np.uint64(3)) + last)]
+    return at, folded(np.stack([mixed(b + x) for x in (mixed(own), own & np.uint64(255)) for b in before]), parts)
+
+
+def own_counts(keys: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different ``keys``, and how often each is that of a learnt token."""
+    found = np.unique(keys)
+    seen, n = np.unique(keys[:, learnt], return_counts=True)
+    counts = np.zeros(len(found), np.int64)
+    counts[np.searchsorted(found, seen)] = n
+    return found, counts
+
+
+def within_class(frequency: np.ndarray, followed: np.ndarray, share: float) -> np.ndarray:
+    """Probability of words in their class: ``frequency`` mixed with the share of each feature's tokens that are the word.
+
+    ``followed`` has three rows of counts with the word, then three with its class.
+    """
+    for word, kind in zip(followed[:3], followed[3:], strict=True):
+        weight = share / (kind + 1)
+        frequency = (1 - weight * kind) * frequency + weight * word
+    return frequency
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, n_tokens, n_known, train_tokens, base_score and score (log10).
 
@@ -226,58 +270,91 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     shared = spark.sparkContext.broadcast((model, classes))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per block with its words, then one per text."""
+        """One row per block."""
         model, classes = shared.value
-        hashes, number = WordHashes(), 0
-        for block, own in _blocks(batches, 1):
+        hashes = WordHashes()
+        for number, (block, own) in enumerate(_blocks(batches, 1)):
             words = list(block.numbers)
             kinds = np.fromiter(map(classes.__getitem__, words), np.uint64, len(words))
             terms = hashes.of(words) & np.uint64(0xFFFFFFFFFFFFFF00) | kinds
-            learnt = [t for t, (_, learn) in zip(block.texts, own, strict=True) if learn]
-            counts = np.bincount(np.concatenate(learnt), minlength=len(words)) if learnt else np.zeros(len(words))
+            sizes = np.fromiter(map(len, block.texts), np.uint32, len(own))
+            learn = np.fromiter((learn for _, learn in own), bool, len(own))
+            numbers = np.concatenate(block.texts)
+            counts = np.bincount(numbers[np.repeat(learn, sizes)], minlength=len(words)).astype(np.uint32)
             tokens, starts = block.contexts(classes)
             scores = np.add.reduceat(model.score(tokens).astype(float), starts)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "block": pa.array([number] * (1 + len(own)), pa.int64()),
-                    "id": pa.array([None, *(i for i, _ in own)], id_type),
-                    "score": pa.array([None, *scores], pa.float64()),
-                    "words": pa.array([terms.tobytes(), *(t.tobytes() for t in block.texts)], pa.binary()),
-                    "counts": pa.array([counts.astype(np.uint32).tobytes(), *[None] * len(own)], pa.binary()),
-                }
-            )
-            number += 1
+            arrays = {"scores": scores, "sizes": sizes, "learn": learn, "tokens": numbers, "terms": terms, "counts": counts}
+            row = {"block": pa.array([number], pa.int64()), "ids": pa.array([[i for i, _ in own]], pa.list_(id_type))}
+            yield pa.RecordBatch.from_pydict(row | {k: pa.array([a.tobytes()], pa.binary()) for k, a in arrays.items()})
 
     id_type = to_arrow_type(rows.schema["id"].dataType)
     kind = rows.schema["id"].dataType.simpleString()
-    held = rows.mapInArrow(read, f"block long, id {kind}, score double, words binary, counts binary")
+    held = rows.mapInArrow(read, f"block long, ids array<{kind}>, scores binary, sizes binary, learn binary, tokens binary, terms binary, counts binary")
     held = stored_table(spark, held.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")), "words")
-    asked = held.where("counts IS NOT NULL").select("block", F.col("words").alias("terms"), "counts")
-    size = asked.agg(F.sum(F.octet_length("counts") / 4)).first()[0] or 0
-    answers = stored_table(spark, corpus_counts(asked, parts_for(int(size))), "counts")
+    size = held.agg(F.sum(F.octet_length("counts") / 4), F.sum(F.octet_length("tokens") / 4)).first()
+    answers = stored_table(spark, corpus_counts(held.select("block", "terms", "counts"), parts_for(int(size[0] or 0))), "counts")
     distinct = sum((np.frombuffer(r.totals, np.int64) for r in answers.where("block < 0").toLocalIterator()), np.zeros(CLASSES, np.int64))
     total = int(seen.sum())
     whole = np.log10(total + SMOOTH * (distinct.sum() + 1))
-    within = np.log10(seen + SMOOTH * (distinct + 1))
+    within = seen + SMOOTH * (distinct + 1)
+    parts = parts_for(3 * int(size[1] or 0))
+
+    def features(sizes: bytes, learn: bytes, tokens: bytes, terms: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens with features, their keys, and which of them are learnt from."""
+        lengths = np.frombuffer(sizes, np.uint32)
+        starts = np.cumsum(lengths, dtype=np.int64) - lengths
+        at, keys = word_features(np.frombuffer(tokens, np.uint32), starts, np.frombuffer(terms, np.uint64), parts)
+        return at, keys, np.repeat(np.frombuffer(learn, bool), lengths)[at]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, *arrays in zip(*batch.columns, strict=True):
+                _, keys, learnt = features(*(a.as_py() for a in arrays))
+                found, n = own_counts(keys, learnt)
+                if len(found):
+                    yield pa.RecordBatch.from_pydict({"block": [block.as_py()], "terms": [found.tobytes()], "counts": [n.astype(np.uint32).tobytes()]})
+
+    asked = held.select("block", "sizes", "learn", "tokens", "terms").mapInArrow(ask, "block long, terms binary, counts binary")
+    followed = corpus_counts(asked, parts, fold=True, others=True).withColumn("feature", F.lit(True))
+    answers = answers.withColumn("feature", F.lit(False)).unionByName(followed).where("block >= 0")
 
     def finish(table: pa.Table, answered: pa.Table) -> pa.Table:
-        terms, totals = joined_counts(answered)
-        asked = [c is not None for c in table.column("counts").to_pylist()]
-        words = table.column("words").to_pylist()
-        own = np.frombuffer(words[asked.index(True)], np.uint64)
+        row = {c: table.column(c)[0].as_py() for c in ("scores", "sizes", "learn", "tokens", "terms")}
+        scores, lengths, tokens = np.frombuffer(row.pop("scores")), np.frombuffer(row["sizes"], np.uint32), np.frombuffer(row["tokens"], np.uint32)
+        own = np.frombuffer(row["terms"], np.uint64)
+        terms, totals = joined_counts(answered.filter(pc.invert(answered.column("feature"))))
         n = totals[np.searchsorted(terms, own)]
-        known, logs = n > 0, np.log10(n + SMOOTH)
-        inside = logs - within[(own & np.uint64(255)).astype(np.int64)]
-        out = []
-        for text, score, head in zip(words, table.column("score").to_pylist(), asked, strict=True):
-            if not head:
-                at = np.frombuffer(text, np.uint32)
-                out.append((len(at), int(known[at].sum()), float(logs[at].sum() - whole * len(at)), float(score + inside[at].sum())))
-        columns = list(zip(*out, strict=True))
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        ids = table.column("id").filter(pa.array([not a for a in asked]))
-        return pa.table([ids, *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["id", "n_tokens", "n_known", "base_score", "score"])
-
-    scored = held.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block"))
-    scored = scored.applyInArrow(finish, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+        kinds = (own & np.uint64(255)).astype(np.int64)
+        starts = np.cumsum(lengths, dtype=np.int64) - lengths
+        logs = np.log10(n + SMOOTH)
+        inside = (logs - np.log10(within[kinds]))[tokens]
+
+        at, keys, learnt = features(**row)
+        found, counts = own_counts(keys, learnt)
+        terms, totals = joined_counts(answered.filter(answered.column("feature")))
+        counts[np.searchsorted(found, terms)] = totals
+        counts = counts[np.searchsorted(found, keys)]
+        n_own, n_class = n[tokens[at]], within[kinds[tokens[at]]]
+        tried, fits = [], []
+        for share in SHARES:
+            inside[at] = np.log10(within_class((n_own + SMOOTH) / n_class, counts, share))
+            tried.append(scores + np.add.reduceat(inside, starts))
+            others = within_class((n_own[learnt] - 1 + SMOOTH) / (n_class[learnt] - 1), counts[:, learnt] - 1, share)
+            fits.append(np.log10(others).sum())
+        out = {
+            "id": table.column("ids").combine_chunks().flatten(),
+            "n_tokens": lengths.astype(np.int64),
+            "n_known": np.add.reduceat((n > 0)[tokens].astype(np.int64), starts),
+            "base_score": np.add.reduceat(logs[tokens], starts) - whole * lengths,
+            "tried": pa.array(list(np.stack(tried, axis=1)), pa.list_(pa.float64())),
+            "fits": pa.array([fits] + [None] * (len(lengths) - 1), pa.list_(pa.float64())),
+        }
+        return pa.table(out)
+
+    scored = held.drop("counts").groupBy("block").cogroup(answers.groupBy("block"))
+    scored = scored.applyInArrow(finish, f"id {kind}, n_tokens long, n_known long, base_score double, tried array<double>, fits array<double>")
+    scored = stored_table(spark, scored, "scores")
+    fits = scored.agg(*[F.sum(F.col("fits")[i]) for i in range(len(SHARES))]).first()
+    best = int(np.argmax([fit or 0.0 for fit in fits]))
+    trained = F.lit(total).cast("long").alias("train_tokens")
+    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", trained, "base_score", F.col("tried")[best].alias("score"))

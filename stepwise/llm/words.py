@@ -57,14 +57,15 @@ def parts_for(terms: int) -> int:
     return 12 + terms // TERMS_PER_TASK
 
 
-def corpus_counts(requests: DataFrame, parts: int, least: int = 0, fold: bool = False) -> DataFrame:
+def corpus_counts(requests: DataFrame, parts: int, least: int = 0, fold: bool = False, others: bool = False) -> DataFrame:
     """(block, terms, totals): what the terms of each block sum to over all blocks.
 
     ``requests`` has (block long, terms binary, counts binary): the terms of a
     block as 64-bit numbers, each once, and their counts in it as 32-bit numbers.
     A frequent term is one entry for each block, however many texts have it. A
     block gets an answer from each part, without terms whose total is below
-    ``least``; with ``fold``, terms come back as ``folded`` makes them. Block -1
+    ``least``, and with ``others`` without those that no other block adds to; with
+    ``fold``, terms come back as ``folded`` makes them. Block -1
     has for each part how many different terms with a total above 0 end in each
     of the 256 lowest bytes.
     """
@@ -100,6 +101,8 @@ def corpus_counts(requests: DataFrame, parts: int, least: int = 0, fold: bool =
         out_terms, out_totals, start = [b""], [ends.tobytes()], 0
         for size in sizes:
             keep = total[start : start + size] >= least
+            if others:
+                keep &= total[start : start + size] > n[start : start + size]
             out_terms.append(asked[start : start + size][keep].tobytes())
             out_totals.append(total[start : start + size][keep].tobytes())
             start += size

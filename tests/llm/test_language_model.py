@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stepwise.llm.language_model import CLASSES, ClassModel, score_texts
+from stepwise.llm.language_model import CLASSES, ClassModel, score_texts, within_class
 
 
 def made_up_rows() -> list[tuple[int, str | None]]:
@@ -39,6 +39,27 @@ def test_scores(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 0.15 * sum(r.n_tokens for r in unseen)
 
 
+@pytest.mark.parametrize("between", [False, True])
+def test_rare_words_are_learnt_from_the_words_before_them(spark, between):
+    """Made-up words in fixed pairs, all of one class but the commonest; with ``between``, a random word parts each pair."""
+    rng = random.Random(7)
+    words = [f"{a}{b}{c}na" for a in "bcdfghklmp" for b in "aeiou" for c in "bcdfghklmprst"]
+    rng.shuffle(words)
+    pairs, rest = list(zip(words[:200], words[200:400], strict=True)), words[400:]
+    texts = [" ".join(w for a, b in rng.choices(pairs, k=20) for w in ([a, rng.choice(rest), b] if between else [a, b])) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    unseen = [r for r in score_texts(docs, F.col("doc_id") % 5 != 0).collect() if r.doc_id % 5 == 0]
+    assert sum(r.score - r.base_score for r in unseen) > 0.4 * sum(r.n_tokens for r in unseen)
+
+
+def test_words_of_a_class_sum_to_one():
+    followed = np.array([[3, 1, 0], [0, 2, 0], [0, 0, 0]])
+    followed = np.concatenate([followed, np.repeat(followed.sum(axis=1, keepdims=True), 3, axis=1)])
+    found = within_class(np.array([0.5, 0.3, 0.2]), followed, 0.3)
+    assert found.sum() == pytest.approx(1)
+    assert found[2] < 0.2
+
+
 def test_gradient_agrees_with_differences():
     model = ClassModel(np.arange(CLASSES))
     tokens, counts = np.array([5 << 16 | 3 << 8 | 7, 5 << 16 | 3 << 8 | 9, 3 << 8 | 7]), np.array([4, 1, 2])
