@@ -3,13 +3,15 @@
 Seeds are e-mail addresses, IP addresses, payment cards and phone numbers found
 by their form. What stands before a seed is a lexical pattern (the two words
 before it, or a label such as ``card:``). Spark builds the graph of patterns and
-the identifiers (tokens with digits) that follow them, and scores it in turns: a
+the identifiers (tokens with digits, digit groups written apart, and addresses of
+any form) that follow them, and scores it in turns: a
 pattern is as reliable as the share of its identifiers already known to be of
 one kind, and an identifier is as sure as its best reliable pattern. Identifiers
 found that way are added to the seeds; seeds always stay.
 
 Defined cases: NULL and empty texts have no spans; an identifier that overlaps a
-seed is no find of its own; repeated rows each get their spans; an identifier
+seed is no find of its own; digit groups that follow each other are one identifier,
+up to the 19 digits of the longest card, but four groups of four end there; repeated rows each get their spans; an identifier
 that patterns claim for two kinds gets the surer one, then the first in order;
 positions count code points, the end is exclusive; extra columns are ignored.
 """
@@ -31,7 +33,16 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IDENTIFIER = re.compile(r"[^\s=:\"'<>,;()]*[0-9][^\s=:\"'<>,;()]*")
+_PART = r"[^\s=:\"'<>,;()]"
+#: Four groups of four digits; digit groups joined by spaces, dots, hyphens, slashes or brackets; names around an @ or (at); any token with a digit.
+_IDENTIFIER = re.compile(
+    rf"(?<!{_PART})[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}(?=[.!?]*(?!{_PART}))"
+    rf"|(?P<groups>(?<!{_PART})(?:\+|\((?=[0-9]+\)))?[0-9]++(?:(?:[./-]|\)?[ \xa0]?[(/-]?[ \xa0]?)[0-9]++){{1,8}}(?=[.!?]*(?!{_PART})))"
+    rf"|(?P<address>(?<![^\s=:\"'<>,;()\[\]@])[^\s=:\"'<>,;()\[\]@]++(?:@| ?[\[(](?:at|AT)[\])] ?){_PART}+)"
+    rf"|(?<!{_PART})(?:(?![0-9]){_PART})*+[0-9]{_PART}*"
+)
+_SPACE = re.compile(r"[ \xa0]")
+MOST_DIGITS = 19
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -79,14 +90,28 @@ def _patterns(text: str, start: int) -> list[str]:
     return out
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int, bool]]:
+    """(start, end, whether it is an address) of all that may be an identifier."""
+    at = 0
+    while m := _IDENTIFIER.search(text, at):
+        found = m[0]
+        if m["groups"]:
+            while sum(map(str.isdigit, found)) > MOST_DIGITS and (spaces := list(_SPACE.finditer(found))):
+                found = found[: spaces[-1].start()].rstrip(" \xa0(/-")
+        at = m.start() + len(found)
+        yield m.start(), m.start() + len(found.rstrip(".!?")), bool(m["address"])
+
+
 def find_identifiers(text: str, seeds: list[tuple[int, int, int]], shortest: int, digits: int) -> list[dict]:
-    """Seeds and other tokens with digits, each with the patterns before it."""
+    """Seeds and other identifiers, each with the patterns before it."""
     out = [{"start": s, "end": e, "kind": k, "value": text[s:e][:200], "patterns": _patterns(text, s)} for s, k, e in seeds]
     taken = [(s, e) for s, _, e in seeds]
-    for m in _IDENTIFIER.finditer(text):
-        start, end = m.start(), m.end()
-        end -= len(m[0]) - len(m[0].rstrip(".!?"))
-        if end - start < shortest or sum(map(str.isdigit, m[0])) < digits:
+    rest, last = [], 0
+    for start, end in taken:  # digits beside a seed must not be joined with it
+        rest += [text[last:start], "x" * (end - max(start, last))]
+        last = max(last, end)
+    for start, end, address in _candidates("".join([*rest, text[last:]])):
+        if end - start < shortest or not address and sum(map(str.isdigit, text[start:end])) < digits:
             continue
         if any(s < end and start < e for s, e in taken):
             continue

@@ -55,3 +55,22 @@ def test_contexts_find_identifiers_without_a_known_form(spark):
     assert found[100] == [(16, 27, 3, False)]
     assert found[101] == found[102] == found[103] == []
     assert [s[2] for s in found[104]] == [0, 1, 2]
+
+
+def test_contexts_find_spaced_numbers_and_addresses_without_digits(spark):
+    """All identifiers are made up for the test."""
+    rng = random.Random(6)
+    learnt = [f"please call us: +49 30 {rng.randrange(10**6, 10**7)} or write to: {''.join(rng.choices('abcdef', k=9))}@example.org" for _ in range(40)]
+    expected = [
+        ("please call us: ", "030 555 1234", " today", 3),
+        ("please call us: ", "(030) 555-1234", ".", 3),
+        ("please call us: ", "030.555.1234", "", 3),
+        ("please call us: ", "4111 1111 1111 1112", " 20 times", 3),
+        ("please call us: ", "030 555 1234", " 10.0.0.1", 3),
+        ("or write to: ", "someone@localhost", ".", 0),
+        ("or write to: ", "some.one [at] example.org", " now", 0),
+    ]
+    rows = [*enumerate(learnt), *((100 + i, a + b + c) for i, (a, b, c, _) in enumerate(expected)), (200, "room 030 555 1234")]
+    found = {r.doc_id: [(s.start, s.end, s.kind) for s in r.spans if not s.seed] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: found[100 + i] for i in range(len(expected))} == {i: [(len(a), len(a + b), kind)] for i, (a, b, _, kind) in enumerate(expected)}
+    assert found[200] == []
