@@ -188,13 +188,15 @@ def mix_shares(
         _words(docs[text_col]).alias("size"),
     )
     rows = reliable_checkpoint(docs.sparkSession, rows)  # texts are read once
-    shares, _ = plan_mix(rows.withColumnRenamed("size", "words"), seed=seed, **plan)
-    return rows.join(shares, ["source_key", "block"]).select(
+    shares, draws = plan_mix(rows.withColumnRenamed("size", "words"), seed=seed, **plan)
+    dealt = draws.groupBy("source_key", "block").agg(F.count("*").alias("dealt"))
+    blocks = reliable_checkpoint(docs.sparkSession, shares.join(dealt, ["source_key", "block"], "left"))
+    return rows.join(blocks, ["source_key", "block"]).select(
         F.col("id").alias(id_col),
         "size",
         F.col("words").alias("source_size"),
         "target",
-        (F.col("size") * F.col("copies")).cast("long").alias("taken"),
+        (F.col("size") * F.coalesce("dealt", F.lit(0))).cast("long").alias("taken"),
     )
 
 

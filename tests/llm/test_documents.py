@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from stepwise.llm import mixing
 from stepwise.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from stepwise.llm.language import identify_languages, learn_languages
 from stepwise.llm.mixing import mix_documents, mix_shares
@@ -77,6 +78,14 @@ def test_mix_meets_targets_and_repeats(spark):
     assert words == taken
 
 
+def test_words_taken_are_those_dealt_to_shards(spark, monkeypatch):
+    docs = docs_of(spark, [(i, "w w w", "a", None) for i in range(200)])
+    whole = sum(r.taken for r in mix_shares(docs, blocks=64).collect())
+    split = mixing.split_quotas
+    monkeypatch.setattr(mixing, "split_quotas", lambda *args: split(*args).where("shard < 8"))
+    assert 0 < sum(r.taken for r in mix_shares(docs, blocks=64).collect()) < 0.8 * whole
+
+
 def test_languages_of_unseen_documents(spark):
     rng = random.Random(4)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "er"], "cc": ["ção", "ñe", "que"]}
