@@ -18,9 +18,9 @@ from stepwise.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language is recognised and more likely than all others together."""
+    """Documents whose language is recognised, however short they are."""
     found = identify_languages(docs, learn_languages(docs))
-    return found.where((found["lang_pred"] != UNKNOWN) & (found["lang_score"] >= 0.5)).select(*docs.columns)
+    return found.where(found["lang_pred"] != UNKNOWN).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

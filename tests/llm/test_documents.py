@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from stepwise.llm import mixing
 from stepwise.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from stepwise.llm.language import identify_languages, learn_languages
@@ -103,6 +104,13 @@ def test_languages_of_unseen_documents(spark):
     assert {r.lang_pred for r in identify_languages(docs_of(spark, rows[:3]), nothing).collect()} == {"und"}
 
 
+def test_short_texts_of_several_languages_stay(spark):
+    rows = [(i, f"taxi {lang}{lang}", None, lang) for i, lang in enumerate(["ka", "lo", "mi", "su"] * 20)]
+    docs = docs_of(spark, [*rows, (100, "taxi", None, "ka"), (101, "12 !?", None, "ka")])
+    kept = {r.doc_id for r in keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(80), 100}
+
+
 def test_quality_separates_junk_it_has_not_seen(spark):
     rng = random.Random(6)
 
