@@ -39,8 +39,8 @@ def test_scores(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 0.15 * sum(r.n_tokens for r in unseen)
 
 
-@pytest.mark.parametrize("between", [False, True])
-def test_rare_words_are_learnt_from_the_words_before_them(spark, between):
+@pytest.mark.parametrize(("between", "gain"), [(False, 0.8), (True, 0.4)])
+def test_rare_words_are_learnt_from_the_words_before_them(spark, between, gain):
     """Made-up words in fixed pairs, all of one class but the commonest; with ``between``, a random word parts each pair."""
     rng = random.Random(7)
     words = [f"{a}{b}{c}na" for a in "bcdfghklmp" for b in "aeiou" for c in "bcdfghklmprst"]
@@ -49,7 +49,7 @@ def test_rare_words_are_learnt_from_the_words_before_them(spark, between):
     texts = [" ".join(w for a, b in rng.choices(pairs, k=20) for w in ([a, rng.choice(rest), b] if between else [a, b])) for _ in range(500)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     unseen = [r for r in score_texts(docs, F.col("doc_id") % 5 != 0).collect() if r.doc_id % 5 == 0]
-    assert sum(r.score - r.base_score for r in unseen) > 0.4 * sum(r.n_tokens for r in unseen)
+    assert sum(r.score - r.base_score for r in unseen) > gain * sum(r.n_tokens for r in unseen)
 
 
 def test_words_of_a_class_sum_to_one():
