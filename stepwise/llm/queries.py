@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from stepwise.llm.language import identify_languages, learn_languages
 from stepwise.llm.language_model import score_texts
 from stepwise.llm.mixing import mix_shares
 from stepwise.llm.ngram_join import near_duplicates
+from stepwise.llm.packing import pack_documents
 from stepwise.llm.personal_data import KINDS, find_personal_data
 from stepwise.llm.pieces import PieceModel, default_model, encode_pieces
 from stepwise.llm.quality import score_quality
@@ -96,3 +99,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256).cast("double")))
     found = top_k(rows.select("vec_id", scaled.alias("vector")), F.col("vec_id") % 50 == 0)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document, or piece of one, in training sequences of 1,024 tokens."""
+    return pack_documents(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
