@@ -2,9 +2,9 @@
 
 Letters are hashed to a few symbols, so that a word becomes a short reduced one. If one
 inserted, deleted or replaced letter turns a word into another, the same edit or
-none turns the one's reduced word into the other's. So each word generates the full
-one-edit neighbourhood of its reduced word and meets the vocabulary there; what meets is
-verified on the words themselves. The number of symbols grows with the vocabulary, so
+none turns the one's reduced word into the other's. So words generate the full one-edit
+neighbourhood of their reduced words and meet the vocabulary there (each pair from one
+side, as the other's half would repeat it); what meets is verified on the words themselves. The number of symbols grows with the vocabulary, so
 that a reduced word stands for few words however many there are.
 
 Neighbourhoods are generated as hashes: a reduced word is a polynomial in its symbols,
@@ -36,37 +36,38 @@ AT_ONCE = 50_000
 
 def symbols_for(words: int) -> int:
     """Symbols that leave few words to each reduced word of the usual lengths."""
-    return max(4, round(words ** (1 / 8)))
+    return max(8, round(words ** (2 / 13)))
 
 
 def reduced(words: list[str], symbols: int) -> list[np.ndarray]:
     """Each word's letters as numbers from 1 to ``symbols``."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    return np.split(mixed(points) % np.uint64(symbols) + np.uint64(1), np.cumsum(sizes)[:-1])
+    return np.split(points % np.uint64(symbols) + np.uint64(1), np.cumsum(sizes)[:-1])
 
 
-def neighbourhoods(rows: np.ndarray, symbols: int, edits: bool) -> np.ndarray:
-    """Hashes of reduced words of equal length, one for each row; with ``edits`` those of all words one edit away too."""
+def neighbourhoods(rows: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of reduced words of equal length, one in each row, and of all words one edit away.
+
+    Of two neighbours one generates the other, so a word leaves longer neighbours and
+    those with a smaller symbol in one place to them.
+    """
     n, size = rows.shape
     with np.errstate(over="ignore"):
-        power = np.cumprod(np.array([1] + [BASE] * (size + 1), np.uint64), dtype=np.uint64)
-        value = rows * power[:size]
+        power = np.cumprod(np.array([1] + [BASE] * size, np.uint64), dtype=np.uint64)[:size]
+        value = rows * power
         own = value.sum(axis=1, dtype=np.uint64)[:, None]
-        if not edits:
-            return mixed(own + np.uint64(size))
-        before = np.concatenate([np.zeros((n, 1), np.uint64), np.cumsum(value, axis=1, dtype=np.uint64)], axis=1)
-        after = own - before
-        shorter = before[:, :-1] + (after[:, 1:] * np.uint64(pow(BASE, -1, 1 << 64)))
-        out = [mixed(own + np.uint64(size)), mixed(shorter + np.uint64(size - 1))]
-        for s in range(1, symbols + 1):
-            out.append(mixed(own + (np.uint64(s) - rows) * power[:size] + np.uint64(size)))
-            out.append(mixed(before + np.uint64(s) * power[: size + 1] + after * np.uint64(BASE) + np.uint64(size + 1)))
-    return np.concatenate(out, axis=1)
+        before = np.cumsum(value, axis=1, dtype=np.uint64)
+        shorter = before - value + (own - before) * np.uint64(pow(BASE, -1, 1 << 64))
+        out = [mixed(shorter + np.uint64(size - 1))]
+        for s in range(2, symbols + 1):
+            larger = np.where(rows < s, np.uint64(s) - rows, np.uint64(0))
+            out.append(mixed(own + larger * power + np.uint64(size)))
+        return mixed(own + np.uint64(size)), np.concatenate(out, axis=1)
 
 
 def _keys(words: DataFrame, symbols: int, edits: bool) -> DataFrame:
-    """(key, id): words (id, word) by the hash of their reduced word, or of each word in its neighbourhood."""
+    """(key, id, same): words (id, word) by the hash of their reduced word, with ``edits`` also by those of its neighbours."""
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,14 +81,18 @@ def _keys(words: DataFrame, symbols: int, edits: bool) -> DataFrame:
             for size, members in by_size.items():
                 step = max(1, AT_ONCE // size)
                 for first in range(0, len(members), step):
-                    part = members[first : first + step]
-                    keys = np.sort(neighbourhoods(np.stack([codes[i] for i in part]), symbols, edits), axis=1)
-                    new = np.ones(keys.shape, bool)
-                    new[:, 1:] = keys[:, 1:] != keys[:, :-1]
-                    rows = pa.array(np.repeat(part, new.sum(axis=1)))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), batch.column(0).take(rows)], ["key", "id"])
+                    part = np.array(members[first : first + step])
+                    own, others = neighbourhoods(np.stack([codes[i] for i in part]), symbols)
+                    keys, rows = own[:, 0], part
+                    if edits:
+                        others = np.sort(others, axis=1)
+                        new = others != own
+                        new[:, 1:] &= others[:, 1:] != others[:, :-1]
+                        keys, rows = np.concatenate([keys, others[new]]), np.concatenate([part, np.repeat(part, new.sum(axis=1))])
+                    same = np.arange(len(keys)) < len(part)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(rows)), pa.array(same)], ["key", "id", "same"])
 
-    return words.select("id", "word").mapInArrow(generate, "key long, id long")
+    return words.select("id", "word").mapInArrow(generate, "key long, id long, same boolean")
 
 
 def count_words(docs: DataFrame, text_col: str = "text", letters: str = LETTERS) -> DataFrame:
@@ -112,11 +117,13 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", least_length: int
     size, most = words.agg(F.count("*"), F.max("n")).first()
     symbols = symbols_for(size)
 
-    own = _keys(words, symbols, edits=False).withColumnRenamed("id", "other_id")
-    met = _keys(words.repartition("id"), symbols, edits=True).hint("merge").join(own, "key").where("id <> other_id")
-    others = words.select(F.col("id").alias("other_id"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    near = met.select("id", "other_id").join(words, "id").join(others, "other_id").where(F.levenshtein("word", "other", 1) == 1)
-    best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("n"), "other")).alias("best"))
+    own = _keys(words, symbols, edits=False).select("key", F.col("id").alias("other_id"))
+    met = _keys(words.repartition("id"), symbols, edits=True).hint("merge").join(own, "key").where("NOT same OR id < other_id")
+    ones, others = (words.select(F.col("id").alias(i), F.struct("word", "n").alias(c)) for i, c in (("id", "one"), ("other_id", "other")))
+    near = met.select("id", "other_id").join(ones, "id").join(others, "other_id").where(F.levenshtein("one.word", "other.word", 1) == 1)
+    sides = F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other")))
+    near = near.select(F.explode(sides).alias("pair")).select("pair.one.word", F.struct((-F.col("pair.other.n")).alias("n"), F.col("pair.other.word").alias("other")).alias("other"))
+    best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min("other").alias("best"))
     form = F.when(-F.col("best.n") >= ratio * F.col("n"), F.col("best.other"))
     found = words.join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), form.alias("form"), F.when(form.isNotNull(), -F.col("best.n")).alias("form_n"))
     found = stored_table(spark, found, "forms")
