@@ -836,9 +836,7 @@ def stream_exposure_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
     """The whole report as one JSON document (one row, column ``document``)."""
-    from stepwise.plans.report import build_report
-
-    from stepwise.plans.report import report_input
+    from stepwise.plans.report import build_report, report_input
 
     c = context(spark, tables_dir, as_of)
     rows = report_input(c.events, c.spec, c.periods, c.as_of)
@@ -846,26 +844,22 @@ def dashboard_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None
 
 
 def refresh_dashboard_report(spark: SparkSession, tables_dir: str, path: str | None = None, as_of: dt.date | None = None) -> DataFrame:
-    """Write the report snapshot to ``path`` (default: a new shared folder) and return it as read back.
+    """Write the report snapshot to ``path`` (default: a new shared folder) and return it as read back."""
+    from stepwise.plans.report import read_snapshot, write_snapshot
+    from stepwise.session import scratch_folder
 
-    The report's rows (tracked events of its shards, narrow columns) are
-    read from the export once and kept on the executors while the sections
-    are computed; a lost executor recomputes its part from the scan.
-    """
-    from pyspark import StorageLevel
+    target = path or scratch_folder(spark, "report")
+    write_snapshot(dashboard_report(spark, tables_dir, as_of), target)
+    return read_snapshot(spark, target)
 
-    from stepwise.plans.report import build_report, read_snapshot, report_input, write_snapshot
-    from stepwise.session import scratch_folder
+
+def report_display_values(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every figure of the report page as the text that readers see."""
+    from stepwise.plans.display import display_values
+    from stepwise.plans.report import report_input
 
     c = context(spark, tables_dir, as_of)
-    rows = report_input(c.events, c.spec, c.periods, c.as_of).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = build_report(spark, rows, c.spec, c.periods, c.as_of, dt.datetime.now().replace(microsecond=0))
-        target = path or scratch_folder(spark, "report")
-        write_snapshot(report, target)
-    finally:
-        rows.unpersist()
-    return read_snapshot(spark, target)
+    return display_values(spark, report_input(c.events, c.spec, c.periods, c.as_of), c.spec, c.periods)
 
 
 def read_report_snapshot(spark: SparkSession, tables_dir: str, period: str | None = None, path: str | None = None) -> DataFrame:
@@ -879,6 +873,90 @@ def read_report_snapshot(spark: SparkSession, tables_dir: str, period: str | Non
     return funnel_rows(doc, period)
 
 
+def completion_change_drivers(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """What each market's size and its own rate added to last week's change of the completion rate."""
+    from stepwise.operators import growth
+
+    c = context(spark, tables_dir, as_of or newest_shard(spark, tables_dir), with_periods=False)
+    return growth.completion_change_drivers(c.events, c.users, c.spec, c.as_of)
+
+
+def weekly_growth_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, retained, returned and lost devices of every week."""
+    from stepwise.operators import growth
+
+    return growth.weekly_growth(tables.app_events(spark, tables_dir), tables.app_users(spark, tables_dir))
+
+
+def save_delay_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long devices take from first exposure to first save, those still waiting included."""
+    from stepwise.operators import sessions
+
+    return sessions.save_delay_survival(tables.app_events(spark, tables_dir), funnel_spec(spark, tables_dir))
+
+
+def sketch_range_users(
+    spark: SparkSession,
+    tables_dir: str,
+    a: tuple[dt.date, dt.date] | None = None,
+    b: tuple[dt.date, dt.date] | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """Step users of two date ranges and their overlap, estimated from daily summaries.
+
+    ``path`` holds summaries stored before; without it they are stored first. By default
+    ``b`` is the last complete week and ``a`` the one before.
+    """
+    from stepwise.operators import sketches
+    from stepwise.session import scratch_folder
+
+    if not (a and b):
+        as_of = newest_shard(spark, tables_dir)
+        weeks = [(as_of - dt.timedelta(days=7 * k), as_of - dt.timedelta(days=7 * k - 6)) for k in (2, 1)]
+        a, b = a or weeks[0], b or weeks[1]
+    spec = funnel_spec(spark, tables_dir)
+    if path is None:
+        path = scratch_folder(spark, "daily-sketches")
+        sketches.write_daily_sketches(tables.app_events(spark, tables_dir), spec, path)
+    return sketches.range_users(spark, path, spec, a, b)
+
+
+def checkout_last_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each device did last in the app before its web checkout."""
+    from stepwise.operators.checkouts import last_event_before
+
+    return last_event_before(tables.web_checkouts(spark, tables_dir), tables.app_events(spark, tables_dir))
+
+
+def device_profile_upkeep(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """One profile per device, kept as a stored table: the history is loaded first, then the newest shard.
+
+    ``path`` is a new folder for the table, by default one in the shared folder.
+    """
+    from stepwise.session import scratch_folder
+    from stepwise.sources import profiles
+
+    ev, spec = tables.app_events(spark, tables_dir), funnel_spec(spark, tables_dir)
+    path = path or scratch_folder(spark, "device-profiles")
+    profiles.create_profiles(spark, spec, path)
+    newest = ev.agg(F.max("shard_day")).first()[0] or ""
+    profiles.update_profiles(spark, ev.where(F.col("shard_day") < newest), spec, path)
+    profiles.update_profiles(spark, ev.where(F.col("shard_day") >= newest), spec, path)
+    return profiles.read_profiles(spark, path)
+
+
+def erase_accounts(spark: SparkSession, tables_dir: str, accounts: DataFrame, path: str | None = None) -> DataFrame:
+    """Write all tables without the data of ``accounts`` (user_id) and their devices; report what was removed.
+
+    ``path`` gets the new tables, by default a new shared folder; ``sources.erasure.current_tables``
+    names those of the last complete run.
+    """
+    from stepwise.session import scratch_folder
+    from stepwise.sources import erasure
+
+    return erasure.erase_accounts(spark, tables_dir, accounts, path or scratch_folder(spark, "erasure"))
+
+
 def kpi_history_backfill(
     spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None
 ) -> DataFrame:

@@ -233,36 +233,60 @@ def ordered_device_funnel(
     return reached_counts(reached, count_keys=False)
 
 
-def first_exposure_to_save(ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:
-    """Per period and device: seconds from its first exposure to its first save at or after it.
+def exposure_to_save(rows: DataFrame, spec: FunnelSpec, keys: list[str]) -> DataFrame:
+    """Per device of ``rows`` with an exposure: its first one ``t0`` and its first save ``t1`` at or after it, NULL if none.
 
     Each device's hours are summed up as their first exposure and first save.
     The answer is the earliest first save of an hour at or after the first
     exposure ``t0``, unless ``t0``'s own hour also has a save before ``t0``: only
-    then are single saves looked at, those of that one hour.
+    then are single saves looked at, those of that one hour. ``keys`` name the
+    device and what else tells its rows apart.
     """
     exposure_names, save_names = spec.step_names_of(1), spec.step_names_of(4)
-    names = list(dict.fromkeys([*exposure_names, *save_names]))
     ts = F.col("event_timestamp")
-    keys = ["period", "user_pseudo_id"]
 
     def first_of(events: list[str]) -> Column:
         return F.min(F.when(F.col("event_name").isin(events), ts))
 
-    rows = in_periods(ev, periods, names).where(F.col("user_pseudo_id").isNotNull())
-    hours = rows.groupBy(*keys, bucket_of("event_timestamp").alias("bucket")).agg(
+    rows = rows.where(F.col("user_pseudo_id").isNotNull())
+    tracked = rows.where(F.col("event_name").isin(list(dict.fromkeys([*exposure_names, *save_names]))))
+    hours = tracked.groupBy(*keys, bucket_of("event_timestamp").alias("bucket")).agg(
         first_of(exposure_names).alias("exposed"), first_of(save_names).alias("saved")
     )
-    t0 = F.min("exposed").over(Window.partitionBy(*keys))
-    hours = hours.withColumn("t0", t0).where(F.col("saved").isNotNull() & (F.col("bucket") >= F.date_trunc("hour", "t0")))
-    plain = hours.where(F.col("saved") >= F.col("t0")).select(*keys, "t0", F.col("saved").alias("t1"))
-    split = hours.where(F.col("saved") < F.col("t0")).select(*keys, "bucket", "t0")
-    saves = in_periods(ev, periods, save_names).select(*keys, bucket_of("event_timestamp").alias("bucket"), "event_timestamp")
+    hours = hours.withColumn("t0", F.min("exposed").over(Window.partitionBy(*keys))).where(F.col("t0").isNotNull())
+    plain = hours.select(*keys, "t0", F.when(F.col("saved") >= F.col("t0"), F.col("saved")).alias("t1"))
+    split = hours.where((F.col("saved") < F.col("t0")) & (F.col("bucket") == F.date_trunc("hour", "t0"))).select(*keys, "bucket", "t0")
+    saves = rows.where(F.col("event_name").isin(save_names)).select(*keys, bucket_of("event_timestamp").alias("bucket"), "event_timestamp")
     inside = saves.join(split, [*keys, "bucket"]).where(ts >= F.col("t0")).select(*keys, "t0", ts.alias("t1"))
-    first = plain.unionByName(inside).groupBy(*keys).agg(F.min("t0").alias("t0"), F.min("t1").alias("t1"))
+    return plain.unionByName(inside).groupBy(*keys).agg(F.min("t0").alias("t0"), F.min("t1").alias("t1"))
+
+
+def first_exposure_to_save(ev: DataFrame, spec: FunnelSpec, periods: list[Period]) -> DataFrame:
+    """Per period and device: seconds from its first exposure to its first save at or after it."""
+    keys = ["period", "user_pseudo_id"]
+    names = list(dict.fromkeys([*spec.step_names_of(1), *spec.step_names_of(4)]))
+    first = exposure_to_save(in_periods(ev, periods, names), spec, keys).where("t1 IS NOT NULL")
     return first.select(*keys, (micros_between("t0", "t1") / 1e6).alias("seconds"))
 
 
+def save_delay_survival(ev: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """Kaplan-Meier estimate of the share of exposed devices that still wait for their first save, by hour.
+
+    Devices that have not saved count as waiting until the last event of the table.
+    They are summed up by whole hours first, so the running totals see one row an hour.
+    """
+    end = ev.agg(F.max("event_timestamp").alias("end")).first()["end"]
+    waits = exposure_to_save(ev, spec, ["user_pseudo_id"])
+    until = F.coalesce("t1", F.lit(end).cast("timestamp_ntz"))
+    hours = waits.groupBy(F.floor(micros_between(F.col("t0"), until) / 3.6e9).alias("hour")).agg(
+        F.count(F.lit(1)).alias("devices"), F.count("t1").alias("saved")
+    )
+    later = Window.orderBy(F.desc("hour"))
+    steps = hours.withColumn("at_risk", F.sum("devices").over(later)).where("saved > 0")
+    waiting = F.product(1 - F.col("saved") / F.col("at_risk")).over(Window.orderBy("hour"))
+    return steps.select("hour", "at_risk", "saved", waiting.alias("share_waiting"))
+
+
 def device_gaps(ev: DataFrame) -> DataFrame:
     """Per device row: seconds since the device's previous row (NULL on its first row).
 

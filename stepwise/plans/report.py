@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from stepwise.operators import breakdowns as bd
 from stepwise.operators import kpis, trends
 from stepwise.operators.breakdowns import composite_counts, event_counts
+from stepwise.session import stored_table
 from stepwise.spec import FunnelSpec, Period
 
 MEASURE = T.StructType([T.StructField("count", T.LongType()), T.StructField("users", T.LongType())])
@@ -241,10 +242,14 @@ def write_snapshot(report: DataFrame, path: str) -> None:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest document with its declared schema; none at all or a malformed one raises."""
-    docs = spark.read.schema(DOCUMENT).option("mode", "FAILFAST").json(path)
-    newest = docs.agg(F.max_by(F.struct(*docs.columns), F.col("_metadata.file_path")).alias("d"))
-    return newest.select(F.when(F.col("d").isNull(), F.raise_error(F.lit("no snapshot document"))).otherwise(F.col("d")).alias("d")).select("d.*")
+    """The newest document with its declared schema; none at all, an empty or a malformed one raises.
+
+    Only the newest run's file is read. Runs that failed have none.
+    """
+    files = spark.read.text(path).inputFiles()
+    newest = max(files, default=path)
+    docs = spark.read.schema(DOCUMENT).option("mode", "FAILFAST").json(newest).agg(F.first(F.struct(*DOCUMENT.names)).alias("d"))
+    return docs.select(F.when(F.col("d").isNull(), F.raise_error(F.lit("no snapshot document"))).otherwise(F.col("d")).alias("d")).select("d.*")
 
 
 def funnel_rows(doc: DataFrame, period: str | None = None) -> DataFrame:
@@ -263,6 +268,8 @@ REPORT_PARAMS = ("from", "description", "original_description")
 def report_input(ev: DataFrame, spec: FunnelSpec, periods: list[Period], as_of: dt.date, trend_days: int = 14) -> DataFrame:
     """The rows and columns every section reads: tracked events of the report's shards.
 
+    They are read from the export once and stored, so every section works on this
+    much smaller table, and a lost executor costs no second scan of the export.
     Parameters are cut to the keys the report reads; filtering the array
     keeps element order, so the first value of each key is unchanged.
     """
@@ -271,7 +278,7 @@ def report_input(ev: DataFrame, spec: FunnelSpec, periods: list[Period], as_of:
     lo = min([p.lo for p in periods] + [as_of - dt.timedelta(days=trend_days)])
     hi = max([p.hi for p in periods] + [as_of - dt.timedelta(days=1)])
     keys = F.array(*[F.lit(k) for k in REPORT_PARAMS])
-    return ev.where(shard_between(lo, hi) & F.col("event_name").isin(list(spec.tracked))).select(
+    rows = ev.where(shard_between(lo, hi) & F.col("event_name").isin(list(spec.tracked))).select(
         "shard_day",
         "event_date",
         "event_timestamp",
@@ -279,3 +286,4 @@ def report_input(ev: DataFrame, spec: FunnelSpec, periods: list[Period], as_of:
         "user_pseudo_id",
         F.filter("event_params", lambda p: F.array_contains(keys, p["key"])).alias("event_params"),
     )
+    return stored_table(ev.sparkSession, rows, "report-events")

@@ -60,6 +60,17 @@ RAW_HITS = T.StructType(
     ]
 )
 
+WEB_CHECKOUTS = T.StructType(
+    [
+        T.StructField("checkout_id", T.LongType()),
+        T.StructField("user_pseudo_id", T.StringType()),
+        T.StructField("checkout_ts", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("plan", T.StringType()),
+        T.StructField("amount_usd", T.DoubleType()),
+    ]
+)
+
 EVENT_ROLES = T.StructType(
     [
         T.StructField("event_name", T.StringType()),
@@ -81,6 +92,7 @@ SCHEMAS = {
     "app_events": APP_EVENTS,
     "app_users": APP_USERS,
     "raw_hits": RAW_HITS,
+    "web_checkouts": WEB_CHECKOUTS,
     "event_roles": EVENT_ROLES,
     "report_periods": REPORT_PERIODS,
 }
@@ -107,6 +119,10 @@ def raw_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_hits")
 
 
+def web_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "web_checkouts")
+
+
 def event_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "event_roles")
 

@@ -57,15 +57,23 @@ def _non_empty_string(v: Column, path: str) -> Column:
     return F.coalesce((_kind(v, path) == "STRING") & (F.variant_get(v, path, "string") != ""), F.lit(False))
 
 
+def json_value(body: Column) -> Column:
+    """The body as a variant, NULL unless it is one whole JSON value.
+
+    The parser stops after the first complete value. So the body has to be the first
+    of exactly two elements, the second being the body's own hash, which no body can
+    hold to close the array itself.
+    """
+    end = F.sha2(body, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == end) & _field(pair, "$[2]").isNull()
+    return F.when(whole, _field(pair, "$[0]"))
+
+
 def parse_hits(hits: DataFrame) -> DataFrame:
     """Hits with ``reason`` (NULL when valid) and the parsed event fields."""
-    body = F.col("body")
-    # The parser stops after the first complete value; as the first of exactly two
-    # elements, the body must be one whole value.
     hits.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == "end") & _field(pair, "$[2]").isNull()
-    v = F.when(whole, _field(pair, "$[0]"))
+    v = json_value(F.col("body"))
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     ts_kind = _kind(v, "$.event_timestamp_us")
     ts_us = F.try_variant_get(v, "$.event_timestamp_us", "bigint")

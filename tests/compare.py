@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("app_events", "app_users", "raw_hits", "event_roles", "report_periods")
+TABLES = ("app_events", "app_users", "raw_hits", "web_checkouts", "event_roles", "report_periods")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

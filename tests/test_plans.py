@@ -23,7 +23,7 @@ BATCH_JOBS = [
     if not name.startswith("_")
     and name not in {"context", "newest_shard", "funnel_spec", "report_periods", "test_devices", "ingest_event_shards",
                      "refresh_dashboard_report", "read_report_snapshot", "parse_raw_hits_stream", "stream_step_counts",
-                     "stream_exposure_windows", "identity_components", "person_funnel_counts"}
+                     "stream_exposure_windows", "identity_components", "person_funnel_counts", "erase_accounts"}
     and inspect.isfunction(getattr(jobs, name))
     and getattr(getattr(jobs, name), "__module__", "") == "stepwise.jobs"
 ]
