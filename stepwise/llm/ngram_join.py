@@ -249,25 +249,34 @@ def _parities(sets: DataFrame) -> DataFrame:
     return sets.select("row", "tokens").mapInArrow(read, "row long, " + ", ".join(f"p{i} long" for i in range(8)))
 
 
+def _distinct_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` without those that the very same rows have as another one: they would only repeat its pairs."""
+    members = [F.sum(F.xxhash64("row", F.lit(i)).cast("decimal(38,0)")).alias(f"sum{i}") for i in range(2)]
+    groups = keys.groupBy("key").agg(F.count("*").alias("size"), *members).where("size > 1")
+    return keys.join(groups.groupBy("size", "sum0", "sum1").agg(F.min("key").alias("key")).select("key"), "key")
+
+
 def _links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) over all links between the rows of ``keys`` (key, row, n)."""
     spark = keys.sparkSession
-    open_keys, links, groups = keys.withColumn("component", F.col("row")), None, None
+    parities = reliable_checkpoint(spark, _parities(sets))
+    unshared = " + ".join(f"bit_count(p{i} ^ p{i}_2)" for i in range(8))  # at least
+    may = f"{100 + percent} * (n + n_2 - ({unshared})) >= {2 * percent} * (n + n_2)"
+    open_keys, links, groups = _distinct_keys(keys).withColumn("component", F.col("row")), None, None
     for turn in range(ROUNDS + 1):
         ends = open_keys.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2")
         open_keys = reliable_checkpoint(spark, open_keys.join(ends.select("key"), "key"))
-        fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
         if turn < ROUNDS:
-            drawn = [F.min(F.struct(F.xxhash64("row", F.lit(PARTNERS * turn + i)), "row", "component", "n")) for i in range(PARTNERS)]
+            drawn = [F.min(F.struct(F.xxhash64("row", F.lit(PARTNERS * turn + i)), "row", "component")) for i in range(PARTNERS)]
             drawn = open_keys.groupBy("key").agg(F.array(*drawn).alias("drawn"))
-            met = open_keys.join(drawn, "key").select("row", "n", "component", F.explode(F.array_distinct("drawn")).alias("its"))
-            met = met.select("row", "n", "component", F.col("its.row").alias("other"), F.col("its.n").alias("m"), F.col("its.component").alias("its"))
-            pairs = met.where(f"component <> its AND {fits}").select(F.col("row").alias("a"), F.col("other").alias("b")).distinct()
+            met = open_keys.join(drawn, "key").select("row", "component", F.explode(F.array_distinct("drawn")).alias("its"))
+            pairs = met.where("component <> its.component").select(F.least("row", "its.row").alias("row"), F.greatest("row", "its.row").alias("row_2")).distinct()
+            ns = open_keys.select("row", "n").distinct().join(parities, "row")
+            others = ns.toDF(*(f"{c}_2" for c in ns.columns))
+            pairs = pairs.join(ns, "row").join(others, "row_2").where(may).select(F.col("row").alias("a"), F.col("row_2").alias("b"))
         else:
-            marked = reliable_checkpoint(spark, open_keys.select("key", "row", "n", "component").join(_parities(sets), "row"))
+            marked = reliable_checkpoint(spark, open_keys.select("key", "row", "n", "component").join(parities, "row"))
             others = marked.toDF(*(c if c == "key" else f"{c}_2" for c in marked.columns))
-            apart = " + ".join(f"bit_count(p{i} ^ p{i}_2)" for i in range(8))  # unshared tokens at least
-            may = f"{100 + percent} * (n + n_2 - ({apart})) >= {2 * percent} * (n + n_2)"
             met = marked.join(others, (marked["key"] == others["key"]) & F.expr(f"row < row_2 AND component <> component_2 AND {may}"))
             pairs = met.select(F.col("row").alias("a"), F.col("row_2").alias("b")).distinct()
         found = reliable_checkpoint(spark, _linked(reliable_checkpoint(spark, pairs), sets, percent))
