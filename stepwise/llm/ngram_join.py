@@ -49,8 +49,10 @@ BLOCK_BITS = 11
 ROUNDS = 3
 #: Documents of each key that the others are compared with in a round.
 PARTNERS = 4
-#: Rows of the table that tells which texts are read again, 16 bytes each.
+#: Rows of the table that tells which texts or token sets are needed, 16 bytes each.
 SLOTS = 1 << 17
+#: Keys of a document by which repeated pairs are recognised.
+EARLIER = 64
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -198,16 +200,20 @@ def _shared_tokens(sets: DataFrame, use: Callable[[int, np.ndarray, np.ndarray],
     return held.cogroup(answers.groupBy("block")).applyInArrow(answer, "key long, row long, n long")
 
 
-def _whole_sets(rows: DataFrame, nodes: DataFrame, size: int, rules: Prefixes) -> DataFrame:
-    """(block, row, n, tokens) of ``nodes`` (node, id, digest, n), read again from their texts.
+def _passed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose ``column`` is in ``wanted``, and few others.
 
-    A table of at most ``SLOTS`` rows with a bit for each id first passes over most
-    other texts where they are read.
+    A table of at most ``SLOTS`` rows with a bit for each value passes over them where they are read.
     """
-    h = F.xxhash64("id")
-    slot, bit = F.pmod(h, F.lit(SLOTS)).cast("int"), F.expr(f"shiftleft(1L, cast(pmod(shiftright(xxhash64(id), 40), 64) AS int))")
-    bits = nodes.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
-    few = rows.withColumn("slot", slot).join(F.broadcast(bits), "slot").where(F.col("bits").bitwiseAND(bit) != 0)
+    h = F.xxhash64(column)
+    slot, bit = F.pmod(h, F.lit(SLOTS)).cast("int"), F.expr(f"shiftleft(1L, cast(pmod(shiftright(xxhash64({column}), 40), 64) AS int))")
+    bits = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    return rows.withColumn("slot", slot).join(F.broadcast(bits), "slot").where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
+def _whole_sets(rows: DataFrame, nodes: DataFrame, size: int, rules: Prefixes) -> DataFrame:
+    """(block, row, n, tokens) of ``nodes`` (node, id, digest, n), read again from their texts."""
+    few = _passed(rows, "id", nodes)
     sets = _token_sets(few.select("id", "text"), size, rules, whole=True).select("digest", "n", "tokens")
     found = sets.join(nodes.select(F.col("node").alias("row"), "digest", "n"), ["digest", "n"])
     # Nodes are unique by digest and n, so this grouping reuses the join's partitioning and token sets move once.
@@ -230,8 +236,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ones, others = (sets.select(F.col("row").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab")
-    others = others.join(pairs.select("b").distinct(), "b")
+    ones, others = (_passed(sets.select(F.col("row").alias(c), F.col("tokens").alias(f"{c}_tokens")), c, pairs) for c in "ab")
     return pairs.join(ones, "a").join(others, "b").select("a", "b", "a_tokens", "b_tokens").mapInArrow(compare, "a long, b long")
 
 
@@ -275,9 +280,13 @@ def _links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             others = ns.toDF(*(f"{c}_2" for c in ns.columns))
             pairs = pairs.join(ns, "row").join(others, "row_2").where(may).select(F.col("row").alias("a"), F.col("row_2").alias("b"))
         else:
-            marked = reliable_checkpoint(spark, open_keys.select("key", "row", "n", "component").join(parities, "row"))
+            # Pairs meet under many keys; all but the first of them know an earlier one.
+            first = open_keys.groupBy("row").agg(F.slice(F.sort_array(F.collect_set("key")), 1, EARLIER).alias("first"))
+            marked = open_keys.select("key", "row", "n", "component").join(first, "row").join(parities, "row")
+            marked = marked.withColumn("earlier", F.filter("first", lambda k: k < F.col("key"))).drop("first")
+            marked = reliable_checkpoint(spark, marked)
             others = marked.toDF(*(c if c == "key" else f"{c}_2" for c in marked.columns))
-            met = marked.join(others, (marked["key"] == others["key"]) & F.expr(f"row < row_2 AND component <> component_2 AND {may}"))
+            met = marked.join(others, (marked["key"] == others["key"]) & F.expr(f"row < row_2 AND component <> component_2 AND {may} AND NOT arrays_overlap(earlier, earlier_2)"))
             pairs = met.select(F.col("row").alias("a"), F.col("row_2").alias("b")).distinct()
         found = reliable_checkpoint(spark, _linked(reliable_checkpoint(spark, pairs), sets, percent))
         links = found if links is None else links.unionByName(found)
