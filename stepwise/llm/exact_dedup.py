@@ -97,14 +97,14 @@ def mark_exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = PREFIX_CHARS
 ) -> DataFrame:
-    """``docs`` with one whole row for each text, that with the largest id (then the largest other columns).
+    """``docs`` with one whole row for each text, that with the largest id (then the last one read).
 
     Rows that cannot have a copy pass straight through; only the others move,
     and each task sends at most one row per text.
     """
     others = [docs[c] for c in docs.columns if c != id_col]
     rows = docs.select(F.struct(docs[id_col], *others).alias("row"), _content(docs[text_col]).alias("content"))
-    flagged = _flagged(rows, prefix_chars)
+    flagged = _flagged(rows, prefix_chars).withColumn("nth", F.monotonically_increasing_id())
     single = flagged.where(~F.col("shared")).select("row")
-    winners = flagged.where("shared").groupBy(F.sha2("content", 256).alias("sha")).agg(F.max("row").alias("row")).select("row")
+    winners = flagged.where("shared").groupBy(F.sha2("content", 256).alias("sha")).agg(F.max_by("row", F.struct(F.col("row").getField(id_col), "nth")).alias("row")).select("row")
     return single.unionByName(winners).select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNKNOWN = "und"
 LONGEST = 4
@@ -92,7 +93,7 @@ class LanguageModel:
     def score(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability, judged from as much evidence as 20 words give."""
         words = _LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not any(c.isalpha() for w in words for c in w):  # signs such as a half are no letters
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
         for start in range(0, len(words), 50_000):
@@ -150,8 +151,8 @@ def learn_languages(
     return LanguageModel({(r.lang, r.kind, r.term): r.n for r in kept.toLocalIterator()})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` plus lang_pred and lang_score, for every row."""
+def _identified(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    """(row, lang_pred, lang_score): every row of ``docs`` as one column, apart from what is found."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.struct("*").alias("row"), docs[text_col].cast("string").alias("text"))
 
@@ -161,5 +162,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
             langs, scores = [x[0] for x in found], [x[1] for x in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "lang_score"])
 
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(identify, f"row {kind}, lang_pred string, lang_score double").select("row.*", "lang_pred", "lang_score")
+    return rows.mapInArrow(identify, T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` plus lang_pred and lang_score, for every row; its own columns of these names are replaced."""
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    return _identified(docs, model, text_col).select(*kept, "lang_pred", "lang_score")
+
+
+def recognised(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Those rows of ``docs`` whose language is recognised, with the columns they have."""
+    found = _identified(docs, model, text_col).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -8,11 +8,12 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from stepwise.llm import mixing
 from stepwise.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
-from stepwise.llm.language import identify_languages, learn_languages
+from stepwise.llm.language import identify_languages, learn_languages, recognised
 from stepwise.llm.mixing import mix_documents, mix_shares
 from stepwise.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from stepwise.llm.quality import score_quality
@@ -160,3 +161,17 @@ def test_texts_come_back(spark):
     found = {r.doc_id: r for r in decode_pieces(encoded, model).collect()}
     assert {i: r.text for i, r in found.items()} == {i: t or "" for i, t in enumerate(texts)}
     assert all(r.restored and r.n_pieces == len(r.piece_ids) for r in found.values())
+
+
+def test_stages_keep_tables_with_other_columns(spark):
+    """A map, names with blanks and columns named like the results; signs that are no letters have no language."""
+    texts = [(i, "the cat sat on the mat" if i % 2 else "der hund lag auf dem bett", "en" if i % 2 else "de") for i in range(8)] + [(8, "½ ² ①", "en")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string").withColumns(
+        {"lang_pred": F.lit("own"), "a b:c": F.lit(1), "tags": F.create_map(F.lit("k"), F.col("doc_id"))}
+    )
+    kept = recognised(docs, learn_languages(docs))
+    assert kept.columns == docs.columns and {r["lang_pred"] for r in kept.collect()} == {"own"}
+    assert {r["doc_id"] for r in kept.collect()} == set(range(8))
+    assert {r["lang_pred"] for r in identify_languages(docs, learn_languages(docs)).where("doc_id = 8").collect()} == {"und"}
+    found = drop_exact_duplicates(kept).collect()
+    assert sorted((r["doc_id"], r["tags"]) for r in found) == [(6, {"k": 6}), (7, {"k": 7})]
