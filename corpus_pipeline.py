@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stepwise.llm.exact_dedup import drop_exact_duplicates
-from stepwise.llm.language import UNKNOWN, identify_languages, learn_languages
+from stepwise.llm.language import learn_languages, recognised
 from stepwise.llm.mixing import mix_documents
 from stepwise.llm.ngram_join import drop_near_duplicates
 from stepwise.llm.pieces import PieceModel, default_model, encode_pieces
@@ -19,8 +19,7 @@ from stepwise.session import scratch_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is recognised, however short they are."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where(found["lang_pred"] != UNKNOWN).select(*docs.columns)
+    return recognised(docs, learn_languages(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
