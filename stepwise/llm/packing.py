@@ -32,7 +32,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.types import StructField
 
 from stepwise.session import stored_table
 
@@ -228,7 +227,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, i
     """One row per piece with its task and its number among the task's pieces of equal length."""
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     kinds = {"piece": T.IntegerType(), "start": T.LongType(), "length": T.LongType(), "ids_crc32": T.LongType(), "nth": T.LongType()}
-    schema = T.StructType([rows.schema["id"], *(StructField(name, kind) for name, kind in kinds.items())])
+    schema = T.StructType([rows.schema["id"], *(T.StructField(name, kind) for name, kind in kinds.items())])
     if keep_ids:
         schema = schema.add("ids", T.BinaryType())
 

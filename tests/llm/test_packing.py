@@ -61,7 +61,7 @@ def test_ids_are_those_of_the_tokenizers_library():
 def test_pieces_join_to_their_documents_and_sequences_have_no_gaps(spark):
     """Made-up texts: empty, NULL, repeated and long ones, with clashing columns."""
     rng = random.Random(2)
-    texts = [None, "", "a", "a", "word " * 500, *(" ".join(f"w{rng.randrange(99)}" for _ in range(rng.randrange(60))) for _ in range(80))]
+    texts = [None, "", "a", "a", "word " * 500, *(" ".join(f"w{rng.randrange(99)}" for _ in range(rng.randrange(20))) for _ in range(80))]
     docs = spark.createDataFrame([(i // 2, t, 1, "x") for i, t in enumerate(texts)], "doc_id long, text string, length int, task string").repartition(3)
     packed = pack_documents(docs, VOCABULARY, capacity=64, keep_ids=True)
     library = Tokenizer.from_file(VOCABULARY)
@@ -81,8 +81,9 @@ def test_pieces_join_to_their_documents_and_sequences_have_no_gaps(spark):
     assert sum(len(ids) for *_, ids in starts) == sum(len(ids) for _, ids in expected)
     whole = {tuple(ids) for _, ids in expected if len(ids) <= 64}
     assert whole == {tuple(ids) for _, piece, start, ids in starts if piece == 0 and ids[-1] == 2}
-    long_one = sorted((piece, start, ids) for doc, piece, start, ids in starts if doc == 2 and (len(ids) == 64 or start or piece == 0 and ids[-1] != 2))
-    assert [i for *_, ids in long_one for i in ids] == expected[[d for d, _ in expected].index(2)][1] or len(long_one) > 1
+    cut = sorted((start, ids) for _, piece, start, ids in starts if piece or ids[-1] != 2)  # pieces of the only long document
+    (long_one,) = (ids for _, ids in expected if len(ids) > 64)
+    assert [i for start, ids in cut for i in ids] == long_one and [start for start, _ in cut[1:]] == list(range(len(cut[0][1]), len(long_one), 64))
     sequences = packed_sequences(packed).collect()
     assert {len(s["ids"]) // 4 for s in sequences} <= set(range(1, 65)) and len(sequences) == len(by_sequence)
     assert sum(len(s["documents"]) for s in sequences) == len(starts)
