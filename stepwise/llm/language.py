@@ -154,11 +154,12 @@ def learn_languages(
 def _identified(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
     """(row, lang_pred, lang_score): every row of ``docs`` as one column, apart from what is found."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.struct("*").alias("row"), docs[text_col].cast("string").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
+    place = docs.columns.index(text_col)  # the text is read where it is, as a second copy would take as much memory again
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(t.as_py()) for t in batch.column(1)]
+            found = [shared.value.score(t.as_py()) for t in batch.column(0).field(place)]
             langs, scores = [x[0] for x in found], [x[1] for x in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "lang_score"])
 

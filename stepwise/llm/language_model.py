@@ -5,17 +5,17 @@ of the word within the class. The commonest words are classes of their own, all
 others are classed by their ending. The class softmax has features for the last
 word's class, for the one before it with the last skipped, and for both, hashed
 into a fixed table; it is trained by gradient steps that Spark sums over
-everything learnt from. A word within its class has the same three features of
-the real words before it, hashed into a table that grows with the corpus: its
-smoothed frequency is mixed with how often it followed the skipped word, the last
-one, and both, among the words of its class. How much these count is what
-predicts every learnt word best from all others.
+everything learnt from. Within a class, two more softmaxes of 16 branches each
+lead to a group of words. They have the same three features of the real words
+before, hashed into a table of fixed size; every task takes gradient steps over
+its own texts, and Spark averages the weights by how often each was used. Within
+its group a word has its smoothed frequency.
 
-Counts come from the whole corpus. Texts are held in blocks; each block asks for
-the counts of its own words and features only, so no task holds the whole table.
+Word counts come from the whole corpus. Texts are held in blocks; each block asks
+for the counts of its own words only, so no task holds the whole table.
 
 Defined cases: NULL and empty texts consist of the end token; words never learnt
-share one outcome of their class; without anything to learn from, all counts are
+share one outcome of their group; without anything to learn from, all counts are
 0; repeated rows are scored alike; extra columns are ignored.
 """
 
@@ -23,16 +23,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from stepwise.llm.words import WordHashes, corpus_counts, folded, joined_counts, mixed, parts_for, split_words
+from stepwise.llm.words import WordHashes, corpus_counts, joined_counts, mixed, parts_for, split_words
 from stepwise.session import reliable_checkpoint, stored_table
 
 CLASSES = 256
@@ -42,8 +42,14 @@ NAMED = 127
 PAIRS = 4096
 BLOCK_TOKENS = 1_000_000
 SMOOTH = 0.1
-#: Weights tried for each feature of real words; 0 leaves a word its frequency in the class.
-SHARES = (0.0, 0.05, 0.15, 0.3, 0.5, 0.7)
+#: Different words that a task counts before it passes their counts on.
+HELD_WORDS = 500_000
+#: Branches of both softmaxes within a class.
+BRANCHES = 16
+#: Tokens of one gradient step within classes.
+STEP_TOKENS = 1024
+#: Parts in which the weights of all tasks are averaged.
+SLICES = 16
 END = b"\n"
 
 
@@ -71,16 +77,6 @@ class Block:
         self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words)))
         self.size += len(words)
 
-    def contexts(self, classes: Classes) -> tuple[np.ndarray, np.ndarray]:
-        """(class two before, class before, class) of every token as one number; start of each text."""
-        own = np.fromiter(map(classes.__getitem__, self.numbers), np.int64, len(self.numbers))
-        now = own[np.concatenate(self.texts)]
-        starts = np.cumsum([0, *map(len, self.texts)])[:-1]
-        last, skipped = np.roll(now, 1), np.roll(now, 2)
-        last[starts] = skipped[starts] = 0
-        skipped[np.minimum(starts + 1, len(now) - 1)] = 0
-        return skipped << 16 | last << 8 | now, starts
-
 
 class _Numbers(dict):
     def __missing__(self, word: bytes) -> int:
@@ -88,6 +84,14 @@ class _Numbers(dict):
         return number
 
 
+def preceding(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last and the skipped token before each token; 0, the end, where a text has none."""
+    last, skipped = np.roll(tokens, 1), np.roll(tokens, 2)
+    last[starts] = skipped[starts] = 0
+    skipped[np.minimum(starts + 1, len(tokens) - 1)] = 0
+    return last, skipped
+
+
 class ClassModel:
     """Weights of the class softmax: for the last class, the skipped one, and hashed pairs of both."""
 
@@ -130,6 +134,74 @@ class ClassModel:
         return out
 
 
+class WordModel:
+    """Weights of the softmaxes that lead from a class to one of its groups of words.
+
+    A word is a hash with its class in the lowest byte and its group in the next:
+    four bits for the first branch, four for the second.
+    """
+
+    def __init__(self, totals: np.ndarray):
+        """``totals``: tokens of each group and class."""
+        n = totals.reshape(BRANCHES, BRANCHES, CLASSES).transpose(2, 1, 0) + 1 / BRANCHES
+        first = n.sum(axis=2)
+        first, second = first / first.sum(axis=1, keepdims=True), n / first[:, :, None]
+        self.bias = np.log(np.concatenate([first, second.reshape(-1, BRANCHES)])).astype(np.float32)
+        self.weights = np.zeros((1 << 16, BRANCHES), np.float32)
+
+    @staticmethod
+    def steps(own: np.ndarray, last: np.ndarray, skipped: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For both softmaxes: where each word stands, the branch it takes, and the weights of its three features."""
+        kind, first, second = (own & np.uint64(255)).astype(np.int64), (own >> np.uint64(8) & np.uint64(15)).astype(np.int64), (own >> np.uint64(12) & np.uint64(15)).astype(np.int64)
+        before = [skipped | np.uint64(1), mixed(last), mixed(mixed(skipped) + last)]
+        for node, branch in ((kind, first), (CLASSES + BRANCHES * kind + first, second)):
+            at = mixed(node.astype(np.uint64) + np.uint64(1))
+            yield node, branch, [((b ^ at) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.uint16) for b in before]
+
+    def odds(self, node: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
+        """Probability of every branch."""
+        x = self.bias[node]
+        for r in rows:
+            x += self.weights[r]
+        np.exp(x, out=x)
+        x /= x.sum(axis=1, keepdims=True)
+        return x
+
+    def score(self, own: np.ndarray, last: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word's group in its class."""
+        out = np.zeros(len(own))
+        for i in range(0, len(own), STEP_TOKENS):
+            part = slice(i, i + STEP_TOKENS)
+            for node, branch, rows in self.steps(own[part], last[part], skipped[part]):
+                out[part] += np.log10(self.odds(node, rows)[np.arange(len(node)), branch])
+        return out
+
+
+class WordTrainer:
+    """Gradient steps of one task, from a model of its own."""
+
+    def __init__(self, model: WordModel, rate: float):
+        self.model, self.rate = model, rate
+        self.squares = np.ones(len(model.weights), np.float32)
+        self.uses = np.zeros(len(model.weights), np.float32)
+
+    def learn(self, own: np.ndarray, last: np.ndarray, skipped: np.ndarray) -> None:
+        for i in range(0, len(own), STEP_TOKENS):
+            part = slice(i, i + STEP_TOKENS)
+            for node, branch, rows in self.model.steps(own[part], last[part], skipped[part]):
+                missed = -self.model.odds(node, rows)
+                missed[np.arange(len(node)), branch] += 1
+                rows = np.concatenate(rows)
+                order = np.argsort(rows, kind="stable")
+                rows = rows[order]
+                starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+                found = rows[starts]
+                step = np.add.reduceat(missed.take(order % len(node), axis=0), starts, axis=0)
+                self.squares[found] += np.einsum("ij,ij->i", step, step)
+                self.model.weights[found] += step * (self.rate / np.sqrt(self.squares[found]))[:, None]
+                self.uses[found] += np.diff(starts, append=len(rows))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[Block, list[tuple]]]:
     """Blocks of texts, with the other columns of their rows."""
     block, rows = Block(), []
@@ -146,33 +218,94 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[Bl
 
 
 def common_words(texts: DataFrame) -> list[bytes]:
-    """The commonest words of ``texts`` (text); each task names its 20 times as many commonest ones."""
+    """The commonest words of ``texts`` (text), by their counts over all of them."""
+
+    def counted_words(found: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": pa.array(list(found), pa.binary()), "n": pa.array(list(found.values()), pa.int64())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
                 found.update(split_words(text.as_py()))
-            if len(found) > 1_000_000:
-                found = Counter(dict(found.most_common(200_000)))
-        top = found.most_common(20 * NAMED)
-        yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in top], pa.binary()), "n": pa.array([n for _, n in top], pa.int64())})
+            if len(found) > HELD_WORDS:
+                yield counted_words(found)
+                found = Counter()
+        yield counted_words(found)
 
     counted = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [bytes(r.word) for r in counted.orderBy(F.desc("n"), "word").limit(NAMED).collect()]
 
 
-def train_classes(texts: DataFrame, classes: Classes, steps: int = 25, rate: float = 0.5) -> tuple[ClassModel, np.ndarray]:
-    """The class softmax, and how often each class was seen.
+def _words(row: dict[str, bytes], learnt: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(own, last, skipped) word of the tokens of a block, only learnt ones with ``learnt``, and the start of each text."""
+    sizes, tokens, terms = np.frombuffer(row["sizes"], np.uint32), np.frombuffer(row["tokens"], np.uint32), np.frombuffer(row["terms"], np.uint64)
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    found = (tokens, *preceding(tokens, starts))
+    if learnt:
+        keep = np.repeat(np.frombuffer(row["learn"], bool), sizes)
+        found = tuple(x[keep] for x in found)
+    return *(terms[x] for x in found), starts
+
+
+def _triples(own: np.ndarray, last: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+    """Classes of the skipped, the last and the own word as one number."""
+    own, last, skipped = ((x & np.uint64(255)).astype(np.int64) for x in (own, last, skipped))
+    return skipped << 16 | last << 8 | own
+
+
+def _learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for i in range(len(batch)):
+            own, last, skipped, _ = _words({c: batch.column(c)[i].as_py() for c in batch.schema.names}, learnt=True)
+            if len(own):
+                yield own, last, skipped
+
+
+def train_words(held: DataFrame, totals: np.ndarray, rate: float = 1.0) -> WordModel:
+    """The softmaxes within classes, averaged over the tasks that read ``held`` (sizes, learn, tokens, terms)."""
+    model = WordModel(totals)
+    shared = held.sparkSession.sparkContext.broadcast(model)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = WordTrainer(deepcopy(shared.value), rate)
+        for words in _learnt(batches):
+            at = np.flatnonzero((words[0] & np.uint64(255)) > NAMED)
+            trainer.learn(*(x[at] for x in words))
+        sums = np.column_stack([trainer.model.weights * trainer.uses[:, None], trainer.uses])
+        if trainer.uses.any():
+            yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "sums": [part.tobytes() for part in np.split(sums, SLICES)]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, sums in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                found[number] = found.get(number, 0) + np.frombuffer(sums.as_py(), np.float32).astype(float)
+        if found:
+            yield pa.RecordBatch.from_pydict({"slice": list(found), "sums": [x.tobytes() for x in found.values()]})
+
+    kind = "slice long, sums binary"
+    parts = held.mapInArrow(train, kind).repartition(SLICES, "slice").mapInArrow(add, kind)
+    for row in parts.toLocalIterator():
+        sums = np.frombuffer(row.sums).reshape(-1, BRANCHES + 1)
+        np.split(model.weights, SLICES)[row.slice][:] = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+    return model
+
+
+def train_classes(held: DataFrame, totals: np.ndarray, steps: int = 25, rate: float = 0.5) -> ClassModel:
+    """The class softmax from ``held`` (sizes, learn, tokens, terms) and the tokens of each class.
 
     The corpus is reduced to counts of class triples, at most ``CLASSES`` cubed of
     them at any size; each step sums their gradient on the executors.
     """
-    spark = texts.sparkSession
+    spark = held.sparkSession
+    model = ClassModel(totals)
+    if not totals.any():
+        return model
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _ in _blocks(batches, 0):
-            tokens, n = np.unique(block.contexts(classes)[0].astype(np.uint32), return_counts=True)
+        for words in _learnt(batches):
+            tokens, n = np.unique(_triples(*words).astype(np.uint32), return_counts=True)
             own, starts = np.unique(tokens >> 18, return_index=True)
             parts = list(zip(starts, [*starts[1:], len(tokens)], strict=True))
             yield pa.RecordBatch.from_pydict(
@@ -186,16 +319,11 @@ def train_classes(texts: DataFrame, classes: Classes, steps: int = 25, rate: flo
     def add(table: pa.Table) -> pa.Table:
         tokens, place = np.unique(np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint32), return_inverse=True)
         n = np.bincount(place, np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)).astype(np.int64)
-        totals = np.bincount(tokens & 255, n, CLASSES).astype(np.int64)
-        return pa.table({"tokens": [tokens.tobytes()], "counts": [n.tobytes()], "totals": [totals.tobytes()]})
+        return pa.table({"tokens": [tokens.tobytes()], "counts": [n.tobytes()]})
 
-    counted = texts.mapInArrow(count, "part long, tokens binary, counts binary")
-    counted = reliable_checkpoint(spark, counted.groupBy("part").applyInArrow(add, "tokens binary, counts binary, totals binary"))
-    totals = sum((np.frombuffer(r.totals, np.int64) for r in counted.select("totals").toLocalIterator()), np.zeros(CLASSES, np.int64))
-    model = ClassModel(totals)
-    if not totals.any():
-        return model, totals
-    triples = reliable_checkpoint(spark, counted.select("tokens", "counts").coalesce(8))
+    counted = held.mapInArrow(count, "part long, tokens binary, counts binary")
+    counted = reliable_checkpoint(spark, counted.groupBy("part").applyInArrow(add, "tokens binary, counts binary"))
+    triples = reliable_checkpoint(spark, counted.coalesce(8))
     squares = [np.full_like(w, 1e-8) for w in model.weights]
     for _ in range(steps):
         shared = spark.sparkContext.broadcast(model)
@@ -216,44 +344,7 @@ def train_classes(texts: DataFrame, classes: Classes, steps: int = 25, rate: flo
             square += g**2
             weights += rate * g / np.sqrt(square)
         shared.unpersist()
-    return model, totals
-
-
-def word_features(tokens: np.ndarray, starts: np.ndarray, terms: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens that share their class with other words, and the table keys of their features.
-
-    ``terms`` has the hash of each word with its class in the lowest byte, that of
-    the end first. Keys are one row for each of the skipped word, the last one and
-    both, with the token's word, then three rows with its class alone.
-    """
-    own = terms[tokens]
-    last, skipped = np.roll(own, 1), np.roll(own, 2)
-    last[starts] = skipped[starts] = terms[0]
-    skipped[np.minimum(starts + 1, len(own) - 1)] = terms[0]
-    at = np.flatnonzero((own & np.uint64(255)) > NAMED)
-    own, last, skipped = own[at], last[at], skipped[at]
-    before = [mixed(skipped + np.uint64(1)), mixed(last + np.uint64(2)), mixed(mixed(skipped + np.uint64(3)) + last)]
-    return at, folded(np.stack([mixed(b + x) for x in (mixed(own), own & np.uint64(255)) for b in before]), parts)
-
-
-def own_counts(keys: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted different ``keys``, and how often each is that of a learnt token."""
-    found = np.unique(keys)
-    seen, n = np.unique(keys[:, learnt], return_counts=True)
-    counts = np.zeros(len(found), np.int64)
-    counts[np.searchsorted(found, seen)] = n
-    return found, counts
-
-
-def within_class(frequency: np.ndarray, followed: np.ndarray, share: float) -> np.ndarray:
-    """Probability of words in their class: ``frequency`` mixed with the share of each feature's tokens that are the word.
-
-    ``followed`` has three rows of counts with the word, then three with its class.
-    """
-    for word, kind in zip(followed[:3], followed[3:], strict=True):
-        weight = share / (kind + 1)
-        frequency = (1 - weight * kind) * frequency + weight * word
-    return frequency
+    return model
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,15 +355,11 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     spark = docs.sparkSession
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    texts = rows.where("learn").select("text")
-    classes = Classes(common_words(texts))
-    model, seen = train_classes(texts, classes)
-    shared = spark.sparkContext.broadcast((model, classes))
+    shared_classes = spark.sparkContext.broadcast(Classes(common_words(rows.where("learn").select("text"))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per block."""
-        model, classes = shared.value
-        hashes = WordHashes()
+        classes, hashes = shared_classes.value, WordHashes()
         for number, (block, own) in enumerate(_blocks(batches, 1)):
             words = list(block.numbers)
             kinds = np.fromiter(map(classes.__getitem__, words), np.uint64, len(words))
@@ -281,80 +368,49 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             learn = np.fromiter((learn for _, learn in own), bool, len(own))
             numbers = np.concatenate(block.texts)
             counts = np.bincount(numbers[np.repeat(learn, sizes)], minlength=len(words)).astype(np.uint32)
-            tokens, starts = block.contexts(classes)
-            scores = np.add.reduceat(model.score(tokens).astype(float), starts)
-            arrays = {"scores": scores, "sizes": sizes, "learn": learn, "tokens": numbers, "terms": terms, "counts": counts}
+            arrays = {"sizes": sizes, "learn": learn, "tokens": numbers, "terms": terms, "counts": counts}
             row = {"block": pa.array([number], pa.int64()), "ids": pa.array([[i for i, _ in own]], pa.list_(id_type))}
             yield pa.RecordBatch.from_pydict(row | {k: pa.array([a.tobytes()], pa.binary()) for k, a in arrays.items()})
 
     id_type = to_arrow_type(rows.schema["id"].dataType)
     kind = rows.schema["id"].dataType.simpleString()
-    held = rows.mapInArrow(read, f"block long, ids array<{kind}>, scores binary, sizes binary, learn binary, tokens binary, terms binary, counts binary")
+    held = rows.mapInArrow(read, f"block long, ids array<{kind}>, sizes binary, learn binary, tokens binary, terms binary, counts binary")
     held = stored_table(spark, held.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block")), "words")
-    size = held.agg(F.sum(F.octet_length("counts") / 4), F.sum(F.octet_length("tokens") / 4)).first()
-    answers = stored_table(spark, corpus_counts(held.select("block", "terms", "counts"), parts_for(int(size[0] or 0))), "counts")
-    distinct = sum((np.frombuffer(r.totals, np.int64) for r in answers.where("block < 0").toLocalIterator()), np.zeros(CLASSES, np.int64))
-    total = int(seen.sum())
-    whole = np.log10(total + SMOOTH * (distinct.sum() + 1))
-    within = seen + SMOOTH * (distinct + 1)
-    parts = parts_for(3 * int(size[1] or 0))
-
-    def features(sizes: bytes, learn: bytes, tokens: bytes, terms: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens with features, their keys, and which of them are learnt from."""
-        lengths = np.frombuffer(sizes, np.uint32)
-        starts = np.cumsum(lengths, dtype=np.int64) - lengths
-        at, keys = word_features(np.frombuffer(tokens, np.uint32), starts, np.frombuffer(terms, np.uint64), parts)
-        return at, keys, np.repeat(np.frombuffer(learn, bool), lengths)[at]
+    size = held.agg(F.sum(F.octet_length("counts") / 4)).first()[0]
+    answers = stored_table(spark, corpus_counts(held.select("block", "terms", "counts"), parts_for(int(size or 0)), endings=1 << 16), "counts")
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, *arrays in zip(*batch.columns, strict=True):
-                _, keys, learnt = features(*(a.as_py() for a in arrays))
-                found, n = own_counts(keys, learnt)
-                if len(found):
-                    yield pa.RecordBatch.from_pydict({"block": [block.as_py()], "terms": [found.tobytes()], "counts": [n.astype(np.uint32).tobytes()]})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"totals": [sum((np.frombuffer(t.as_py(), np.int64) for b in batches for t in b.column(0)), np.zeros(2 << 16, np.int64)).tobytes()]})
 
-    asked = held.select("block", "sizes", "learn", "tokens", "terms").mapInArrow(ask, "block long, terms binary, counts binary")
-    followed = corpus_counts(asked, parts, fold=True, others=True).withColumn("feature", F.lit(True))
-    answers = answers.withColumn("feature", F.lit(False)).unionByName(followed).where("block >= 0")
+    summed = answers.where("block < 0").select("totals").coalesce(8).mapInArrow(add, "totals binary")
+    distinct, seen = np.split(sum((np.frombuffer(r.totals, np.int64) for r in summed.toLocalIterator()), np.zeros(2 << 16, np.int64)), 2)
+    total = int(seen.sum())
+    whole = np.log10(total + SMOOTH * (distinct.sum() + 1))
+    learnt = held.select("sizes", "learn", "tokens", "terms")
+    model = train_classes(learnt, seen.reshape(-1, CLASSES).sum(axis=0))
+    shared = spark.sparkContext.broadcast((model, train_words(learnt, seen), np.log10(seen + SMOOTH * (distinct + 1))))
 
     def finish(table: pa.Table, answered: pa.Table) -> pa.Table:
-        row = {c: table.column(c)[0].as_py() for c in ("scores", "sizes", "learn", "tokens", "terms")}
-        scores, lengths, tokens = np.frombuffer(row.pop("scores")), np.frombuffer(row["sizes"], np.uint32), np.frombuffer(row["tokens"], np.uint32)
-        own = np.frombuffer(row["terms"], np.uint64)
-        terms, totals = joined_counts(answered.filter(pc.invert(answered.column("feature"))))
-        n = totals[np.searchsorted(terms, own)]
-        kinds = (own & np.uint64(255)).astype(np.int64)
-        starts = np.cumsum(lengths, dtype=np.int64) - lengths
+        model, groups, within = shared.value
+        row = {c: table.column(c)[0].as_py() for c in ("sizes", "tokens", "terms")}
+        own, last, skipped, starts = _words(row, learnt=False)
+        tokens, words = np.frombuffer(row["tokens"], np.uint32), np.frombuffer(row["terms"], np.uint64)
+        terms, totals = joined_counts(answered)
+        n = totals[np.searchsorted(terms, words)]
         logs = np.log10(n + SMOOTH)
-        inside = (logs - np.log10(within[kinds]))[tokens]
-
-        at, keys, learnt = features(**row)
-        found, counts = own_counts(keys, learnt)
-        terms, totals = joined_counts(answered.filter(answered.column("feature")))
-        counts[np.searchsorted(found, terms)] = totals
-        counts = counts[np.searchsorted(found, keys)]
-        n_own, n_class = n[tokens[at]], within[kinds[tokens[at]]]
-        tried, fits = [], []
-        for share in SHARES:
-            inside[at] = np.log10(within_class((n_own + SMOOTH) / n_class, counts, share))
-            tried.append(scores + np.add.reduceat(inside, starts))
-            others = within_class((n_own[learnt] - 1 + SMOOTH) / (n_class[learnt] - 1), counts[:, learnt] - 1, share)
-            fits.append(np.log10(others).sum())
+        scores = model.score(_triples(own, last, skipped)) + (logs - within[(words & np.uint64(0xFFFF)).astype(np.int64)])[tokens]
+        at = np.flatnonzero((own & np.uint64(255)) > NAMED)
+        scores[at] += groups.score(own[at], last[at], skipped[at])
+        lengths = np.frombuffer(row["sizes"], np.uint32)
         out = {
             "id": table.column("ids").combine_chunks().flatten(),
             "n_tokens": lengths.astype(np.int64),
             "n_known": np.add.reduceat((n > 0)[tokens].astype(np.int64), starts),
             "base_score": np.add.reduceat(logs[tokens], starts) - whole * lengths,
-            "tried": pa.array(list(np.stack(tried, axis=1)), pa.list_(pa.float64())),
-            "fits": pa.array([fits] + [None] * (len(lengths) - 1), pa.list_(pa.float64())),
+            "score": np.add.reduceat(scores, starts),
         }
         return pa.table(out)
 
-    scored = held.drop("counts").groupBy("block").cogroup(answers.groupBy("block"))
-    scored = scored.applyInArrow(finish, f"id {kind}, n_tokens long, n_known long, base_score double, tried array<double>, fits array<double>")
-    scored = stored_table(spark, scored, "scores")
-    fits = scored.agg(*[F.sum(F.col("fits")[i]) for i in range(len(SHARES))]).first()
-    best = int(np.argmax([fit or 0.0 for fit in fits]))
-    trained = F.lit(total).cast("long").alias("train_tokens")
-    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", trained, "base_score", F.col("tried")[best].alias("score"))
+    scored = held.drop("counts", "learn").groupBy("block").cogroup(answers.where("block >= 0").groupBy("block"))
+    scored = scored.applyInArrow(finish, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -57,17 +57,16 @@ def parts_for(terms: int) -> int:
     return 12 + terms // TERMS_PER_TASK
 
 
-def corpus_counts(requests: DataFrame, parts: int, least: int = 0, fold: bool = False, others: bool = False) -> DataFrame:
+def corpus_counts(requests: DataFrame, parts: int, least: int = 0, fold: bool = False, endings: int = 0) -> DataFrame:
     """(block, terms, totals): what the terms of each block sum to over all blocks.
 
     ``requests`` has (block long, terms binary, counts binary): the terms of a
     block as 64-bit numbers, each once, and their counts in it as 32-bit numbers.
     A frequent term is one entry for each block, however many texts have it. A
     block gets an answer from each part, without terms whose total is below
-    ``least``, and with ``others`` without those that no other block adds to; with
-    ``fold``, terms come back as ``folded`` makes them. Block -1
-    has for each part how many different terms with a total above 0 end in each
-    of the 256 lowest bytes.
+    ``least``; with ``fold``, terms come back as ``folded`` makes them. With
+    ``endings``, a power of two, block -1 has for each part how many different terms
+    with a total above 0 have each remainder by it, then what these sum to.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,15 +93,14 @@ def corpus_counts(requests: DataFrame, parts: int, least: int = 0, fold: bool =
         asked, n = np.frombuffer(b"".join(terms), np.uint32 if fold else np.uint64), np.frombuffer(b"".join(counts), np.uint32)
         distinct, place = np.unique(asked, return_inverse=True)
         total = np.bincount(place, n, len(distinct)).astype(np.int64)
-        ends = np.bincount((distinct[total > 0] & 255).astype(np.int64), minlength=256)
+        ends = (distinct & (max(endings, 1) - 1)).astype(np.int64)
+        ends = np.concatenate([np.bincount(ends[total > 0], minlength=endings), np.bincount(ends, total, endings)]).astype(np.int64)[: 2 * endings]
         total = total[place]
         if fold:
             asked = asked | np.uint64(key[0].as_py() << 32)
         out_terms, out_totals, start = [b""], [ends.tobytes()], 0
         for size in sizes:
             keep = total[start : start + size] >= least
-            if others:
-                keep &= total[start : start + size] > n[start : start + size]
             out_terms.append(asked[start : start + size][keep].tobytes())
             out_totals.append(total[start : start + size][keep].tobytes())
             start += size

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stepwise.llm.language_model import CLASSES, ClassModel, score_texts, within_class
+from stepwise.llm.language_model import BRANCHES, CLASSES, NAMED, ClassModel, WordModel, WordTrainer, common_words, score_texts
 
 
 def made_up_rows() -> list[tuple[int, str | None]]:
@@ -52,12 +52,29 @@ def test_rare_words_are_learnt_from_the_words_before_them(spark, between, gain):
     assert sum(r.score - r.base_score for r in unseen) > gain * sum(r.n_tokens for r in unseen)
 
 
-def test_words_of_a_class_sum_to_one():
-    followed = np.array([[3, 1, 0], [0, 2, 0], [0, 0, 0]])
-    followed = np.concatenate([followed, np.repeat(followed.sum(axis=1, keepdims=True), 3, axis=1)])
-    found = within_class(np.array([0.5, 0.3, 0.2]), followed, 0.3)
-    assert found.sum() == pytest.approx(1)
-    assert found[2] < 0.2
+def test_groups_of_a_class_sum_to_one_and_are_learnt():
+    """One word of class 200 always follows another; the model starts from how frequent its group is."""
+    totals = np.zeros((BRANCHES**2, CLASSES), np.int64)
+    totals[:, 200] = np.arange(BRANCHES**2)
+    model = WordModel(totals.ravel())
+    groups = np.arange(BRANCHES**2, dtype=np.uint64) << np.uint64(8) | np.uint64(200)
+    last, skipped = (np.full(len(groups), x << 8 | 201, np.uint64) for x in (5, 6))
+    before = 10 ** model.score(groups, last, skipped)
+    assert before == pytest.approx((totals[:, 200] + 1 / BRANCHES) / (totals.sum() + BRANCHES), rel=1e-4)
+    WordTrainer(model, 0.5).learn(np.full(50, groups[37]), last[:50], skipped[:50])
+    after = 10 ** model.score(groups, last, skipped)
+    assert after.sum() == pytest.approx(1, rel=1e-4)
+    assert after[37] > 5 * before[37]
+
+
+def test_common_words_do_not_depend_on_tasks(spark, monkeypatch):
+    """A word that is nowhere among the commonest of its task but is in all tasks counts in full."""
+    monkeypatch.setattr("stepwise.llm.language_model.HELD_WORDS", 50)
+    texts = [f"{own}{i}na " * 2 + "everywhere" for own in "abcd" for i in range(3000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = common_words(docs.repartition(4))
+    assert found == common_words(docs.coalesce(1))
+    assert (found[0], len(found)) == (b"everywhere", NAMED)
 
 
 def test_gradient_agrees_with_differences():
