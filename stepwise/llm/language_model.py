@@ -160,18 +160,18 @@ class WordModel:
 
     def odds(self, node: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
         """Probability of every branch."""
-        x = self.bias[node]
+        x = self.bias.take(node, axis=0)
         for r in rows:
-            x += self.weights[r]
+            x += self.weights.take(r, axis=0)
         np.exp(x, out=x)
-        x /= x.sum(axis=1, keepdims=True)
+        x /= (x @ np.ones(BRANCHES, np.float32))[:, None]
         return x
 
     def score(self, own: np.ndarray, last: np.ndarray, skipped: np.ndarray) -> np.ndarray:
         """Log10 probability of each word's group in its class."""
         out = np.zeros(len(own))
-        for i in range(0, len(own), STEP_TOKENS):
-            part = slice(i, i + STEP_TOKENS)
+        for i in range(0, len(own), 8 * STEP_TOKENS):
+            part = slice(i, i + 8 * STEP_TOKENS)
             for node, branch, rows in self.steps(own[part], last[part], skipped[part]):
                 out[part] += np.log10(self.odds(node, rows)[np.arange(len(node)), branch])
         return out
@@ -196,9 +196,10 @@ class WordTrainer:
                 rows = rows[order]
                 starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
                 found = rows[starts]
-                step = np.add.reduceat(missed.take(order % len(node), axis=0), starts, axis=0)
+                step = np.add.reduceat(missed.take(np.tile(np.arange(len(node)), 3)[order], axis=0), starts, axis=0)
                 self.squares[found] += np.einsum("ij,ij->i", step, step)
-                self.model.weights[found] += step * (self.rate / np.sqrt(self.squares[found]))[:, None]
+                step *= (self.rate / np.sqrt(self.squares[found]))[:, None]
+                self.model.weights[found] = self.model.weights.take(found, axis=0) + step
                 self.uses[found] += np.diff(starts, append=len(rows))
 
 
