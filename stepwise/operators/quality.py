@@ -14,6 +14,8 @@ from stepwise.functions.dates import parse_day
 from stepwise.sources.tables import APP_EVENTS
 
 ALL_COLUMNS = [f.name for f in APP_EVENTS.fields]
+# Grouping rewrites floating-point values (-0.0 as 0.0), so only columns without any can place rows for it.
+PLAIN_COLUMNS = [c for c in ALL_COLUMNS if c not in ("event_params", "event_value_usd")]
 
 
 def canonical_name(col: str = "event_name"):
@@ -22,8 +24,12 @@ def canonical_name(col: str = "event_name"):
 
 
 def dedupe_rows(ev: DataFrame) -> DataFrame:
-    """One row per distinct full row with ``copies``, the number of input rows that had it."""
-    return ev.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct full row with ``copies``, the number of input rows that had it.
+
+    Rows are dealt out by their plain columns before they are grouped. Repeats are
+    few, so grouping each input split first would hold nearly all its rows in memory.
+    """
+    return ev.repartition(*PLAIN_COLUMNS).groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def quality_report(ev: DataFrame) -> DataFrame:
