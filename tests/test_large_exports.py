@@ -38,3 +38,10 @@ def test_repeats_are_grouped_once_after_one_shuffle(spark, sf001):
     assert found == [("", 2), ("u1", 1), ("u1", 2)]
     names = operators(plan(quality.dedupe_rows(app_events(spark, sf001))))
     assert names.count("Exchange") == 1 and names.index("Exchange") < names.index("HashAggregate")
+
+
+def test_quality_report_holds_no_input_split_in_memory(spark, sf001):
+    report = quality.quality_report(repeated(spark)).first()
+    assert (report["rows"], report["repeated_rows"], report["null_user_rows"], report["no_session_rows"]) == (5, 2, 2, 5)
+    names = operators(plan(quality.quality_report(app_events(spark, sf001))))
+    assert names.count("Exchange") == 2 and names.index("Exchange") < names.index("HashAggregate")
