@@ -71,26 +71,28 @@ def daily_step_counts(ev: DataFrame, spec: FunnelSpec) -> DataFrame:
 def rolling_step_users(ev: DataFrame, spec: FunnelSpec, days: int = 7) -> DataFrame:
     """Exact distinct devices per step over the ``days`` days ending on each day.
 
-    Rows are first reduced to distinct (device, step, day); each is then
-    copied to the ``days`` windows that contain it and counted distinct
-    again. Work grows with device-days times the window length, not with
-    raw rows, and no window function holds a device's history.
+    Rows are first reduced to distinct (device, step, day). An active day counts
+    its device from that day on until its next active day or the end of the
+    window, whichever is first, so no day counts a device twice. Only these
+    starts and ends are added up per day; their running total is the result.
     """
     rows = ev.where(F.col("event_name").isin(spec.step_names()) & F.col("user_pseudo_id").isNotNull())
     rows = rows.select("user_pseudo_id", spec.step_no().alias("step_no"), parse_day("event_date").alias("day"))
     active = rows.where(F.col("day").isNotNull()).distinct()
-    spread = active.select(
-        "user_pseudo_id",
-        "step_no",
-        F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("event_day"),
+    next_day = F.lead("day").over(Window.partitionBy("user_pseudo_id", "step_no").orderBy("day"))
+    spans = active.select("step_no", "day", F.least(next_day, F.date_add("day", days)).alias("until"))
+    ends = F.array(
+        F.struct(F.col("day").alias("event_day"), F.lit(1).alias("change")),
+        F.struct(F.col("until").alias("event_day"), F.lit(-1).alias("change")),
     )
-    counts = spread.groupBy("event_day", "step_no").agg(F.count_distinct("user_pseudo_id").alias("users"))
+    changes = spans.select("step_no", F.inline(ends)).groupBy("event_day", "step_no").agg(F.sum("change").alias("change"))
     all_days = ev.select(parse_day("event_date").alias("d")).where(F.col("d").isNotNull()).agg(
         F.min("d").alias("lo"), F.max("d").alias("hi")
     )
     steps = F.array(*[F.lit(no) for no, _, _ in spec.steps])
     grid = all_days.select(F.explode(F.sequence("lo", "hi")).alias("event_day")).select("event_day", F.explode(steps).alias("step_no"))
-    return grid.join(counts, ["event_day", "step_no"], "left").fillna(0, subset=["users"])
+    so_far = F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy("step_no").orderBy("event_day"))
+    return grid.join(changes, ["event_day", "step_no"], "left").select("event_day", "step_no", so_far.alias("users"))
 
 
 def hourly_profile(ev: DataFrame, spec: FunnelSpec, offset_hours: int = 8) -> DataFrame:

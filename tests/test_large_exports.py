@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from stepwise.operators import quality
+from stepwise.operators import quality, trends
 from stepwise.sources.tables import APP_EVENTS, app_events
+from stepwise.spec import FunnelSpec
 from tests.test_plans import plan
 
 AT = dt.datetime(2026, 1, 2, 12)
@@ -45,3 +46,17 @@ def test_quality_report_holds_no_input_split_in_memory(spark, sf001):
     assert (report["rows"], report["repeated_rows"], report["null_user_rows"], report["no_session_rows"]) == (5, 2, 2, 5)
     names = operators(plan(quality.quality_report(app_events(spark, sf001))))
     assert names.count("Exchange") == 2 and names.index("Exchange") < names.index("HashAggregate")
+
+
+def test_rolling_users_copy_no_row_to_each_window(spark):
+    spec = FunnelSpec({}, ((1, "see", ("see",)), (2, "save", ("save",))))
+    seen = [("see", "a", 1), ("see", "a", 1), ("see", "a", 3), ("see", "b", 4), ("see", "a", 12), ("save", "a", 8), ("see", None, 9), ("other", "c", 14)]
+    rolling = trends.rolling_step_users(events(spark, [(f"202601{day:02}", name, device, None, None) for name, device, day in seen]), spec, 7)
+    expected = {
+        (dt.date(2026, 1, day), no): len({u for n, u, d in seen if n == name and u and day - 6 <= d <= day})
+        for day in range(1, 15)
+        for no, name in ((1, "see"), (2, "save"))
+    }
+    rows = rolling.collect()
+    assert len(rows) == len(expected) and {(r["event_day"], r["step_no"]): r["users"] for r in rows} == expected
+    assert set(re.findall(r"explode\(sequence\((\w+)#", plan(rolling))) == {"lo"}
