@@ -143,11 +143,12 @@ def with_user_profile(ev: DataFrame, users: DataFrame) -> DataFrame:
     """Every event with its device's plan, first touch and account; no row lost or multiplied.
 
     The user export has one row per device, so a left join keeps the event
-    count. A device sending a large share of events is a skewed join key,
-    which adaptive execution splits.
+    count. Each task holds its profiles in a hash table and lets the events
+    pass by unsorted, so a device sending a large share of events takes no
+    more memory than others; adaptive execution splits its rows among tasks.
     """
     profile = users.select("user_pseudo_id", "plan", "first_touch_ts", F.col("user_id").alias("account_id"))
     rows = ev.select("shard_day", "event_timestamp", "event_name", "user_pseudo_id")
-    return rows.join(profile, "user_pseudo_id", "left").select(
+    return rows.join(profile.hint("shuffle_hash"), "user_pseudo_id", "left").select(
         "shard_day", "event_timestamp", "event_name", "user_pseudo_id", "plan", "first_touch_ts", "account_id"
     )

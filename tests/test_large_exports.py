@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections import Counter
 
 from stepwise.operators import quality, trends
-from stepwise.sources.tables import APP_EVENTS, app_events
+from stepwise.sources.tables import APP_EVENTS, APP_USERS, app_events
 from stepwise.spec import FunnelSpec
 from tests.test_plans import plan
 
@@ -60,3 +61,13 @@ def test_rolling_users_copy_no_row_to_each_window(spark):
     rows = rolling.collect()
     assert len(rows) == len(expected) and {(r["event_day"], r["step_no"]): r["users"] for r in rows} == expected
     assert set(re.findall(r"explode\(sequence\((\w+)#", plan(rolling))) == {"lo"}
+
+
+def test_profiles_join_without_sorting_events(spark):
+    ev = events(spark, [("20260102", "e", device, None, None) for device in ["busy"] * 50 + ["u1", "unknown", None]])
+    users = spark.createDataFrame([("busy", "A", AT, None, None, "pro", None), ("u1", None, AT, None, None, "free", None)], APP_USERS)
+    joined = quality.with_user_profile(ev, users)
+    found = Counter((r["user_pseudo_id"], r["plan"], r["account_id"]) for r in joined.collect())
+    assert found == {("busy", "pro", "A"): 50, ("u1", "free", None): 1, ("unknown", None, None): 1, (None, None, None): 1}
+    names = operators(plan(joined))
+    assert "ShuffledHashJoin" in names and "Sort" not in names
