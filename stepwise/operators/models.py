@@ -8,7 +8,9 @@ device-level features built with joins and aggregations:
   first and then summed over the window through an equi-join on
   (device, day), so no device history is collected anywhere;
 * labels are only taken where the outcome window is fully observed, and
-  the model scores the examples whose outcome lies in the future.
+  the model scores the examples whose outcome lies in the future;
+* training reads its examples several times, so they are stored first and
+  the export is not read again for each pass.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.functions.dates import parse_day, shard_key
+from stepwise.session import stored_table
 from stepwise.spec import FunnelSpec
 
 FEATURE_ROLES = ("exposure", "add", "preview", "save", "use", "back", "manual_select", "save_description", "upgrade_click", "paid")
@@ -117,6 +120,7 @@ def upgrade_propensity(ev: DataFrame, spec: FunnelSpec, as_of: dt.date, horizon_
     feats = window_features(
         examples.select("user_pseudo_id", "ref_day", "paid"), device_days(ev, spec), back_days, include_ref_day=False
     )
+    feats = stored_table(ev.sparkSession, feats, "click-features")
     observed = F.col("ref_day") <= F.lit(as_of - dt.timedelta(days=horizon_days + 1))
     recent = F.col("ref_day") > F.lit(as_of - dt.timedelta(days=horizon_days + 1))
     train = feats.where(observed).withColumnRenamed("paid", "label")
@@ -155,6 +159,6 @@ def churn_risk(ev: DataFrame, users: DataFrame, spec: FunnelSpec, as_of: dt.date
         age = F.datediff("ref_day", F.to_date("first_touch_ts"))
         return out.withColumn("f_tenure_days", F.log1p(F.greatest(F.coalesce(age, F.lit(0)), F.lit(0)).cast("double"))).drop("first_touch_ts")
 
-    train_f = with_tenure(window_features(train, dd, days - 1))
+    train_f = stored_table(ev.sparkSession, with_tenure(window_features(train, dd, days - 1)), "churn-features")
     score_f = with_tenure(window_features(score, dd, days - 1))
     return fit_and_score(train_f, score_f).select("user_pseudo_id", F.col("score").alias("churn_risk"))

@@ -6,6 +6,7 @@ import datetime as dt
 import re
 from collections import Counter
 
+from stepwise import jobs
 from stepwise.operators import quality, trends
 from stepwise.sources.tables import APP_EVENTS, APP_USERS, app_events
 from stepwise.spec import FunnelSpec
@@ -71,3 +72,8 @@ def test_profiles_join_without_sorting_events(spark):
     assert found == {("busy", "pro", "A"): 50, ("u1", "free", None): 1, ("unknown", None, None): 1, (None, None, None): 1}
     names = operators(plan(joined))
     assert "ShuffledHashJoin" in names and "Sort" not in names
+
+
+def test_upgrade_scores_read_stored_examples(spark, sf001):
+    text = plan(jobs.upgrade_propensity_model(spark, sf001))
+    assert "click-features" in text and "app_events" not in text
