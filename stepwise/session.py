@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -28,9 +30,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Its shuffle files are removed at once, as later steps read the checkpoint. Jobs
+    of many steps would otherwise fill the disks until Spark collects its garbage.
+    """
     checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a new query, as the setting counts from its start
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
