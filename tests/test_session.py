@@ -12,7 +12,7 @@ from stepwise.session import SHUFFLE_CLEANUP, reliable_checkpoint
 
 def shuffle_files(spark) -> set[Path]:
     folders = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", None) or tempfile.gettempdir()
-    return {p for folder in folders.split(",") for p in Path(folder).glob("**/blockmgr-*/*/shuffle_*")}
+    return {p for folder in folders.split(",") for p in Path(folder).glob("blockmgr-*/*/shuffle_*")}
 
 
 def test_checkpoint_removes_its_shuffle_files(spark):
