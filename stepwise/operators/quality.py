@@ -1,13 +1,13 @@
 """Data-quality views of the raw export: repeats, lateness, name variants, keys.
 
 Exact repeats are found by grouping on every column (parameter arrays
-compare element-wise in order); the per-shard report then works on those
-groups, so each row is shuffled once.
+compare element-wise in order). The per-shard report groups digests of the rows
+instead, so no task holds rows whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepwise.functions.dates import parse_day
@@ -16,6 +16,10 @@ from stepwise.sources.tables import APP_EVENTS
 ALL_COLUMNS = [f.name for f in APP_EVENTS.fields]
 # Grouping rewrites floating-point values (-0.0 as 0.0), so only columns without any can place rows for it.
 PLAIN_COLUMNS = [c for c in ALL_COLUMNS if c not in ("event_params", "event_value_usd")]
+#: Rows that one task groups, until there are ``MOST_PARTS`` tasks.
+ROWS_PER_PART = 250_000
+#: With more parts than ``spark.shuffle.sort.bypassMergeThreshold``, tasks would hold the rows they deal out.
+MOST_PARTS = 200
 
 
 def canonical_name(col: str = "event_name"):
@@ -23,35 +27,51 @@ def canonical_name(col: str = "event_name"):
     return F.lower(F.trim(F.col(col)))
 
 
+def parts_for(rows: int) -> int:
+    """Parts among which ``rows`` rows are dealt out to be grouped."""
+    return min(MOST_PARTS, 8 + rows // ROWS_PER_PART)
+
+
 def dedupe_rows(ev: DataFrame) -> DataFrame:
     """One row per distinct full row with ``copies``, the number of input rows that had it.
 
     Rows are dealt out by their plain columns before they are grouped. Repeats are
     few, so grouping each input split first would hold nearly all its rows in memory.
     """
-    return ev.repartition(*PLAIN_COLUMNS).groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return ev.repartition(parts_for(ev.count()), *PLAIN_COLUMNS).groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def row_digest() -> Column:
+    """SHA-256 of all columns of a row: the same for rows that grouping by every column puts together."""
+    changed = {"event_timestamp": F.col("event_timestamp").cast("string"), "event_value_usd": F.col("event_value_usd") + F.lit(0.0)}  # -0.0 as 0.0
+    text = F.to_json(F.struct(*[changed.get(c, F.col(c)).alias(c) for c in ALL_COLUMNS]), {"ignoreNullFields": "true"})
+    # The same for parameters; within strings, quotes are escaped.
+    return F.unhex(F.sha2(F.replace(text, F.lit('"double_value":-0.0}'), F.lit('"double_value":0.0}')), 256))
 
 
 def quality_report(ev: DataFrame) -> DataFrame:
-    groups = dedupe_rows(ev)
-    copies = F.col("copies")
+    """Per shard: all rows, those beyond the first of identical ones, and those with each fault."""
     keys = F.col("event_params.key")
 
-    def rows_where(cond):
-        return F.sum(F.when(cond, copies).otherwise(0)).cast("long")
-
     late = parse_day("event_date") < parse_day("shard_day")
     variant = F.col("event_name") != canonical_name()
     has_session = F.coalesce(F.exists("event_params", lambda p: p["key"] == F.lit("ga_session_id")), F.lit(False))
     repeated_key = F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False))
+    faults = {
+        "null_user_rows": F.col("user_pseudo_id").isNull(),
+        "late_rows": F.coalesce(late, F.lit(False)),
+        "variant_name_rows": F.coalesce(variant, F.lit(False)),
+        "no_session_rows": ~has_session,
+        "repeated_key_rows": repeated_key,
+    }
+    # Identical rows have the same faults, so these are one number of the group, with a bit for each.
+    bits = sum((F.when(fault, 1 << i).otherwise(0) for i, fault in enumerate(faults.values())), F.lit(0))
+    rows = ev.select("shard_day", bits.alias("faults"), row_digest().alias("digest"))
+    groups = rows.repartition(parts_for(ev.count()), "digest").groupBy("shard_day", "faults", "digest").agg(F.count(F.lit(1)).alias("copies"))
     return groups.groupBy("shard_day").agg(
-        F.sum(copies).cast("long").alias("rows"),
-        F.sum(copies - 1).cast("long").alias("repeated_rows"),
-        rows_where(F.col("user_pseudo_id").isNull()).alias("null_user_rows"),
-        rows_where(F.coalesce(late, F.lit(False))).alias("late_rows"),
-        rows_where(variant).alias("variant_name_rows"),
-        rows_where(~has_session).alias("no_session_rows"),
-        rows_where(repeated_key).alias("repeated_key_rows"),
+        F.sum("copies").cast("long").alias("rows"),
+        F.sum(F.col("copies") - 1).cast("long").alias("repeated_rows"),
+        *[F.sum(F.when(F.col("faults").bitwiseAND(1 << i) != 0, F.col("copies")).otherwise(0)).cast("long").alias(name) for i, name in enumerate(faults)],
     )
 
 

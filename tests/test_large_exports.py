@@ -6,6 +6,8 @@ import datetime as dt
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from stepwise import jobs
 from stepwise.operators import quality, trends
 from stepwise.sources.tables import APP_EVENTS, APP_USERS, app_events
@@ -50,6 +52,23 @@ def test_quality_report_holds_no_input_split_in_memory(spark, sf001):
     assert names.count("Exchange") == 2 and names.index("Exchange") < names.index("HashAggregate")
 
 
+def test_quality_report_moves_digests_not_rows(spark, sf001):
+    text = plan(quality.quality_report(app_events(spark, sf001)))
+    moved = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", text, re.M)
+    assert len(moved) == 2 and not any("event_params" in columns for columns in moved)
+
+
+def test_quality_report_tells_rows_apart_as_grouping_does(spark):
+    zero = [("x", (zero, None, 1.0)) for zero in ('"double_value":-0.0}', '"double_value":0.0}', "null", None)]
+    arrays = [None, [], [None], [(None, None)], [("x", None)], [("x", (None, None, None))], params(("x", 0.0)), params(("x", -0.0)), *([z] for z in zero)]
+    ev = events(spark, [("20260102", "e", "u1", value, a) for a in arrays for value in (None, 0.0, -0.0, float("nan"), float("nan"))])
+    late = ev.withColumn("event_timestamp", F.col("event_timestamp") + F.expr("INTERVAL 1 MICROSECOND"))
+    both = ev.unionByName(late)
+    groups = quality.dedupe_rows(both).count()
+    report = quality.quality_report(both).first()
+    assert (report["rows"], report["repeated_rows"]) == (120, 120 - groups) and groups == 2 * 11 * 3
+
+
 def test_rolling_users_copy_no_row_to_each_window(spark):
     spec = FunnelSpec({}, ((1, "see", ("see",)), (2, "save", ("save",))))
     seen = [("see", "a", 1), ("see", "a", 1), ("see", "a", 3), ("see", "b", 4), ("see", "a", 12), ("save", "a", 8), ("see", None, 9), ("other", "c", 14)]
