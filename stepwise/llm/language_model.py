@@ -293,6 +293,16 @@ def train_words(held: DataFrame, totals: np.ndarray, rate: float = 1.0) -> WordM
     return model
 
 
+def added(gradients: DataFrame) -> DataFrame:
+    """One row with the sum of all ``gradients`` (g), few tables of one fixed size; so the driver gets a single one."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(g.as_py(), np.float32).astype(float) for batch in batches for g in batch.column(0))
+        yield pa.RecordBatch.from_pydict({"g": [total.astype(np.float32).tobytes()]})
+
+    return gradients.repartition(1).mapInArrow(add, "g binary")
+
+
 def train_classes(held: DataFrame, totals: np.ndarray, steps: int = 25, rate: float = 0.5) -> ClassModel:
     """The class softmax from ``held`` (sizes, learn, tokens, terms) and the tokens of each class.
 
@@ -338,13 +348,13 @@ def train_classes(held: DataFrame, totals: np.ndarray, steps: int = 25, rate: fl
             if sums:
                 yield pa.RecordBatch.from_pydict({"g": [np.concatenate(sums).tobytes()]})
 
-        step = sum(np.frombuffer(r.g, np.float32).reshape(-1, CLASSES) for r in triples.mapInArrow(gradient, "g binary").toLocalIterator())
+        step = np.frombuffer(added(triples.mapInArrow(gradient, "g binary")).first().g, np.float32).reshape(-1, CLASSES)
         cuts = np.cumsum([len(w) for w in model.weights])[:-1]
         for weights, square, g in zip(model.weights, squares, np.split(step, cuts), strict=True):
             g = g - weights  # a normal prior of variance 1
             square += g**2
             weights += rate * g / np.sqrt(square)
-        shared.unpersist()
+        shared.destroy()
     return model
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stepwise.llm.language_model import BRANCHES, CLASSES, NAMED, ClassModel, WordModel, WordTrainer, common_words, score_texts
+from stepwise.llm.language_model import BRANCHES, CLASSES, NAMED, ClassModel, WordModel, WordTrainer, added, common_words, score_texts
 
 
 def made_up_rows() -> list[tuple[int, str | None]]:
@@ -95,3 +95,9 @@ def test_nothing_to_learn_from(spark):
     row = score_texts(docs, F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert score_texts(docs.where("false"), F.lit(True)).collect() == []
+
+
+def test_gradients_are_added_before_they_reach_the_driver(spark):
+    rows = [(np.array([i, 0.5, -i], np.float32).tobytes(),) for i in range(6)]
+    found = added(spark.createDataFrame(rows, "g binary").repartition(4)).collect()
+    assert [np.frombuffer(r.g, np.float32).tolist() for r in found] == [[15.0, 3.0, -15.0]]
