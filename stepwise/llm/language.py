@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 UNKNOWN = "und"
 LONGEST = 4
+#: Rows that a task hands back at once: they carry their texts, and Spark holds them outside its heap.
+ROWS_BACK = 500
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -151,6 +153,16 @@ def learn_languages(
     return LanguageModel({(r.lang, r.kind, r.term): r.n for r in kept.toLocalIterator()})
 
 
+def scored_rows(batches: Iterator[pa.RecordBatch], model: LanguageModel, place: int) -> Iterator[pa.RecordBatch]:
+    """(row, lang_pred, lang_score) from batches of whole rows that hold their text at ``place``, ``ROWS_BACK`` at a time."""
+    for whole in batches:
+        for start in range(0, len(whole), ROWS_BACK):
+            batch = whole.slice(start, ROWS_BACK)
+            found = [model.score(t.as_py()) for t in batch.column(0).field(place)]
+            langs, scores = [x[0] for x in found], [x[1] for x in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "lang_score"])
+
+
 def _identified(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
     """(row, lang_pred, lang_score): every row of ``docs`` as one column, apart from what is found."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -158,10 +170,7 @@ def _identified(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFra
     place = docs.columns.index(text_col)  # the text is read where it is, as a second copy would take as much memory again
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.score(t.as_py()) for t in batch.column(0).field(place)]
-            langs, scores = [x[0] for x in found], [x[1] for x in found]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "lang_score"])
+        return scored_rows(batches, shared.value, place)
 
     return rows.mapInArrow(identify, T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]))
 

@@ -7,13 +7,14 @@ import os
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from stepwise.llm import mixing
 from stepwise.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
-from stepwise.llm.language import identify_languages, learn_languages, recognised
+from stepwise.llm.language import ROWS_BACK, LanguageModel, identify_languages, learn_languages, recognised, scored_rows
 from stepwise.llm.mixing import mix_documents, mix_shares
 from stepwise.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from stepwise.llm.quality import score_quality
@@ -105,6 +106,13 @@ def test_languages_of_unseen_documents(spark):
     assert {r.lang_pred for r in identify_languages(docs_of(spark, rows[:3]), nothing).collect()} == {"und"}
 
 
+def test_rows_come_back_in_small_batches():
+    rows = pa.array([{"doc_id": i, "text": "na" if i % 2 else "ok"} for i in range(2 * ROWS_BACK + 1)])
+    found = list(scored_rows(iter([pa.RecordBatch.from_arrays([rows], ["row"])]), LanguageModel({("a", 0, "na"): 9, ("b", 0, "ok"): 9}), 1))
+    assert [len(b) for b in found] == [ROWS_BACK, ROWS_BACK, 1]
+    assert [(r["row"]["doc_id"], r["lang_pred"]) for b in found for r in b.to_pylist()] == [(i, "a" if i % 2 else "b") for i in range(len(rows))]
+
+
 def test_short_texts_of_several_languages_stay(spark):
     rows = [(i, f"taxi {lang}{lang}", None, lang) for i, lang in enumerate(["ka", "lo", "mi", "su"] * 20)]
     docs = docs_of(spark, [*rows, (100, "taxi", None, "ka"), (101, "12 !?", None, "ka")])
