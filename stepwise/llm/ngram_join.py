@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from stepwise.llm.words import WordHashes, corpus_counts, folded, joined_counts, mixed, parts_for, split_words
 from stepwise.operators.components import connected_components
-from stepwise.session import reliable_checkpoint
+from stepwise.session import in_few_parts, reliable_checkpoint
 
 #: Share of a document's tokens by which the first prefix is extended.
 EXTENSION = 0.05
@@ -269,28 +269,39 @@ def _links(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     may = f"{100 + percent} * (n + n_2 - ({unshared})) >= {2 * percent} * (n + n_2)"
     open_keys, links, groups = _distinct_keys(keys).withColumn("component", F.col("row")), None, None
     for turn in range(ROUNDS + 1):
-        ends = open_keys.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2")
-        open_keys = reliable_checkpoint(spark, open_keys.join(ends.select("key"), "key"))
-        if turn < ROUNDS:
+        ends = open_keys.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2")
+        open_keys = reliable_checkpoint(spark, open_keys.select("key", "row", "n", "component").join(ends.select("key", "size"), "key"))
+        rows, met_twice = open_keys.agg(F.count("*"), F.sum(F.col("size") - 1)).first()
+        if not rows and groups is not None:
+            break
+        open_keys = in_few_parts(open_keys.drop("size"), rows)
+        whole = turn == ROUNDS or (met_twice or 0) <= 2 * PARTNERS * rows  # all pairs are no more than a round has
+        if not whole:
             drawn = [F.min(F.struct(F.xxhash64("row", F.lit(PARTNERS * turn + i)), "row", "component")) for i in range(PARTNERS)]
             drawn = open_keys.groupBy("key").agg(F.array(*drawn).alias("drawn"))
             met = open_keys.join(drawn, "key").select("row", "component", F.explode(F.array_distinct("drawn")).alias("its"))
-            pairs = met.where("component <> its.component").select(F.least("row", "its.row").alias("row"), F.greatest("row", "its.row").alias("row_2")).distinct()
+            met = in_few_parts(met.where("component <> its.component").select("row", F.col("its.row").alias("row_2")), rows).distinct()
             ns = open_keys.select("row", "n").distinct().join(parities, "row")
             others = ns.toDF(*(f"{c}_2" for c in ns.columns))
-            pairs = pairs.join(ns, "row").join(others, "row_2").where(may).select(F.col("row").alias("a"), F.col("row_2").alias("b"))
+            # Token sets are long, so each document is compared with few; those first in one order for all, that they may meet in them.
+            near = F.sort_array(F.collect_list(F.struct(F.xxhash64("row_2", F.lit(turn)), "row_2")))
+            near = met.join(others, "row_2").join(ns, "row").where(may).groupBy("row").agg(F.slice(near, 1, PARTNERS).alias("near"))
+            pairs = near.select("row", F.explode("near.row_2").alias("row_2"))
+            pairs = in_few_parts(pairs.select(F.least("row", "row_2").alias("a"), F.greatest("row", "row_2").alias("b")), rows).distinct()
         else:
             # Pairs meet under many keys; all but the first of them know an earlier one.
             first = open_keys.groupBy("row").agg(F.slice(F.sort_array(F.collect_set("key")), 1, EARLIER).alias("first"))
             marked = open_keys.select("key", "row", "n", "component").join(first, "row").join(parities, "row")
             marked = marked.withColumn("earlier", F.filter("first", lambda k: k < F.col("key"))).drop("first")
-            marked = reliable_checkpoint(spark, marked)
+            marked = in_few_parts(reliable_checkpoint(spark, marked), rows)
             others = marked.toDF(*(c if c == "key" else f"{c}_2" for c in marked.columns))
             met = marked.join(others, (marked["key"] == others["key"]) & F.expr(f"row < row_2 AND component <> component_2 AND {may} AND NOT arrays_overlap(earlier, earlier_2)"))
             pairs = met.select(F.col("row").alias("a"), F.col("row_2").alias("b")).distinct()
-        found = reliable_checkpoint(spark, _linked(reliable_checkpoint(spark, pairs), sets, percent))
+        found = reliable_checkpoint(spark, _linked(in_few_parts(reliable_checkpoint(spark, pairs), rows), sets, percent))
         links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
+        groups = connected_components(in_few_parts(links, rows))
+        if whole:
+            break
         open_keys = open_keys.select("key", "row", "n").join(groups.withColumnRenamed("node", "row"), "row", "left")
         open_keys = open_keys.withColumn("component", F.coalesce("component", "row"))
     return groups

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwise.session import reliable_checkpoint
+from stepwise.session import in_few_parts, reliable_checkpoint
 
 
 def _state(pairs: DataFrame) -> tuple:
@@ -31,11 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = reliable_checkpoint(spark, pairs)
     before, now = None, _state(pairs)
     while now != before:
+        rows = now[0]
+        pairs = in_few_parts(pairs, rows)
         both = pairs.toDF("u", "v").unionByName(pairs.toDF("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        large = in_few_parts(both.where("v > u").join(lowest, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")), rows).distinct()
+        large = in_few_parts(large, rows)
         parents = large.groupBy("hi").agg(F.min("lo").alias("m"))
         others = large.join(parents, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        pairs = reliable_checkpoint(spark, others.unionByName(parents.toDF("hi", "lo")).distinct())
+        pairs = in_few_parts(others.unionByName(parents.toDF("hi", "lo")), 2 * rows).distinct()
+        pairs = reliable_checkpoint(spark, in_few_parts(pairs, rows))
         before, now = now, _state(pairs)
     return pairs.toDF("node", "component")

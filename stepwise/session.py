@@ -11,10 +11,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Rows of a few numbers that one partition takes at least.
+ROWS_PER_PART = 50_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,21 +33,39 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run in here remove their shuffle files as soon as they end.
 
-    Its shuffle files are removed at once, as later steps read the checkpoint. Jobs
-    of many steps would otherwise fill the disks until Spark collects its garbage.
+    Jobs of many steps would otherwise fill the disks until Spark collects its garbage.
     """
-    checkpoint_root(spark)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return df.select("*").checkpoint(eager=True)  # a new query, as the setting counts from its start
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Its shuffle files are removed at once, as later steps read the checkpoint.
+    """
+    checkpoint_root(spark)
+    with shuffles_removed(spark):
+        return df.select("*").checkpoint(eager=True)  # a new query, as the setting counts from its start
+
+
+def in_few_parts(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in no more partitions than ``rows`` narrow rows are worth.
+
+    Every task of a shuffle writes files of its own, so steps over small tables
+    cost time and disk by their partitions, not by their rows.
+    """
+    return df.coalesce(8 + rows // ROWS_PER_PART)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for this run's outputs."""
     root = checkpoint_root(spark)

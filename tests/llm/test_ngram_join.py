@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from stepwise.llm import ngram_join
 from stepwise.llm.ngram_join import near_duplicates
 
 
@@ -66,3 +67,19 @@ def test_empty_table_and_clashing_columns(spark):
     assert near_duplicates(empty).collect() == []
     docs = spark.createDataFrame([(None, "a b c", 1, "x"), (4, "A b c", 2, "y"), (4, "d", 3, "z")], "doc_id long, text string, n int, row string")
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()) == [(0, 1, 4), (4, 1, 4), (4, 1, 4)]
+
+
+def test_each_document_is_compared_with_few_in_a_large_group(spark, monkeypatch):
+    """Made-up near copies that share many keys: whole token sets move for each pair, so pairs must grow with the documents."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(varied(rng, base, 2))) for i in range(250)]
+    compared, linked = [], ngram_join._linked
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return linked(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    assert {component for _, component in result(spark, rows).values()} == {0}
+    assert 0 < compared[0] <= ngram_join.PARTNERS * len(rows)
