@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stepwise.llm.words import WordHashes, corpus_counts, joined_counts, mixed, parts_for, split_words
-from stepwise.session import reliable_checkpoint, stored_table
+from stepwise.session import reliable_checkpoint, shuffles_removed, stored_table
 
 CLASSES = 256
 #: Words that are classes of their own; class 0 is the end of a text.
@@ -348,7 +348,8 @@ def train_classes(held: DataFrame, totals: np.ndarray, steps: int = 25, rate: fl
             if sums:
                 yield pa.RecordBatch.from_pydict({"g": [np.concatenate(sums).tobytes()]})
 
-        step = np.frombuffer(added(triples.mapInArrow(gradient, "g binary")).first().g, np.float32).reshape(-1, CLASSES)
+        with shuffles_removed(spark):
+            step = np.frombuffer(added(triples.mapInArrow(gradient, "g binary")).first().g, np.float32).reshape(-1, CLASSES)
         cuts = np.cumsum([len(w) for w in model.weights])[:-1]
         for weights, square, g in zip(model.weights, squares, np.split(step, cuts), strict=True):
             g = g - weights  # a normal prior of variance 1

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stepwise.llm.language_model import BRANCHES, CLASSES, NAMED, ClassModel, WordModel, WordTrainer, added, common_words, score_texts
+from stepwise.llm.language_model import BRANCHES, CLASSES, NAMED, ClassModel, WordModel, WordTrainer, added, common_words, score_texts, train_classes
+from tests.test_session import shuffle_files
 
 
 def made_up_rows() -> list[tuple[int, str | None]]:
@@ -101,3 +103,16 @@ def test_gradients_are_added_before_they_reach_the_driver(spark):
     rows = [(np.array([i, 0.5, -i], np.float32).tobytes(),) for i in range(6)]
     found = added(spark.createDataFrame(rows, "g binary").repartition(4)).collect()
     assert [np.frombuffer(r.g, np.float32).tolist() for r in found] == [[15.0, 3.0, -15.0]]
+
+
+def test_gradient_steps_leave_no_shuffle_files(spark):
+    """Every step shuffles tables of some megabytes, which would add up on the disks."""
+    own = {"sizes": np.array([4], np.uint32), "learn": np.array([True]), "tokens": np.array([1, 2, 1, 0], np.uint32), "terms": np.array([0, 130, 131], np.uint64)}
+    held = spark.createDataFrame([tuple(bytearray(x.tobytes()) for x in own.values())], "sizes binary, learn binary, tokens binary, terms binary")
+    totals = np.bincount([130, 131, 130, 0], minlength=CLASSES)
+    before = shuffle_files(spark)
+    train_classes(held, totals, steps=2)
+    until = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
