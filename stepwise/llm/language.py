@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -154,13 +155,19 @@ def learn_languages(
 
 
 def scored_rows(batches: Iterator[pa.RecordBatch], model: LanguageModel, place: int) -> Iterator[pa.RecordBatch]:
-    """(row, lang_pred, lang_score) from batches of whole rows that hold their text at ``place``, ``ROWS_BACK`` at a time."""
+    """(row, lang_pred, lang_score) from batches of whole rows that hold their text at ``place``, ``ROWS_BACK`` at a time.
+
+    Words are remembered in a copy that shares the tables of ``model``: Python workers keep
+    a broadcast model while they wait for their next task, and should not keep the words.
+    """
+    model = copy(model)
     for whole in batches:
         for start in range(0, len(whole), ROWS_BACK):
             batch = whole.slice(start, ROWS_BACK)
             found = [model.score(t.as_py()) for t in batch.column(0).field(place)]
             langs, scores = [x[0] for x in found], [x[1] for x in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "lang_score"])
+        pa.default_memory_pool().release_unused()
 
 
 def _identified(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:

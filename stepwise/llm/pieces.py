@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -242,24 +243,34 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def encoded_rows(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
+    """(id, piece_ids, n_pieces, restored) from batches of ids and texts.
+
+    Words are remembered in a copy that shares the tables of ``model``: Python workers keep
+    a broadcast model while they wait for their next task, and should not keep the words.
+    """
+    names = ["id", "piece_ids", "n_pieces", "restored"]
+    own = copy(model)
+    for batch in batches:
+        for first in range(0, len(batch), 200):
+            part = batch.slice(first, 200)
+            texts = [t.as_py() or "" for t in part.column(1)]
+            ids = own.encode_all(texts)
+            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+            same = pa.array([own.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(sizes), same], names)
+        pa.default_memory_pool().release_unused()
+
+
 def encode_pieces(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, piece_ids, n_pieces, restored) per row; ``restored``: decoding the ids gives the text again."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "piece_ids", "n_pieces", "restored"]
-        own = shared.value
-        for batch in batches:
-            for first in range(0, len(batch), 200):
-                part = batch.slice(first, 200)
-                texts = [t.as_py() or "" for t in part.column(1)]
-                ids = own.encode_all(texts)
-                sizes = np.fromiter(map(len, ids), np.int32, len(ids))
-                ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids) if ids else [], pa.int32()))
-                same = pa.array([own.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_())
-                yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(sizes), same], names)
+        return encoded_rows(batches, shared.value)
 
     kind = rows.schema["id"].dataType.simpleString()
     encoded = rows.mapInArrow(encode, f"id {kind}, piece_ids array<int>, n_pieces int, restored boolean")

@@ -16,7 +16,7 @@ from stepwise.llm import mixing
 from stepwise.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from stepwise.llm.language import ROWS_BACK, LanguageModel, identify_languages, learn_languages, recognised, scored_rows
 from stepwise.llm.mixing import mix_documents, mix_shares
-from stepwise.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from stepwise.llm.pieces import PieceModel, decode_pieces, encode_pieces, encoded_rows
 from stepwise.llm.quality import score_quality
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_bytes int, row string"
@@ -183,3 +183,15 @@ def test_stages_keep_tables_with_other_columns(spark):
     assert {r["lang_pred"] for r in identify_languages(docs, learn_languages(docs)).where("doc_id = 8").collect()} == {"und"}
     found = drop_exact_duplicates(kept).collect()
     assert sorted((r["doc_id"], r["tags"]) for r in found) == [(6, {"k": 6}), (7, {"k": 7})]
+
+
+def test_models_that_workers_keep_do_not_fill_with_words():
+    """A Python worker holds a broadcast model until its next task, so the words of a task must not stay in it."""
+    texts = pa.array(["one two three", "four"])
+    pieces = PieceModel({p: (i, -1.0) for i, p in enumerate("▁ o n e".split())}, range(4, 260))
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), texts], ["id", "text"])
+    assert [r["restored"] for b in encoded_rows(iter([batch]), pieces) for r in b.to_pylist()] == [True, True]
+    languages = LanguageModel({("en", 0, "one"): 3, ("de", 0, "eins"): 3})
+    rows = pa.RecordBatch.from_arrays([pa.StructArray.from_arrays([texts], ["text"])], ["row"])
+    assert [r["lang_pred"] for b in scored_rows(iter([rows]), languages, 0) for r in b.to_pylist()][0] == "en"
+    assert not pieces.seen and not languages.seen
