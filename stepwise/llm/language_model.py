@@ -190,17 +190,20 @@ class WordTrainer:
             part = slice(i, i + STEP_TOKENS)
             for node, branch, rows in self.model.steps(own[part], last[part], skipped[part]):
                 missed = -self.model.odds(node, rows)
-                missed[np.arange(len(node)), branch] += 1
+                missed.reshape(-1)[np.arange(0, missed.size, BRANCHES) + branch] += 1
                 rows = np.concatenate(rows)
                 order = np.argsort(rows, kind="stable")
                 rows = rows[order]
-                starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+                edges = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1], [True]]))
+                starts = edges[:-1]
                 found = rows[starts]
-                step = np.add.reduceat(missed.take(np.tile(np.arange(len(node)), 3)[order], axis=0), starts, axis=0)
-                self.squares[found] += np.einsum("ij,ij->i", step, step)
-                step *= (self.rate / np.sqrt(self.squares[found]))[:, None]
-                self.model.weights[found] = self.model.weights.take(found, axis=0) + step
-                self.uses[found] += np.diff(starts, append=len(rows))
+                step = np.add.reduceat(missed.take(order % len(node), axis=0), starts, axis=0)
+                squares = self.squares.take(found) + np.einsum("ij,ij->i", step, step)
+                self.squares[found] = squares
+                step *= (self.rate / np.sqrt(squares))[:, None]
+                step += self.model.weights.take(found, axis=0)
+                self.model.weights[found] = step
+                self.uses[found] += edges[1:] - starts
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[Block, list[tuple]]]:
@@ -263,6 +266,15 @@ def _learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
                 yield own, last, skipped
 
 
+def fixed_tables(found: DataFrame) -> list[pa.ChunkedArray]:
+    """The columns of ``found``, whose size does not depend on the corpus.
+
+    They come in one job and in Arrow's form, as the driver's JVM copies long
+    binary values many times when it makes rows of them.
+    """
+    return found.toArrow().columns
+
+
 def train_words(held: DataFrame, totals: np.ndarray, rate: float = 1.0) -> WordModel:
     """The softmaxes within classes, averaged over the tasks that read ``held`` (sizes, learn, tokens, terms)."""
     model = WordModel(totals)
@@ -287,9 +299,9 @@ def train_words(held: DataFrame, totals: np.ndarray, rate: float = 1.0) -> WordM
 
     kind = "slice long, sums binary"
     parts = held.mapInArrow(train, kind).repartition(SLICES, "slice").mapInArrow(add, kind)
-    for row in parts.toLocalIterator():
-        sums = np.frombuffer(row.sums).reshape(-1, BRANCHES + 1)
-        np.split(model.weights, SLICES)[row.slice][:] = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+    for number, found in zip(*fixed_tables(parts), strict=True):
+        sums = np.frombuffer(found.as_py()).reshape(-1, BRANCHES + 1)
+        np.split(model.weights, SLICES)[number.as_py()][:] = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
     return model
 
 
@@ -349,7 +361,8 @@ def train_classes(held: DataFrame, totals: np.ndarray, steps: int = 25, rate: fl
                 yield pa.RecordBatch.from_pydict({"g": [np.concatenate(sums).tobytes()]})
 
         with shuffles_removed(spark):
-            step = np.frombuffer(added(triples.mapInArrow(gradient, "g binary")).first().g, np.float32).reshape(-1, CLASSES)
+            (found,) = fixed_tables(added(triples.mapInArrow(gradient, "g binary")))
+            step = np.frombuffer(found[0].as_py(), np.float32).reshape(-1, CLASSES)
         cuts = np.cumsum([len(w) for w in model.weights])[:-1]
         for weights, square, g in zip(model.weights, squares, np.split(step, cuts), strict=True):
             g = g - weights  # a normal prior of variance 1
@@ -394,8 +407,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"totals": [sum((np.frombuffer(t.as_py(), np.int64) for b in batches for t in b.column(0)), np.zeros(2 << 16, np.int64)).tobytes()]})
 
-    summed = answers.where("block < 0").select("totals").coalesce(8).mapInArrow(add, "totals binary")
-    distinct, seen = np.split(sum((np.frombuffer(r.totals, np.int64) for r in summed.toLocalIterator()), np.zeros(2 << 16, np.int64)), 2)
+    (summed,) = fixed_tables(answers.where("block < 0").select("totals").coalesce(8).mapInArrow(add, "totals binary"))
+    distinct, seen = np.split(sum((np.frombuffer(t.as_py(), np.int64) for t in summed), np.zeros(2 << 16, np.int64)), 2)
     total = int(seen.sum())
     whole = np.log10(total + SMOOTH * (distinct.sum() + 1))
     learnt = held.select("sizes", "learn", "tokens", "terms")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stepwise.llm.language_model import BRANCHES, CLASSES, NAMED, ClassModel, WordModel, WordTrainer, added, common_words, score_texts, train_classes
+from stepwise.llm.language_model import BRANCHES, CLASSES, NAMED, ClassModel, WordModel, WordTrainer, added, common_words, score_texts, train_classes, train_words
 from tests.test_session import shuffle_files
 
 
@@ -105,10 +105,27 @@ def test_gradients_are_added_before_they_reach_the_driver(spark):
     assert [np.frombuffer(r.g, np.float32).tolist() for r in found] == [[15.0, 3.0, -15.0]]
 
 
+def held_text(spark):
+    """One text of four tokens, as training reads it."""
+    own = {"sizes": np.array([4], np.uint32), "learn": np.array([True]), "tokens": np.array([1, 2, 1, 0], np.uint32), "terms": np.array([0, 130, 131], np.uint64)}
+    return spark.createDataFrame([tuple(bytearray(x.tobytes()) for x in own.values())], "sizes binary, learn binary, tokens binary, terms binary")
+
+
+def test_averaged_weights_come_in_one_piece(spark):
+    """The driver keeps records of every job, so there must not be one for each part of the weights."""
+    seen = np.zeros(CLASSES * BRANCHES**2, np.int64)
+    seen[[130, 131]] = 2, 1
+    spark.sparkContext.setJobGroup("weights", "")
+    try:
+        assert train_words(held_text(spark), seen).weights.any()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("weights")) <= 3
+
+
 def test_gradient_steps_leave_no_shuffle_files(spark):
     """Every step shuffles tables of some megabytes, which would add up on the disks."""
-    own = {"sizes": np.array([4], np.uint32), "learn": np.array([True]), "tokens": np.array([1, 2, 1, 0], np.uint32), "terms": np.array([0, 130, 131], np.uint64)}
-    held = spark.createDataFrame([tuple(bytearray(x.tobytes()) for x in own.values())], "sizes binary, learn binary, tokens binary, terms binary")
+    held = held_text(spark)
     totals = np.bincount([130, 131, 130, 0], minlength=CLASSES)
     before = shuffle_files(spark)
     train_classes(held, totals, steps=2)
